@@ -55,16 +55,22 @@ def _standardised(means: list[float], scales: list[float]) -> list[str]:
 
 def fit_segments(profiles: DataFrame, segments: int = 4, restarts: int = 4) -> SegmentModel:
     """Standardise the features and keep the best of several seeded k-means runs."""
-    moments = (f"array({', '.join(f'coalesce({of}({name}), 0)' for name in FEATURES)})" for of in ("avg", "stddev_pop"))
-    means, deviations = profiles.selectExpr(*moments).first()
+
+    def of_each(measure: str) -> str:
+        return "array(" + ", ".join(f"coalesce({measure}({name}), 0)" for name in FEATURES) + ")"
+
+    different = f"approx_count_distinct(struct({', '.join(FEATURES)}))"
+    means, deviations, variety = profiles.selectExpr(of_each("avg"), of_each("stddev_pop"), different).first()
     scales = [1 / deviation if deviation > 1e-12 else 0.0 for deviation in deviations]
-    if not any(scales):
+    if variety < 2 or not any(scales):
         return SegmentModel(means, scales, [[0.0] * len(FEATURES)])
 
     point = array_to_vector(F.expr(f"array({', '.join(_standardised(means, scales))})"))
+    # Spark's k-means fails if it is asked for more centres than there are different points.
+    solvers = [KMeans(k=min(segments, variety), seed=seed, maxIter=50, tol=1e-3) for seed in range(restarts)]
     with cached(profiles.select(point.alias("features"))) as points:
-        attempts = (partial(KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit, points) for seed in range(restarts))
-        best = min(together(profiles.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
+        attempts = together(profiles.sparkSession, *(partial(solver.fit, points) for solver in solvers))
+    best = min(attempts, key=lambda model: model.summary.trainingCost)
     return SegmentModel(means, scales, sorted(centre.tolist() for centre in best.clusterCenters()))
 
 

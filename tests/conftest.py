@@ -1,7 +1,8 @@
-"""The Spark session and the two data sets that the tests share."""
+"""The Spark sessions and the two data sets that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,14 +11,7 @@ from tallystick.operators.chaining import LEG_ROWS_SETTING
 from tallystick.operators.running import MIN_SLICE_ROWS_SETTING
 from tallystick.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_tables
-
-# These make small inputs take the paths meant for hot keys, in a time zone far from UTC.
-STRESS_SETTINGS = {
-    MIN_SLICE_ROWS_SETTING: "4",
-    LEG_ROWS_SETTING: "25",
-    "spark.sql.session.timeZone": "Asia/Kathmandu",
-}
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,18 +21,24 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
+            "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # Thousands of tiny queries never repay the optimising compiler's effort.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         }
     )
 
 
-@pytest.fixture
-def stressed(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, STRESS_SETTINGS):
-        yield
+@pytest.fixture(scope="session")
+def stressed(spark: SparkSession) -> SparkSession:
+    """A session in which small inputs take the paths meant for hot keys, in a time zone far from UTC."""
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
+    session.conf.set(LEG_ROWS_SETTING, "25")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -52,9 +52,36 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def setups(spark, stressed, sample_dir, awkward_dir) -> dict[str, tuple[SparkSession, str]]:
+    """The two arguments of a job: the samples with default settings, the awkward rows under stress."""
+    return {"sample": (spark, sample_dir), "awkward": (stressed, awkward_dir)}
+
+
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each data set in turn: the samples with default settings, the awkward rows under stress."""
-    if request.param == "awkward":
-        request.getfixturevalue("stressed")
-    return request.getfixturevalue(f"{request.param}_dir")
+def each_setup(request: pytest.FixtureRequest, setups) -> tuple[SparkSession, str]:
+    return setups[request.param]
+
+
+@pytest.fixture(scope="module")
+def _pending_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def overlapped(request: pytest.FixtureRequest, _pending_cases) -> Callable[[Callable], None]:
+    """Run a check for this case of a parametrised test, starting its other selected cases as well.
+
+    A small job spends most of its time waiting, so a few at once finish several times sooner.
+    """
+    pool, pending = _pending_cases
+
+    def run(check: Callable) -> None:
+        if request.node.nodeid not in pending:
+            cases = [item for item in request.session.items if item.function is request.function]
+            pending.update({case.nodeid: pool.submit(check, **case.callspec.params) for case in cases})
+        pending.pop(request.node.nodeid).result()
+
+    return run

@@ -2,9 +2,29 @@
 
 import pytest
 
+from tallystick.schemas import INPUT_TABLES
 from tests.expected import EXACT_JOBS, JOBS, assert_as_expected
+from tests.support import plan_text, rows_of, write_tables
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_returns_the_expected_rows(spark, data_dir, name):
-    assert_as_expected(name, JOBS[name](spark, data_dir), data_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_job_returns_the_expected_rows(overlapped, setups, data, name):
+    def check(data, name):
+        session, data_dir = setups[data]
+        result = JOBS[name](session, data_dir)
+        assert_as_expected(name, result, data_dir)
+        assert not any(join in plan_text(result) for join in ("CartesianProduct", "NestedLoopJoin"))
+
+    overlapped(check)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_empty_tables(overlapped, spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, dict.fromkeys(INPUT_TABLES, []))
+    fixed_sizes = {"reconciliation_summary": 4, "ledger_verifier_job": 1, "approx_stage_overlap": 6}
+
+    def check(name):
+        assert len(rows_of(JOBS[name](spark, data_dir))) == fixed_sizes.get(name, 0)
+
+    overlapped(check)
