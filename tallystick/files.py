@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,7 +30,12 @@ class Folder:
         """The names directly inside the folder; none if it does not exist."""
         if not self._system.exists(self._root):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._root)]
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._root))
+        if not paths:
+            return []
+        # The paths come over as one text, "{a,b,c}", since fetching thousands one by one would be slow.
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def numbers(self, label: str) -> list[int]:
         """The numbers of the subfolders named ``<label>=<number>``, ascending."""

@@ -6,6 +6,7 @@ escapes, so arbitrary JSON is rewritten by Python's ``json`` module, one Arrow b
 """
 
 import json
+import sys
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ def canonical_json(text: Column | str) -> Column:
 
     # Nested functions travel to executors by value, so workers need not import this package.
     def rewrite(texts: pa.Array) -> pa.Array:
+        sys.set_int_max_str_digits(0)
         decode, encode = json.JSONDecoder().decode, json.JSONEncoder(**_LAYOUT).encode
 
         def rewritten(one: str | None) -> str | None:

@@ -1,46 +1,67 @@
-"""Strict reading of JSON messages with Spark's built-in parser.
+"""Strict reading of JSON messages, inside the JVM.
 
 Validation must tell an absent member from a null one, and the string ``"5"`` from the number ``5``.
-``from_json`` can return any member as text but loses both distinctions, while the variant functions
-refuse ``NaN`` and repeated names. So the text is tagged before it is parsed: every string literal
-gains a leading ``~``, and every null becomes the string ``null~``. A member then comes back as a
-*token* whose first character tells its JSON type, or as SQL null if it is absent.
+``from_json`` loses both distinctions, and the variant functions refuse ``NaN`` and repeated names. So
+each wanted member is read as a *token*, whose first character tells its JSON type:
+
+    absent           SQL null
+    a string         a double quote, then the unescaped text
+    anything else    the value as it was written, possibly followed by a double quote
+
+Nearly all messages are flat objects of plain values, and one pattern match checks such a message and
+yields all its tokens. Every other text goes to Spark's JSON parser, which costs about three times more.
 """
 
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystick.functions.times import event_time
 
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"?'
-_STRING_OR_NULL = _STRING + r"|(null)(?!\s*+:)"
+_SCALAR = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|null|true|false|NaN|-?Infinity"
+# The characters of ids, codes and times. Java tests a list of characters faster than a set of ranges.
+_PLAIN_TEXT = f"[{string.ascii_letters}{string.digits} _.:+/@-]*"
+_MAX_DEPTH = 900
 
 # How senders may spell numbers inside strings. Underscores may separate digits.
-_PADDING = r"\p{IsWhite_Space}"
+_PADDING = r"\p{IsWhite_Space}*+"
 _DIGITS = r"\d++(?:_\d++)*+"
-_INTEGER_TEXT = rf"\A~{_PADDING}*+([+-]?{_DIGITS})(?:\.0++)?{_PADDING}*+\z"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
-_NUMBER_TEXT = rf"(?i)\A~{_PADDING}*+(?:[+-](?=nan))?(nan|[+-]?(?:{_DECIMAL}|infinity|inf)){_PADDING}*+\z"
+_INTEGER_TEXT = rf'\A"{_PADDING}([+-]?{_DIGITS})(?:\.0++)?{_PADDING}\z'
+_NUMBER_TEXT = rf'(?i)\A"{_PADDING}(?:[+-](?=nan))?(nan|[+-]?(?:{_DECIMAL}|infinity|inf)){_PADDING}\z'
 
 
-def _parsed(text: str, object_type: str) -> str:
-    """SQL for an array whose one element is ``text`` parsed into tokens, or null if it is no object.
+def _flat_tokens(text: str, names: Sequence[str]) -> str:
+    """SQL for an array: ``{`` if ``text`` is a flat, plain object, then each name's token or ``''``.
 
-    Spark's parser stops at the end of the first value and accepts ``+INF``; strict JSON does
-    neither. The text is therefore framed by a closing member, which is reached only if nothing
-    follows the object. A message cannot supply that member itself, since its names are all tagged.
+    A group keeps its last match, so of a repeated name the last one counts.
     """
-    odd_infinity = rf"""(contains({text}, 'INF') OR contains({text}, '+Inf'))
-        AND regexp_replace({text}, r'{_STRING}', '') RLIKE r'INF|\+Inf'"""
-    tagged = f"""regexp_replace({text}, r'{_STRING_OR_NULL}', '"$2~$1"')"""
-    framed = f"""if({odd_infinity}, NULL, concat('{{"items":[', {tagged}, ',{{"closed":"yes"}}]}}'))"""
-    frame = f"""from_json({framed}, 'items array<{object_type}>, broken string',
-        map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken'))"""
-    return f"""transform(array({frame}), frame -> CASE
-        WHEN frame.broken IS NULL AND size(frame.items) = 2 AND get(frame.items, 1).closed = 'yes'
-        THEN frame.items[0] END)"""
+    value = rf'"{_PLAIN_TEXT}(?=")|(?:{_SCALAR})(?!")'
+    wanted = "".join(f'{name}": ?({value})|' for name in names)
+    one_member = rf'"(?:{wanted}{_PLAIN_TEXT}": ?(?:{value}))"?+(?:, ?(?=")|(?=\}}))'
+    pattern = rf"(?s)\A(?:(\{{)(?:{one_member})++\}}\z|.*+)"
+    groups = "\n".join(f"${number}" for number in range(1, len(names) + 2))
+    return f"split(regexp_replace({text}, r'{pattern}', '{groups}'), '\n')"
+
+
+def _parsed_tokens(text: str, object_type: str) -> str:
+    """SQL for any ``text`` as a struct or map of tokens, names included; null if it is no JSON object.
+
+    Every string and scalar is first rewritten as a JSON string that holds its token. Spark's parser
+    ignores whatever follows the first value, so the text is also framed by a closing member, which is
+    reached only if nothing follows. A message cannot supply that itself, as its names are all tokens.
+    """
+    literal = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|({_SCALAR})(?!\s*+:)'
+    tokens = rf"""regexp_replace({text}, r'{literal}', r'"$2\\"$1"')"""
+    framed = f"""concat('{{"items":[', {tokens}, ',{{"closed":"yes"}}]}}')"""
+    options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+        'maxNestingDepth', '{_MAX_DEPTH}', 'columnNameOfCorruptRecord', 'broken')"""
+    return f"""transform(
+        array(from_json({framed}, 'items array<{object_type}>, broken string', {options})),
+        frame -> CASE WHEN frame.broken IS NULL AND size(frame.items) = 2
+                           AND get(frame.items, 1).closed = 'yes' THEN frame.items[0] END)[0]"""
 
 
 def with_members(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
@@ -49,58 +70,67 @@ def with_members(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
     ``doc`` is null if the text is no JSON object. It is produced by a generator, which keeps the
     optimizer from copying the parse into every filter that mentions a member.
     """
-    fields = ", ".join(f"`~{name}`: string" for name in dict.fromkeys(names))
-    return rows.selectExpr("*", f"explode_outer({_parsed(text, f'struct<{fields}, closed: string>')}) AS doc")
+    names = list(dict.fromkeys(names))
+    flat = ", ".join(f"""nullif(flat[{place}], '') AS `"{name}`""" for place, name in enumerate(names, 1))
+    fields = "".join(f'`"{name}`: string, ' for name in names)
+    doc = f"""transform(array({_flat_tokens(text, names)}), flat -> if(flat[0] = '{{',
+        struct({flat}, string(NULL) AS closed), {_parsed_tokens(text, f"struct<{fields}closed: string>")}))"""
+    return rows.selectExpr("*", f"explode_outer({doc}) AS doc")
+
+
+def json_shape(text: str) -> Column:
+    """The text with its plain strings emptied and its numbers cut to one digit.
+
+    The result has the same members and types and is JSON exactly if the text is, but most messages of
+    a kind share it. Work on the structure can therefore be done once per shape.
+    """
+    value = rf'("){_PLAIN_TEXT}(")|-?(?!0\d)(\d)\d*(?:\.\d+)?|(null|true|false)'
+    pattern = rf'\G([{{,] ?"{_PLAIN_TEXT}": ?)(?:{value})(?=[,}}])'
+    return F.regexp_replace(text, pattern, "$1$2$3$4$5")
 
 
 def with_member_types(rows: DataFrame, text: str) -> DataFrame:
     """Add ``member_types``: the name and JSON type of every top-level member, null for a non-object."""
-    entries = f"transform({_parsed(text, 'map<string, string>')}, members -> map_entries(members))"
+    entries = f"reverse(map_entries({_parsed_tokens(text, 'map<string, string>')}))"
     last_of_each_name = """if(size(array_distinct(member_types.key)) = size(member_types), member_types,
-        filter(reverse(member_types), (m, i) -> array_position(reverse(member_types.key), m.key) = i + 1))"""
-    described = f"struct(substring(m.key, 2) AS member, {_json_type('m.value')} AS json_type)"
-    return rows.selectExpr("*", f"explode_outer({entries}) AS member_types").withColumn(
-        "member_types", F.expr(f"transform({last_of_each_name}, m -> {described})")
-    )
-
-
-def _json_type(token: str) -> str:
-    return f"""CASE left({token}, 1) WHEN '~' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean'
-        WHEN 'f' THEN 'boolean' WHEN '[' THEN 'array' WHEN '{{' THEN 'object' ELSE 'number' END"""
+        filter(member_types, (m, place) -> array_position(member_types.key, m.key) = place + 1))"""
+    json_type = """CASE left(m.value, 1) WHEN '"' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean'
+        WHEN 'f' THEN 'boolean' WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END"""
+    described = f"struct(substring(m.key, 2) AS member, {json_type} AS json_type)"
+    parsed = rows.selectExpr("*", f"explode_outer(array({entries})) AS member_types")
+    return parsed.withColumn("member_types", F.expr(f"transform({last_of_each_name}, m -> {described})"))
 
 
 def _as_string(token: str) -> str:
-    return f"CASE WHEN startswith({token}, '~') THEN substring({token}, 2) END"
+    return f"""CASE WHEN startswith({token}, '"') THEN string(substring(binary({token}), 2)) END"""
 
 
 def _as_boolean(token: str) -> str:
-    return f"CASE {token} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"CASE WHEN startswith({token}, 't') THEN true WHEN startswith({token}, 'f') THEN false END"
+
+
+def _numeral(token: str, spelling: str) -> str:
+    """SQL for the number in a token as text for a cast. A string must match ``spelling``."""
+    return f"""CASE left({token}, 1) WHEN '"' THEN replace(regexp_extract({token}, r'{spelling}'), '_')
+        WHEN 't' THEN '1' WHEN 'f' THEN '0' ELSE substring_index({token}, '"', 1) END"""
 
 
 def _as_bigint(token: str) -> str:
-    number = f"try_cast({token} AS double)"
+    number = f"""try_cast(substring_index({token}, '"', 1) AS double)"""
     return rf"""CASE
-        WHEN {token} RLIKE r'\A-?\d++\z' THEN try_cast({token} AS bigint)
-        WHEN startswith({token}, '~')
-            THEN try_cast(replace(regexp_extract({token}, r'{_INTEGER_TEXT}'), '_') AS bigint)
-        WHEN {token} IN ('true', 'false') THEN if({token} = 'true', 1, 0)
-        WHEN {number} = rint({number}) AND abs({number}) < power(2, 63) THEN try_cast({number} AS bigint)
-        END"""
+        WHEN NOT {token} RLIKE r'\A-?\d+[.eE]' THEN try_cast({_numeral(token, _INTEGER_TEXT)} AS bigint)
+        WHEN {number} % 1 = 0 AND abs({number}) < power(2, 63) THEN try_cast({number} AS bigint) END"""
 
 
 def _as_double(token: str) -> str:
-    # The parser hands a bare NaN or infinity back in quotes.
-    return f"""try_cast(CASE
-        WHEN startswith({token}, '~') THEN replace(regexp_extract({token}, r'{_NUMBER_TEXT}'), '_')
-        WHEN {token} IN ('true', 'false') THEN if({token} = 'true', '1', '0')
-        ELSE btrim({token}, '"') END AS double)"""
+    return f"try_cast({_numeral(token, _NUMBER_TEXT)} AS double)"
 
 
 _READERS = {"string": _as_string, "boolean": _as_boolean, "bigint": _as_bigint, "double": _as_double}
 
 
 def _token(name: str) -> str:
-    return f"doc.`~{name}`"
+    return f'doc.`"{name}`'
 
 
 def member(name: str, kind: str = "string") -> Column:
@@ -114,30 +144,19 @@ def member(name: str, kind: str = "string") -> Column:
     return F.expr(_READERS[kind](_token(name)))
 
 
-def members(kinds: dict[str, str]) -> dict[str, Column]:
+def members(kinds: Mapping[str, str]) -> dict[str, Column]:
     """``member`` for each name and type, ready for ``withColumns``."""
     return {name: member(name, kind) for name, kind in kinds.items()}
 
 
-def is_absent(name: str) -> Column:
-    """Whether ``doc`` lacks the member. A member that is null is not absent."""
-    return F.expr(f"{_token(name)} IS NULL")
+def is_absent(name: str) -> str:
+    """SQL for whether ``doc`` lacks the member. A member that is null is not absent."""
+    return f"({_token(name)} IS NULL)"
 
 
-def member_problem(
-    name: str, kind: str, *, required: bool, nullable: bool, choices: Iterable[str] = ()
-) -> Column:
-    """Why a member of ``doc`` is unacceptable: MISSING, NULL_VALUE, WRONG_TYPE or BAD_VALUE; else null."""
-    token = _token(name)
-    allowed = ", ".join(f"'~{choice}'" for choice in choices)
-    bad_value = f"{token} NOT IN ({allowed})" if allowed else "false"
-    wrong_type = f"NOT startswith({token}, '~')" if kind == "string" else f"{_READERS[kind](token)} IS NULL"
-    return F.expr(
-        f"""CASE WHEN {token} IS NULL THEN if({required}, 'MISSING', NULL)
-                 WHEN {token} = 'null~' THEN if({nullable}, NULL, 'NULL_VALUE')
-                 WHEN {wrong_type} THEN 'WRONG_TYPE'
-                 WHEN {bad_value} THEN 'BAD_VALUE' END"""
-    )
+def is_null(name: str) -> str:
+    """SQL for whether the member is there and is JSON null."""
+    return f"(startswith({_token(name)}, 'n') IS TRUE)"
 
 
 def joined_objects(first: str, second: str) -> Column:
@@ -145,9 +164,11 @@ def joined_objects(first: str, second: str) -> Column:
 
     ``second`` must be compact. Its members come last, so they count where a name is in both.
     """
-    trimmed = rf"btrim({first}, ' \t\r\n')"
+    # Bytes are cut instead of characters, which would have to be counted one by one.
+    closing_brace = f"octet_length({first}) - octet_length(substring_index({first}, '}}', -1))"
+    unclosed = f"string(substring(binary({first}), 1, {closing_brace} - 1))"
     return F.expr(
         rf"""CASE WHEN {first} RLIKE r'\A\s*+\{{\s*+\}}' THEN {second}
                   WHEN {second} = '{{}}' THEN {first}
-                  ELSE concat(left({trimmed}, length({trimmed}) - 1), ',', substring({second}, 2)) END"""
+                  ELSE concat({unclosed}, ',', substring({second}, 2)) END"""
     )

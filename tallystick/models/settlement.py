@@ -14,7 +14,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystick.functions.times import DAY, HOUR, MICROS_PER_SECOND
 from tallystick.operators.keyed import aggregate, union_all

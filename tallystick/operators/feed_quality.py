@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystick.functions.times import event_time, iso_text
-from tallystick.operators.keyed import aggregate, union_all
+from tallystick.operators.keyed import aggregate, lookup, union_all
 from tallystick.operators.running import Ordering, max_so_far
 from tallystick.schemas import Feed, Feeds
 
@@ -36,26 +36,18 @@ def fill_defaults(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def repeated_events(feeds: Feeds) -> DataFrame:
     """The event ids that came more than once in a feed: RESENT if all copies agree, else CONFLICT."""
-
-    def fingerprinted(feed: Feed, rows: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0. Only a digest of the content goes through the shuffle.
-        content = (f"{name} + 0d AS {name}" if kind == "double" else name for name, kind in feed.members.items())
-        return rows.where("event_id IS NOT NULL").selectExpr(
-            f"'{feed.stage}' AS stage",
-            "event_id",
-            "seq",
-            "unix_micros(arrived_at) AS micros",
-            f"unhex(sha2(to_json(struct({', '.join(content)})), 256)) AS content",
-        )
-
+    stacked = union_all(rows.selectExpr("*", f"'{feed.stage}' AS stage") for feed, rows in feeds.described())
+    events = stacked.where("event_id IS NOT NULL").selectExpr("*", "xxhash64(stage, event_id) AS id_hash")
+    # Few ids repeat. Counting their hashes finds all that may, so only those rows are compared in full.
+    suspects = aggregate(events, ["id_hash"], copies="count(*)").where("copies > 1")
     variants = aggregate(
-        union_all(fingerprinted(feed, rows) for feed, rows in feeds.described()),
-        ["stage", "event_id", "content"],
+        lookup(events, suspects, ["id_hash"], "left_semi"),
+        [name for name in stacked.columns if name not in ("seq", "arrived_at")],
         copies="count(*)",
         first_seq="min(seq)",
         last_seq="max(seq)",
-        earliest="min(micros)",
-        latest="max(micros)",
+        earliest="min(unix_micros(arrived_at))",
+        latest="max(unix_micros(arrived_at))",
     )
     return aggregate(
         variants,

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -51,6 +53,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+def narrowed_to(history: DataFrame, wanted: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """The rows of ``history`` whose keys, the columns of ``wanted``, may be among those wanted.
+
+    Keys are compared by a 64-bit hash, so a stray row is possible but no wanted row is missed. Up to
+    ``limit`` hashes are broadcast, and a small batch then costs the history a scan but no shuffle.
+    """
+    key_hash = f"xxhash64({', '.join(wanted.columns)}) AS _key_hash"
+    hashes = wanted.selectExpr(key_hash).distinct()
+    if wanted.count() <= limit:
+        hashes = F.broadcast(hashes)
+    return history.selectExpr("*", key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, place: str
 ) -> DataFrame:

@@ -24,7 +24,7 @@ def bucket_chain(chains: int) -> Column:
 
 def decode_entries(messages: DataFrame, required: Sequence[str] = ("event_id",)) -> DataFrame:
     """Decode the members of approved messages that the ledger needs."""
-    return decode(messages, ENTRY_MEMBERS, required)
+    return decode(messages, ENTRY_MEMBERS, required, keep_text=True)
 
 
 def _entries(rows: DataFrame, chain: Column, payload: Column) -> DataFrame:
@@ -50,7 +50,7 @@ def entries_from_orders(approved: DataFrame, chain: Column) -> DataFrame:
 
 def append_decisions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Say for each approved message whether it would be appended, or which earlier record beats it."""
-    offered = checkpointed(decode(messages, {"event_id": "string"}, ()).selectExpr("seq", "event_id"))
+    offered = checkpointed(decode(messages, {"event_id": "string"}).selectExpr("seq", "event_id"))
     earliest = aggregate(
         union_all([offered, ledger.selectExpr("event_id", "ledger_id")]),
         ["event_id"],
@@ -71,7 +71,7 @@ def append_decisions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def completeness_findings(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Where the approved topic and the ledger disagree during the period that both cover."""
-    sent = usable(decode(messages, {"event_id": "string"}, ["event_id"]))
+    sent = usable(decode(messages, {"event_id": "string"}, ["event_id"], keep_text=True))
     sent = first_per_key(sent.selectExpr("event_id", "seq", "arrived_at", "msg_value"), ["event_id"])
     written = ledger.withColumn("written_at", from_utc_clock("created_at"))
     recorded = written.selectExpr("event_id", "ledger_id", "chain_id", "written_at", "payload")

@@ -3,17 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.functions.json_members import with_member_types
+from tallystick.functions.json_members import json_shape, with_member_types
 from tallystick.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, utc_floor
 from tallystick.operators.keyed import aggregate, lookup
 from tallystick.operators.messages import decode
 from tallystick.runtime import checkpointed
 
 
+def topic_extents(messages: DataFrame) -> DataFrame:
+    """Each topic's number of messages and the positions and times they span. No message text is read."""
+    return aggregate(
+        messages,
+        ["topic"],
+        messages="count(*)",
+        first_seq="min(seq)",
+        last_seq="max(seq)",
+        first_arrived_at="min(arrived_at)",
+        last_arrived_at="max(arrived_at)",
+    )
+
+
 def hourly_traffic(messages: DataFrame) -> DataFrame:
     """Volume per topic and hour, with the messages that are malformed or filed under the wrong key."""
     return aggregate(
-        decode(messages, {"trade_id": "string"}, required=()),
+        decode(messages, {"trade_id": "string"}, keep_text=True),
         ["topic", utc_floor("arrived_at", HOUR).alias("hour_start")],
         messages="count(*)",
         value_bytes="coalesce(sum(octet_length(msg_value)), 0)",
@@ -26,17 +39,24 @@ def hourly_traffic(messages: DataFrame) -> DataFrame:
 
 def member_profile(messages: DataFrame) -> DataFrame:
     """How often each top-level member occurs with each JSON type, per topic."""
-    objects = with_member_types(messages, "msg_value").where("member_types IS NOT NULL")
+    shapes = aggregate(
+        messages,
+        ["topic", json_shape("msg_value").alias("shape")],
+        messages="count(*)",
+        first_seq="min(seq)",
+        last_seq="max(seq)",
+    )
+    objects = with_member_types(shapes, "shape").where("member_types IS NOT NULL")
     # An empty object keeps one row without a member, so that it counts towards its topic's total.
-    listed = objects.selectExpr("topic", "seq", "posexplode_outer(member_types) AS (place, found)")
+    listed = objects.selectExpr("*", "posexplode_outer(member_types) AS (place, found)")
     profile = checkpointed(
         aggregate(
             listed,
             ["topic", "found.member", "found.json_type"],
-            messages="count(*)",
-            first_seq="min(seq)",
-            last_seq="max(seq)",
-            openers="count_if(coalesce(place, 0) = 0)",
+            messages="sum(messages)",
+            first_seq="min(first_seq)",
+            last_seq="max(last_seq)",
+            openers="sum(if(place > 0, 0, messages))",
         )
     )
     totals = aggregate(profile, ["topic"], objects="sum(openers)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystick.functions.prices import cents, is_tradable
 from tallystick.operators.graphs import connected_components
-from tallystick.operators.keyed import aggregate, first_per_key, last_per_key, lookup, union_all, without_resends
+from tallystick.operators.keyed import aggregate, last_per_key, lookup, union_all, without_resends
 from tallystick.operators.running import Ordering, count_so_far, last_so_far, running
 from tallystick.operators.validation import approved_orders
 from tallystick.runtime import checkpointed

@@ -5,56 +5,68 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.functions.json_members import joined_objects, member_problem, members, with_members
+from tallystick.functions.json_members import is_absent, is_null, joined_objects, members, with_members
 from tallystick.functions.times import event_time
 from tallystick.schemas import MESSAGE, RESULT, RESULTS_TOPIC, Feed
 
 QUARANTINED = {**MESSAGE, "problem": "string"}
 
 
-def _field_problems(feed: Feed) -> dict[str, Column]:
-    return {
-        name: member_problem(
-            name,
-            kind,
-            required=name not in feed.envelope + feed.nullable,
-            nullable=name in feed.nullable,
-            choices=feed.choices.get(name, ()),
-        )
-        for name, kind in feed.members.items()
-    }
+def with_typed_members(messages: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """Add the parsed message ``doc``, and a column of the given type for each named member."""
+    return with_members(messages, "msg_value", kinds).withColumns(members(kinds))
+
+
+def _is_sound(feed: Feed, name: str) -> str:
+    """SQL over ``with_typed_members`` for whether one field conforms to the feed's schema. Never null."""
+    if name in feed.choices:
+        return f"({name} IN {feed.choices[name]}) IS TRUE"
+    if name in feed.nullable:
+        return f"({name} IS NOT NULL OR {is_absent(name)} OR {is_null(name)})"
+    if name in feed.envelope:
+        return f"({name} IS NOT NULL OR {is_absent(name)})"
+    return f"{name} IS NOT NULL"
 
 
 def breaks_schema(feed: Feed) -> Column:
-    """Whether a message parsed by ``with_members`` is no object or has a faulty field."""
-    return F.coalesce(*_field_problems(feed).values()).isNotNull()
+    """Whether a message from ``with_typed_members`` is no object or has a faulty field."""
+    return ~F.expr(" AND ".join(_is_sound(feed, name) for name in feed.members))
 
 
 def schema_faults(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per message and field that breaks the feed's schema; field ``$`` for a non-object."""
-    problems = _field_problems(feed)
-    fields = F.arrays_zip(F.lit(list(problems)).alias("field"), F.array(*problems.values()).alias("problem"))
-    malformed = F.expr("array(named_struct('field', '$', 'problem', 'MALFORMED'))")
-    findings = F.when(F.expr("doc IS NULL"), malformed).otherwise(fields)
-    parsed = with_members(messages, "msg_value", feed.members)
-    return parsed.select("seq", F.inline(findings)).where("problem IS NOT NULL")
+    problems = {
+        name: f"""CASE WHEN doc IS NULL OR {_is_sound(feed, name)} THEN NULL
+            WHEN {is_absent(name)} THEN 'MISSING' WHEN {is_null(name)} THEN 'NULL_VALUE'
+            WHEN {name} IS NULL THEN 'WRONG_TYPE' ELSE 'BAD_VALUE' END"""
+        for name in feed.members
+    }
+    problems["$"] = "if(doc IS NULL, 'MALFORMED', NULL)"
+    fields = ", ".join(f"struct('{name}' AS field, {sql} AS problem)" for name, sql in problems.items())
+    faulty = with_typed_members(messages, feed.members).where(breaks_schema(feed))
+    return faulty.selectExpr("seq", f"inline(filter(array({fields}), found -> found.problem IS NOT NULL))")
 
 
-def decode(messages: DataFrame, kinds: Mapping[str, str], required: Sequence[str]) -> DataFrame:
+def _with_problem(typed: DataFrame, problem: Column, keep_text: bool) -> DataFrame:
+    judged = typed.withColumn("problem", problem).drop("doc")
+    return judged if keep_text else judged.withColumn("msg_value", F.expr("nvl2(problem, msg_value, NULL)"))
+
+
+def decode(
+    messages: DataFrame, kinds: Mapping[str, str], required: Sequence[str] = (), keep_text: bool = False
+) -> DataFrame:
     """Add the named members as typed columns, and ``problem`` if a message cannot be used.
 
     A message is unusable if it is no JSON object or one of the ``required`` members reads as null.
+    Without ``keep_text`` only those keep their ``msg_value``, which makes the result cheap to cache.
     """
     missing = " ".join(f"WHEN {name} IS NULL THEN 'NO_{name.upper()}'" for name in required)
-    return (
-        with_members(messages, "msg_value", kinds)
-        .withColumns(members(kinds))
-        .selectExpr("* EXCEPT (doc)", f"CASE WHEN doc IS NULL THEN 'MALFORMED' {missing} END AS problem")
-    )
+    problem = F.expr(f"CASE WHEN doc IS NULL THEN 'MALFORMED' {missing} END")
+    return _with_problem(with_typed_members(messages, kinds), problem, keep_text)
 
 
 def decode_events(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add the typed members of the feeds, judging each message by the schema of its own topic.
+    """Like ``decode``, for the members of the feeds, judging each message by the schema of its topic.
 
     ``problem`` is MALFORMED for a non-object, INVALID for a break of the schema, and otherwise null.
     """
@@ -62,8 +74,7 @@ def decode_events(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     problem = F.when(F.expr("doc IS NULL"), "MALFORMED")
     for feed in feeds:
         problem = problem.when((F.col("topic") == feed.topic) & breaks_schema(feed), "INVALID")
-    parsed = with_members(messages, "msg_value", kinds)
-    return parsed.withColumns({**members(kinds), "problem": problem}).drop("doc")
+    return _with_problem(with_typed_members(messages, kinds), problem, keep_text=False)
 
 
 def usable(decoded: DataFrame) -> DataFrame:

@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from tallystick.operators.keyed import aggregate
 from tallystick.runtime import checkpointed
+from tallystick.settings import MIN_SLICE_ROWS
 
-MIN_SLICE_ROWS_SETTING = "spark.tallystick.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_384
 MAX_CUTS = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
@@ -136,9 +135,9 @@ class Ordering:
 
     def _sample_cuts(self, rows: DataFrame) -> list[tuple[int, float]]:
         """At most ``MAX_CUTS`` sorted (key hash, place) pairs, each the start of a new slice."""
-        settings = rows.sparkSession.conf
-        slices = min(MAX_CUTS, _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-        min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+        spark = rows.sparkSession
+        slices = min(MAX_CUTS, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        min_rows = MIN_SLICE_ROWS.value(spark)
         stride = min(_SAMPLES_PER_SLICE, min_rows)
         sample = (
             rows.selectExpr(self._key_hash, self._place)
@@ -152,15 +151,18 @@ class Ordering:
         by_key = (list(group) for _, group in groupby(points, key=lambda point: point[0]))
         return sorted({cut for group in by_key for cut in group[stride::stride]})
 
-    def _slice_number(self) -> str:
-        """SQL for a row's slice: null for an uncut key, else a binary search among the cuts."""
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: null for an uncut key, else the row's place among the cuts, by binary search."""
         listed = json.dumps([{"key": key, "place": place} for key, place in self.cuts])
         cuts = f"from_json('{listed}', 'array<struct<key: bigint, place: double>>')"
         cut_keys = ", ".join(f"{key}L" for key in sorted({key for key, _ in self.cuts}))
         steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        point = f"named_struct('key', {self._key_hash}, 'place', {self._place})"
-        return f"""CASE WHEN {self._key_hash} IN ({cut_keys}) THEN aggregate(array({steps}), 0,
-            (_at, _step) -> if(get({cuts}, _at + _step - 1) <= {point}, _at + _step, _at)) END"""
+        search = f"""aggregate(array({steps}), 0,
+            (_at, _step) -> if(get({cuts}, _at + _step - 1) <= _point, _at + _step, _at))"""
+        located = rows.selectExpr("*", f"struct({self._key_hash} AS key, {self._place} AS place) AS _point")
+        return located.selectExpr(
+            "* EXCEPT (_point)", f"CASE WHEN _point.key IN ({cut_keys}) THEN {search} END AS _slice"
+        )
 
     def stable(self, rows: DataFrame) -> DataFrame:
         """Checkpoint rows that are costly to compute if ``scan`` is going to read them twice."""
@@ -177,7 +179,7 @@ class Ordering:
             return rows.withColumns(whole)
 
         if "_slice" not in rows.columns:
-            rows = rows.selectExpr("*", f"{self._slice_number()} AS _slice")
+            rows = self._with_slice(rows)
         groups = [*self._keys, "_slice"]
         window = _window(groups, self._order)
         inside = rows.withColumns({name: F.expr(m.within(window)) for name, m in measures.items()})

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.functions.json_members import is_absent, joined_objects, members, with_members
+from tallystick.functions.json_members import is_absent, joined_objects
 from tallystick.operators.keyed import aggregate
-from tallystick.operators.messages import breaks_schema
+from tallystick.operators.messages import breaks_schema, with_typed_members
 from tallystick.operators.running import count_so_far, running
 from tallystick.schemas import APPROVED_TOPIC, ORDER, REJECTED_TOPIC
 
@@ -90,16 +90,16 @@ def route_order_messages(messages: DataFrame, rules: Sequence[Rule] | None = Non
     """Validate raw order messages and address each to the approved or the rejected topic.
 
     The message goes on as it was received, with the verdict added. Loose numbers are read only to
-    judge it, because the ledger must hash what the sender wrote.
+    check it, because the ledger must hash what the sender wrote.
     """
-    orders = with_members(messages, "msg_value", ORDER.members).withColumns(members(ORDER.members))
+    orders = with_typed_members(messages, ORDER.members)
     verdict = "to_json(struct(validation_status, rejection_reason), map('ignoreNullFields', 'true'))"
     stamped = F.when(F.expr("doc IS NOT NULL"), joined_objects("msg_value", "verdict"))
     judged = _with_verdict(orders, rejection_reason(rules, breaks_schema(ORDER)))
     return judged.selectExpr("*", f"{verdict} AS verdict").select(
         "seq",
         F.expr(f"if(rejection_reason IS NULL, '{APPROVED_TOPIC}', '{REJECTED_TOPIC}') AS topic"),
-        F.when(is_absent("trade_id"), "unknown").otherwise(F.col("trade_id")).alias("msg_key"),
+        F.expr(f"if({is_absent('trade_id')}, 'unknown', trade_id) AS msg_key"),
         F.coalesce(stamped, "msg_value").alias("msg_value"),
         "arrived_at",
         "validation_status",

@@ -97,6 +97,11 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.member_profile(read_topics(spark, data_dir))
 
 
+def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the log's topics and how far each reaches, which is what a replay from the start would cover."""
+    return log_health.topic_extents(read_table(spark, data_dir, "topic_messages"))
+
+
 def topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each topic's hourly volume, with its malformed and wrongly keyed messages."""
     return log_health.hourly_traffic(read_topics(spark, data_dir))

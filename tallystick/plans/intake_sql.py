@@ -61,3 +61,8 @@ compared AS (
     FROM timed WHERE trade_id IS NOT NULL)
 SELECT *, epoch_us(newest_before) - epoch_us(event_time) AS behind_micros
 FROM compared WHERE event_time < newest_before"""
+
+TOPIC_SCAN = """
+SELECT topic, count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM topic_messages GROUP BY topic"""

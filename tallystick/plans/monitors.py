@@ -21,6 +21,12 @@ def _streams(spark: SparkSession, data_dir: str, pace: Pace, *feeds: Feed) -> li
     return [stream_table(spark, data_dir, feed.table, pace.files_per_batch) for feed in feeds]
 
 
+def _streams_in_step(spark: SparkSession, data_dir: str, pace: Pace, *feeds: Feed) -> list[DataFrame]:
+    if pace.files_per_batch:
+        raise ValueError("this job needs its feeds in step, and files_per_batch would let one run ahead")
+    return _streams(spark, data_dir, pace, *feeds)
+
+
 def _live(aggregates: DataFrame, keys: list[str], name: str, output_dir: str | None, pace: Pace) -> DataFrame:
     live = LiveTable(aggregates, keys, output_dir or fresh_folder(aggregates.sparkSession, name), name)
     live.run(pace)
@@ -61,11 +67,15 @@ def stream_event_dedup(
 
 
 def stream_settlement_deadlines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    max_lag_seconds: int = 0,
 ) -> DataFrame:
     """Pair executions with their settlements, and alert on those that get none within 24 hours."""
-    watch = DeadlineWatch(spark, output_dir or fresh_folder(spark, "deadline-watch"))
-    watch.run(*_streams(spark, data_dir, pace, EXECUTION, SETTLEMENT), pace)
+    watch = DeadlineWatch(spark, output_dir or fresh_folder(spark, "deadline-watch"), max_lag=max_lag_seconds)
+    watch.run(*_streams_in_step(spark, data_dir, pace, EXECUTION, SETTLEMENT), pace)
     return watch.outcomes()
 
 
@@ -103,7 +113,7 @@ def stream_reconciliation_expiry(
 ) -> DataFrame:
     """Reconcile with bounded state: a trade is closed after 48 idle hours and its id can start afresh."""
     tracker = EpisodeTracker(spark, output_dir or fresh_folder(spark, "episode-tracker"))
-    events = lifecycle_events(Feeds(*_streams(spark, data_dir, pace, *FEEDS)))
+    events = lifecycle_events(Feeds(*_streams_in_step(spark, data_dir, pace, *FEEDS)))
     tracker.run(events.selectExpr("trade_id", "stage", "stage_no", "seq", "arrived_at", "status"), pace)
     return tracker.episodes().selectExpr(
         "trade_id", "first_seq", "last_seq", "event_count", "reconciliation_status", "expired"

@@ -33,7 +33,8 @@ def settlement_failure_model(spark: SparkSession, data_dir: str, output_dir: str
     """Learn which executions fail their first settlement attempt, and score the last five days."""
     split = settlement.split_by_time(*read_some(spark, data_dir, EXECUTION, SETTLEMENT))
     model = settlement.fit_failure_model(split.training)
-    scored = settlement.predict_failures(model, split.held_out).selectExpr(*_EXAMPLE, "failure_probability", "failed")
+    scored = settlement.predict_failures(model, split.held_out)
+    scored = scored.selectExpr(*_EXAMPLE, "failure_probability", "failed")
     return _save_run(model, scored, settlement.failure_quality, output_dir or fresh_folder(spark, "failure-model"))
 
 
@@ -41,7 +42,8 @@ def settlement_delay_model(spark: SparkSession, data_dir: str, output_dir: str |
     """Learn how long executions wait for their first settlement answer, and score the last five days."""
     split = settlement.split_by_time(*read_some(spark, data_dir, EXECUTION, SETTLEMENT))
     model = settlement.fit_delay_model(split.training)
-    scored = settlement.predict_delays(model, split.held_out).selectExpr(*_EXAMPLE, "predicted_seconds", "actual_seconds")
+    scored = settlement.predict_delays(model, split.held_out)
+    scored = scored.selectExpr(*_EXAMPLE, "predicted_seconds", "actual_seconds")
     return _save_run(model, scored, settlement.delay_quality, output_dir or fresh_folder(spark, "delay-model"))
 
 

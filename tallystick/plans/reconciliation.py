@@ -37,6 +37,11 @@ def lifecycle_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.timeline(_events(spark, data_dir))
 
 
+def reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the result that each stored trade state stands for, without reading any events."""
+    return reconciliation.with_status(read_table(spark, data_dir, "opening_states")).selectExpr(*RESULT)
+
+
 def trade_state_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored trade states up to date. The first run starts from ``opening_states``."""
     folder = output_dir or fresh_folder(spark, "state-merge")

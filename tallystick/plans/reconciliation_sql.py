@@ -43,6 +43,11 @@ SELECT trade_id, row_number() OVER (PARTITION BY trade_id ORDER BY seq, stage_no
        {event_time("time_text")} AS event_time
 FROM trade_events"""
 
+RECONCILIATION_STATUS = f"""
+SELECT trade_id, has_approved_order, has_execution, settlement_status, custody_status,
+       {status()} = 'CONSISTENT' AS is_complete, {status()} AS reconciliation_status
+FROM opening_states"""
+
 TRADE_STATE_MERGE = f"""
 WITH {EVENTS},
 applied AS (

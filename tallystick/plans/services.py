@@ -8,7 +8,7 @@ from tallystick.sources.inputs import read_table
 from tallystick.sources.message_log import FileLog, MessageLog
 from tallystick.streaming.ledger_writer import LedgerWriter
 from tallystick.streaming.lifecycle import TradeLifecycle
-from tallystick.streaming.loader import AnalyticsLoader
+from tallystick.streaming.loader import AnalyticsLoader, TopicArchiver
 from tallystick.streaming.reconciler import Reconciler
 from tallystick.streaming.runner import CATCH_UP, Pace
 from tallystick.streaming.validator import Validator
@@ -80,6 +80,19 @@ def analytics_loader_job(
     return loader.loaded()
 
 
+def topic_fanout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    log: MessageLog | None = None,
+) -> DataFrame:
+    """Archive the mixed log with one folder per topic. The output folder is an input for other jobs."""
+    archiver = TopicArchiver(spark, output_dir or fresh_folder(spark, "topic-archiver"))
+    archiver.run(log or _stored_log(data_dir), pace)
+    return archiver.archive.read()
+
+
 def trade_lifecycle_job(
     spark: SparkSession,
     data_dir: str,

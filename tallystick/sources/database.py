@@ -1,15 +1,15 @@
 """The ledger's table in a relational database, reached through JDBC."""
 
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, nullcontext, suppress
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystick.operators.keyed import first_per_key
-from tallystick.runtime import checkpointed, is_single_machine
+from tallystick.runtime import cached, checkpointed, is_single_machine
 from tallystick.schemas import LEDGER
 from tallystick.sources.ledger import Ledger
 
@@ -114,20 +114,37 @@ class LedgerDatabase:
 
     def copy_missing_to(self, ledger: Ledger) -> DataFrame:
         """Append to ``ledger`` the rows whose event id it lacks, unchanged, and return them."""
-        return ledger.adopt(ledger.unrecorded(self.read()))
-
-
-def configured_database(spark: SparkSession) -> LedgerDatabase:
-    """The database that the session names in ``spark.tallystick.jdbc.url``.
+        with cached(self.read()) as stored:
+            return ledger.adopt(ledger.unrecorded(stored))
+
+
+@contextmanager
+def _embedded_url(spark: SparkSession) -> Iterator[str]:
+    """A new Derby database in this process's memory, which is dropped again on leaving the block."""
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
+    java, url = spark._jvm.java, f"jdbc:derby:memory:ledger-{uuid.uuid4().hex}"
+    # Derby would otherwise leave a log file in the working directory.
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield url
+    finally:
+        # Derby confirms a drop by raising an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+@contextmanager
+def configured_database(spark: SparkSession) -> Iterator[LedgerDatabase]:
+    """The database that the session names in ``spark.tallystick.jdbc.url``, with its table created.
 
     The settings ``.table``, ``.user`` and ``.password`` beside it are optional. A session on a single
-    machine may go without a URL. It then gets a new embedded Derby database, which lives in its own
-    memory and which no other process can see.
+    machine may go without a URL. It then gets a temporary embedded database that no other process sees.
     """
     given = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "table", "user", "password")}
-    url, table = given.pop("url"), given.pop("table") or "ledger_events"
-    if url is None:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        url = f"jdbc:derby:memory:ledger-{uuid.uuid4().hex};create=true"
-    return LedgerDatabase(spark, url, table, {name: value for name, value in given.items() if value})
+    login = {name: given[name] for name in ("user", "password") if given[name]}
+    with nullcontext(given["url"]) if given["url"] else _embedded_url(spark) as url:
+        database = LedgerDatabase(spark, url, given["table"] or "ledger_events", login)
+        database.create_if_missing()
+        yield database

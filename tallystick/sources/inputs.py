@@ -8,7 +8,10 @@ from tallystick.schemas import FEEDS, INPUT_TABLES, Feed, Feeds, ddl
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(f"{folder}/{table}.parquet")
+    columns = INPUT_TABLES[table]
+    rows = spark.read.schema(ddl(columns)).parquet(f"{folder}/{table}.parquet")
+    # In a partitioned folder, Spark puts the partition columns last and adds undeclared ones.
+    return rows if rows.columns == list(columns) else rows.selectExpr(*columns)
 
 
 def read_some(spark: SparkSession, folder: str, *feeds: Feed) -> list[DataFrame]:

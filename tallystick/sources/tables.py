@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystick.files import Folder
-from tallystick.operators.keyed import last_per_key, union_all
+from tallystick.operators.keyed import last_per_key, narrowed_to, union_all
 from tallystick.schemas import ddl
 
 
@@ -38,19 +38,28 @@ class _NumberedFolders:
         """The published numbers, ascending."""
         return self.folder.numbers(self.label)
 
+    def next_number(self) -> int:
+        return max(self.numbers(), default=-1) + 1
+
     def read_numbers(self, numbers: Sequence[int]) -> DataFrame:
         """The rows published under the given numbers."""
         if not numbers:
             nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         paths = [f"{self.folder.path}/{self.label}={number}" for number in numbers]
-        return self.spark.read.load(paths, self._format, ddl(self.columns), mode="FAILFAST")
+        reader = self.spark.read.format(self._format).schema(ddl(self.columns)).option("mode", "FAILFAST")
+        if self._partition_by:
+            return reader.load(paths, basePath=self.folder.path).selectExpr(*self.columns)
+        return reader.load(paths)
 
-    def _publish(self, rows: DataFrame, number: int | None) -> DataFrame:
+    def _publish_once(self, rows: DataFrame, number: int | None) -> DataFrame:
         if number is None:
-            number = max(self.numbers(), default=-1) + 1
-        elif self.folder.contains(f"{self.label}={number}"):
-            return self.read_numbers([number])
+            return self.publish(rows, self.next_number())
+        is_replay = self.folder.contains(f"{self.label}={number}")
+        return self.read_numbers([number]) if is_replay else self.publish(rows, number)
+
+    def publish(self, rows: DataFrame, number: int) -> DataFrame:
+        """Publish ``rows`` under a number that must be free, and read them back."""
         if rows.columns != list(self.columns):
             rows = rows.selectExpr(*self.columns)
         write = partial(rows.write.save, format=self._format, partitionBy=self._partition_by)
@@ -65,7 +74,7 @@ class AppendTable(_NumberedFolders):
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Publish ``rows`` as the given or next batch, and return that batch as it is stored."""
-        return self._publish(rows, batch)
+        return self._publish_once(rows, batch)
 
     def append_unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose unique ``key`` is not stored yet."""
@@ -82,7 +91,7 @@ class VersionedTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish ``rows`` as the given or next version, and return that version as it is stored."""
-        return self._publish(rows, version)
+        return self._publish_once(rows, version)
 
     def newest(self, before: int | None = None) -> list[int]:
         """The current version's number, or the last one below ``before``; empty if there is none."""
@@ -119,7 +128,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int | None = None, removed: DataFrame | None = None) -> None:
         """Store ``rows``, one per key, and drop the other keys listed in ``removed``."""
         if batch is None:
-            batch = max(self.batches(), default=-1) + 1
+            batch = self._changes.next_number()
         changes = [rows.selectExpr(*self.columns, f"{batch}L AS changed_in", "false AS removed")]
         if removed is not None:
             changes.append(removed.selectExpr(*self._keys, f"{batch}L AS changed_in", "true AS removed"))
@@ -131,15 +140,15 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
-        ``matching`` holds values of some key columns; other keys are dropped before the merge.
+        ``matching`` holds values of some key columns; nearly all other keys are dropped before the merge.
         """
         copy = self._copies.newest(before)
         since = [n for n in self.batches() if n > max(copy, default=-1) and (before is None or n < before)]
         rows = self._changes.read_numbers(since)
         if copy:
             rows = rows.unionByName(self._copies.read_numbers(copy))
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if matching is not None and (copy or since):
+            rows = narrowed_to(rows, matching)
         if len(copy) + len(since) > 1:
             rows = last_per_key(rows, self._keys, "changed_in")
         return rows.where("NOT removed").selectExpr(*self.columns)

@@ -32,31 +32,32 @@ _OUTCOME = {
 class DeadlineWatch(Job):
     """Pairs each execution with the first settlement that arrives within ``allowed`` seconds of it.
 
-    Time is the latest arrival in either feed, so the feeds must come in step, by ``arrived_at``. Once
-    that time passes an execution's deadline its outcome is final and it leaves the state, which thus
-    holds only recent rows. A stream-to-stream join is avoided, as it would emit every pair of a
-    much-repeated id.
+    Time is the latest ``arrived_at`` in either feed, less the ``max_lag`` seconds by which one feed may
+    trail the other. Once that time passes an execution's deadline its outcome is final and it leaves
+    the state, which thus holds only recent rows. A stream-to-stream join is avoided, as it would emit
+    every pair of a much-repeated id.
     """
 
     name = "deadline-watch"
 
-    def __init__(self, spark: SparkSession, folder: str, allowed: int = DAY):
+    def __init__(self, spark: SparkSession, folder: str, allowed: int = DAY, max_lag: int = 0):
         super().__init__(spark, folder)
         self.closed = AppendTable(spark, f"{folder}/closed_executions", _OUTCOME)
         self.alerts = AppendTable(spark, f"{folder}/overdue_alerts", _OUTCOME)
         self.recent = VersionedTable(spark, f"{folder}/recent_events", {**_EVENT, **_OUTCOME})
-        self._allowed = allowed * MICROS_PER_SECOND
+        self._allowed, self._max_lag = allowed * MICROS_PER_SECOND, max_lag * MICROS_PER_SECOND
 
     def run(self, executions: DataFrame, settlements: DataFrame, pace: Pace = CATCH_UP) -> None:
-        sides = [executions.selectExpr("*", "true AS is_execution"), settlements.selectExpr("*", "false AS is_execution")]
-        self.consume(union_all(sides).selectExpr(*_EVENT), self.step, pace)
+        asked = executions.selectExpr("*", "true AS is_execution")
+        answered = settlements.selectExpr("*", "false AS is_execution")
+        self.consume(union_all([asked, answered]).selectExpr(*_EVENT), self.step, pace)
 
     def step(self, arrivals: DataFrame, batch: int) -> None:
         events = arrivals.union(self.recent.read(before=batch).selectExpr(*_EVENT))
         now = events.selectExpr("unix_micros(max(arrived_at))").first()[0]
         if now is None:
             return
-        age = f"{now}L - unix_micros(arrived_at)"
+        age = f"{now - self._max_lag}L - unix_micros(arrived_at)"
         with cached(self._paired(events, age)) as paired:
             closed = paired.where(f"outcome IS NOT NULL AND {age} > {self._allowed}")
             # A settlement stays for as long as an execution that it may answer stays.

@@ -41,17 +41,21 @@ class TradeLifecycle(LogJob):
     def step(self, messages: DataFrame, batch: int) -> None:
         is_raw, is_order = F.col("topic") == RAW_ORDERS_TOPIC, F.col("topic") == APPROVED_TOPIC
         approved = self.validator.step(messages.where(is_raw), batch).where(is_order).selectExpr(*MESSAGE)
-        kinds = {**ENTRY_MEMBERS, **ORDER_FACT, **RECONCILED_MEMBERS}
-        with cached(decode(approved.union(messages.where(~is_raw)), kinds, ["trade_id"])) as decoded:
-            orders = usable(decoded).where(is_order)
+        approved = approved.union(messages.where(is_order))
+        with (
+            cached(decode(approved, {**ENTRY_MEMBERS, **ORDER_FACT}, ["trade_id"], keep_text=True)) as orders,
+            cached(decode(messages.where(~is_raw & ~is_order), RECONCILED_MEMBERS, ["trade_id"])) as stages,
+        ):
+            events = union_all([orders, stages])
             # An order without an event id is loaded and reconciled, but the ledger cannot take it.
-            anonymous = orders.where("event_id IS NULL").selectExpr(*MESSAGE, "'NO_EVENT_ID' AS problem")
+            problem = "coalesce(problem, if(event_id IS NULL, 'NO_EVENT_ID', NULL))"
+            for_ledger = orders.withColumn("problem", F.expr(problem))
             together(
                 self.spark,
-                lambda: self._record(orders.where("event_id IS NOT NULL")),
-                lambda: self.history.append(self.reconciler.reconcile(usable(decoded), batch), batch),
-                lambda: self.facts.append(orders, batch),
-                lambda: self.quarantine.append(quarantined(decoded).union(anonymous), batch),
+                lambda: self._record(for_ledger),
+                lambda: self.history.append(self.reconciler.reconcile(usable(events), batch), batch),
+                lambda: self.facts.append(usable(orders), batch),
+                lambda: self.quarantine.append(quarantined(for_ledger).union(quarantined(stages)), batch),
             )
 
     def _record(self, orders: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallystick.operators.keyed import union_all
 from tallystick.operators.messages import QUARANTINED, decode, quarantined, usable
 from tallystick.runtime import cached, together
-from tallystick.schemas import APPROVED_TOPIC, ORDER_FACT, RESULT, RESULTS_TOPIC
+from tallystick.schemas import APPROVED_TOPIC, MESSAGE, ORDER_FACT, RESULT, RESULTS_TOPIC
 from tallystick.sources.tables import AppendTable
 from tallystick.streaming.runner import LogJob
 
@@ -51,3 +51,17 @@ class AnalyticsLoader(LogJob):
             table.read().selectExpr("seq", f"'{name}' AS target", "trade_id", "* EXCEPT (seq, trade_id)")
             for name, table in ((ORDERS_TABLE, self.orders), (RESULTS_TABLE, self.results))
         )
+
+
+class TopicArchiver(LogJob):
+    """Copies all messages unchanged into one folder per topic, so that readers can skip other topics."""
+
+    name = "topic-archiver"
+    topics = ()
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.archive = AppendTable(spark, f"{folder}/topic_messages.parquet", MESSAGE, partition_by=["topic"])
+
+    def step(self, messages: DataFrame, batch: int) -> None:
+        self.archive.append(messages, batch)

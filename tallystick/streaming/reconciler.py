@@ -32,11 +32,7 @@ class Reconciler(LogJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED)
 
     def step(self, messages: DataFrame, batch: int) -> DataFrame:
-        # Only the quarantine needs the text, so the cache does not hold it for usable messages.
-        decoded = decode(messages, RECONCILED_MEMBERS, ["trade_id"]).selectExpr(
-            "* EXCEPT (msg_value)", "if(problem IS NULL, NULL, msg_value) AS msg_value"
-        )
-        with cached(decoded):
+        with cached(decode(messages, RECONCILED_MEMBERS, ["trade_id"])) as decoded:
             results, _ = together(
                 self.spark,
                 lambda: self.reconcile(usable(decoded), batch),

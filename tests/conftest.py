@@ -7,8 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from tallystick.operators.chaining import LEG_ROWS_SETTING
-from tallystick.operators.running import MIN_SLICE_ROWS_SETTING
+from tallystick import settings
 from tallystick.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
@@ -35,8 +34,10 @@ def spark() -> SparkSession:
 def stressed(spark: SparkSession) -> SparkSession:
     """A session in which small inputs take the paths meant for hot keys, in a time zone far from UTC."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
-    session.conf.set(LEG_ROWS_SETTING, "25")
+    session.conf.set(settings.MIN_SLICE_ROWS.name, "4")
+    session.conf.set(settings.LONG_CHAIN_ROWS.name, "10")
+    session.conf.set(settings.CHAIN_BLOCK_ROWS.name, "5")
+    session.conf.set(settings.CHAIN_LEG_BLOCKS.name, "5")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
 

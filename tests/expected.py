@@ -1,23 +1,20 @@
 """Finds the independent statement of a job's result: its SQL, or its brute-force version."""
 
+from importlib import import_module
+from importlib.util import find_spec
+
 from pyspark.sql import DataFrame
 
 from tallystick.cli import jobs
-from tallystick.plans import (
-    audit_sql,
-    breaks_sql,
-    intake_sql,
-    ledger_sql,
-    monitors_sql,
-    reconciliation_sql,
-    reports_sql,
-)
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 JOBS = jobs()
-_SQL_MODULES = (audit_sql, breaks_sql, intake_sql, ledger_sql, monitors_sql, reconciliation_sql, reports_sql)
-SQL = {name.lower(): sql for module in _SQL_MODULES for name, sql in vars(module).items() if name.lower() in JOBS}
+SQL = {
+    name: sql
+    for name, job in JOBS.items()
+    if find_spec(beside := f"{job.__module__}_sql") and (sql := getattr(import_module(beside), name.upper(), None))
+}
 EXACT_JOBS = [name for name in JOBS if name in SQL or hasattr(brute_force, name)]
 
 

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tallystick.functions.canonical import canonical_json, canonical_record
-from tallystick.functions.json_members import member, with_member_types, with_members
+from tallystick.functions.json_members import json_shape, member, with_member_types, with_members
 from tallystick.functions.times import event_time
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -18,7 +18,7 @@ NAN, INFINITY = float("nan"), float("inf")
 few_large_examples = settings(
     max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
-texts = st.text(max_size=6) | st.text('"\\~nul:,{}[] INF+', max_size=8)
+texts = st.text(max_size=6) | st.text('"\\nul:,{}[] INF+', max_size=8)
 values = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats() | texts,
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(texts, inner, max_size=2),
@@ -29,7 +29,7 @@ values = st.recursive(
 @st.composite
 def documents(draw) -> str:
     """A JSON object, often with a stretch of it replaced by something else."""
-    members = draw(st.dictionaries(st.sampled_from(["a", "A", "closed", "~a"]) | texts, values, max_size=3))
+    members = draw(st.dictionaries(st.sampled_from(["a", "A", "closed", '"a']) | texts, values, max_size=3))
     text = json.dumps(members, ensure_ascii=False, indent=draw(st.sampled_from([None, 1])))
     start = draw(st.integers(0, len(text)))
     patch = draw(st.sampled_from(["", '"', "\\", "null", ",", "}", "]", "{", ":", "\n", "0", "-"]))
@@ -52,7 +52,7 @@ def test_only_strict_json_objects_are_accepted(spark):
         *(None, "", " ", "null", "1", '"{}"', "[]", "[{}]", "{", '{"a":"x', '{"a":"x\\', "{} x", "{}{}", "{},{}"),
         *("{'a':1}", "{a:1}", "{null:1}", '{"a":1,}', '{"a":01}', '{"a":1.}', '{"a":+1}', '{"a":nullnull}'),
         *('{"a":+INF}', '{"a":-INF}', '{"a":+Infinity}', '{"a":"\\x}', '{"b":"\\x"}', '{"b":"\t"}', "﻿{}"),
-        *('{},{"closed":"yes"}]}', '{"a":1} // note', '{"a":"\\u12"}'),
+        *('{},{"closed":"yes"}]}', '{"a":1} // note', '{"a":"\\u12"}', '{"a":1"}', '{1:2}', '{"a":1}\n1'),
     ]
     parsed = with_members(text_frame(spark, objects + others), "text", ["a"]).where("doc IS NOT NULL")
     assert sorted(row["text"] for row in rows_of(parsed)) == sorted(objects)
@@ -74,7 +74,7 @@ def test_loose_prices(spark):
 
 def test_strings_are_told_from_everything_else(spark):
     long_note = "é\\n" * 50_000
-    accepted = {'"5"': "5", '""': "", '"null"': "null", '"~"': "~", '"\\u00e9\\""': 'é"', f'"{long_note}"': "é\n" * 50_000}
+    accepted = {'"5"': "5", '""': "", '"null"': "null", '"\\u00e9\\""': 'é"', f'"{long_note}"': "é\n" * 50_000}
     read_values(spark, accepted | dict.fromkeys(["5", "null", "true", "NaN", '["x"]', '"x", "a": null']), "string")
 
 
@@ -92,7 +92,8 @@ def test_event_times_ignore_the_session_time_zone(stressed):
 @few_large_examples
 @given(st.lists(documents(), min_size=40, unique=True))
 def test_members_agree_with_the_standard_library(spark, cases):
-    rows = with_member_types(with_members(text_frame(spark, cases), "text", ["a"]), "text")
+    rows = with_members(text_frame(spark, cases), "text", ["a"]).withColumn("shape", json_shape("text"))
+    rows = with_member_types(rows, "shape")
     for row in rows_of(rows.withColumn("a", member("a"))):
         body = brute_force.json_object(row["text"])
         assert (row["doc"] is None) == (row["member_types"] is None) == (body is None)
@@ -109,6 +110,7 @@ def test_canonical_form(spark):
         "[NaN, -Infinity]": "[NaN,-Infinity]",
         '{"💱": "\\/\\u001F\x7f", "ｚ": "é\\n"}': '{"\\uff5a":"\\u00e9\\n","\\ud83d\\udcb1":"/\\u001f\\u007f"}',
         "null": "null",
+        "9" * 5000: "9" * 5000,
         **dict.fromkeys([None, "", '{"a": 1', "{} {}", "[" * 200_000]),
     }
     rewritten = text_frame(spark, cases).withColumn("once", canonical_json("text"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tallystick.operators.keyed import aggregate, lookup, top_per_key, without_resends
+from tallystick.operators.keyed import aggregate, lookup, narrowed_to, top_per_key, without_resends
 from tests.support import plan_text, rows_of, settings
 
 
@@ -26,6 +26,15 @@ def test_lookup_matches_no_null_key(spark):
     assert {row["id"]: row["found"] for row in rows_of(lookup(rows, table, ["key"]))} == {1: None, 2: "y"}
 
 
+def test_a_history_is_narrowed_by_a_broadcast_only_up_to_the_limit(spark):
+    history, wanted = spark.range(1000), spark.range(995, 1005)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for limit, is_broadcast in ((10, True), (9, False)):
+            narrowed = narrowed_to(history, wanted, limit)
+            assert sorted(row["id"] for row in rows_of(narrowed)) == list(range(995, 1000))
+            assert ("Broadcast" in plan_text(narrowed)) == is_broadcast
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
     rows = spark.range(30_000).selectExpr("id", "id % 2 AS key")
     few = top_per_key(rows, ["key"], [F.desc("id")], 2, "place")

@@ -7,6 +7,7 @@ import pytest
 
 from tallystick.operators import ledger_audit, ledger_forensics
 from tallystick.operators.chaining import seal
+from tallystick.operators.ledger_entries import ENVELOPE
 from tallystick.plans import audit, audit_sql
 from tallystick.plans import ledger as ledger_jobs
 from tallystick.schemas import CHAIN_HEAD, LEDGER
@@ -123,6 +124,22 @@ def test_saved_heads_and_later_batches_together_give_the_heads(spark, tmp_path):
     assert_same_rows(ledger.heads(), [brute_force.pick(chain[-1], *CHAIN_HEAD) for chain in (busy, idle)])
 
 
+def test_a_writer_that_is_overtaken_fails_instead_of_forking_the_chain(spark, tmp_path, monkeypatch):
+    def entries(*event_ids: str):
+        columns = {"seq": "bigint", "chain_id": "string", "payload": "string", **dict.fromkeys(ENVELOPE, "string")}
+        return frame(spark, columns, ({"seq": 1, "chain_id": "c", "payload": "{}", "event_id": e} for e in event_ids))
+
+    def overtaken(rows):
+        Ledger(spark, str(tmp_path)).record(entries("quick"))
+        return rows
+
+    slow = Ledger(spark, str(tmp_path))
+    monkeypatch.setattr(slow, "unrecorded", overtaken)
+    with pytest.raises(FileExistsError):
+        slow.record(entries("slow"))
+    assert [row["event_id"] for row in rows_of(slow.read())] == ["quick"]
+
+
 def test_a_resealed_ledger_verifies(spark, awkward_dir, tmp_path):
     ledger_jobs.ledger_rechain(spark, awkward_dir, str(tmp_path))
     resealed = spark.read.parquet(str(tmp_path / "resealed_ledger"))

@@ -39,7 +39,8 @@ FROM approved a GROUP BY customer_id HAVING count(*) >= 5"""
 
 def assert_covers_held_out(rows: list[dict], data_dir: str, outcome: str) -> None:
     columns = ("seq", "trade_id", "execution_id", outcome)
-    assert_same_rows([pick(r, *columns) for r in rows], [pick(r, *columns) for r in sql_rows(data_dir, HELD_OUT_EXAMPLES)])
+    expected = sql_rows(data_dir, HELD_OUT_EXAMPLES)
+    assert_same_rows([pick(row, *columns) for row in rows], [pick(row, *columns) for row in expected])
 
 
 def reported_quality(folder) -> dict:
@@ -79,7 +80,7 @@ def test_delay_model(spark, sample_dir, tmp_path):
         (predictions.settlement_delay_model, "predicted_seconds", math.inf),
     ],
 )
-def test_predictions_on_odd_rows_ignore_the_held_out_settlements(overlapped, spark, awkward_dir, tmp_path, job, column, highest):
+def test_predictions_ignore_the_held_out_settlements(overlapped, spark, awkward_dir, tmp_path, job, column, highest):
     executions, settlements = (input_rows(awkward_dir, table) for table in ("trade_executions", "settlement_events"))
     cutoff = max(row["arrived_at"] for row in executions) - timedelta(hours=120)
     past = [row for row in settlements if row["arrived_at"] < cutoff]

@@ -17,7 +17,7 @@ from tallystick.streaming.runner import Pace
 from tests import brute_force
 from tests.awkward_data import awkward_tables
 from tests.expected import JOBS, assert_as_expected
-from tests.support import assert_same_rows, at, input_rows, rows_of, stored_rows, write_tables
+from tests.support import assert_same_rows, at, input_rows, plan_text, rows_of, stored_rows, write_tables
 
 CONTINUOUS_JOBS = [name for name, job in JOBS.items() if job.__module__ in (services.__name__, monitors.__name__)]
 
@@ -208,6 +208,30 @@ def test_one_service_can_follow_the_output_of_another(spark, awkward_dir, tmp_pa
     assert seqs(rows_of(loaded)) == seqs(row for row in routed if row["validation_status"] == "APPROVED") != []
 
 
+def test_an_archive_serves_as_input_and_is_pruned_by_topic(spark, awkward_dir, tmp_path):
+    services.topic_fanout(spark, awkward_dir, str(tmp_path))
+    assert_as_expected("order_validator_job", services.order_validator_job(spark, str(tmp_path)), awkward_dir)
+    faults = JOBS["schema_conformance"](spark, str(tmp_path))
+    assert_as_expected("schema_conformance", faults, awkward_dir)
+    assert "PartitionFilters: [isnotnull(topic" in plan_text(faults)
+
+
+def test_a_trailing_settlement_feed_raises_no_false_alert(spark, tmp_path):
+    def row(seq: int, hours: int) -> dict:
+        return {"seq": seq, "trade_id": "T", "execution_id": f"E{seq}", "arrived_at": at(hours=hours)}
+
+    for executions, settlements in (([row(1, 0), row(2, 25)], []), ([row(3, 60)], [row(1, 24)])):
+        data_dir = write_tables(tmp_path / "in", {"trade_executions": executions, "settlement_events": settlements})
+        result = monitors.stream_settlement_deadlines(spark, data_dir, str(tmp_path / "out"), max_lag_seconds=7200)
+    assert {row["seq"]: row["outcome"] for row in rows_of(result)} == {1: "ANSWERED", 2: "OVERDUE", 3: "WAITING"}
+    assert seqs(stored_rows(tmp_path / "out/overdue_alerts")) == [2]
+
+
+def test_feeds_that_must_stay_in_step_cannot_be_rationed(spark, awkward_dir):
+    with pytest.raises(ValueError, match="in step"):
+        monitors.stream_reconciliation_expiry(spark, awkward_dir, pace=Pace(files_per_batch=1))
+
+
 def test_a_job_refuses_a_folder_that_holds_tables_but_not_its_checkpoint(spark, awkward_dir, tmp_path):
     (tmp_path / "quarantine").mkdir()
     with pytest.raises(FileExistsError, match="its own folder"):
