@@ -21,7 +21,9 @@ from tallystick.plans import (
     reports,
     services,
 )
+from tallystick.schemas import INPUT_TABLES
 from tallystick.session import build_session
+from tallystick.sources.inputs import LOCATION_SETTING
 from tallystick.sources.message_log import FileLog, KafkaLog
 from tallystick.sources.tables import save_version
 from tallystick.streaming.runner import Pace
@@ -46,6 +48,9 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+_PAIRS = {"type": _setting, "action": "append", "default": []}
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Add the options that set one parameter of a job. Some parameters can only be set from Python."""
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
@@ -58,7 +63,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         source = parser.add_mutually_exclusive_group()
         source.add_argument("--log", type=FileLog, help="read messages from this folder, e.g. another job's")
         source.add_argument("--kafka", metavar="SERVERS", help="read and publish messages through Kafka")
-        parser.add_argument("--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+        parser.add_argument("--kafka-option", **_PAIRS, metavar="NAME=VALUE", help="an option of the connector")
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif isinstance(default, int | float | str):
@@ -75,18 +80,23 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("--input", dest="data_dir", required=True, help="folder with the input tables")
         command.add_argument("--save-result", metavar="FOLDER", help="save the result instead of previewing it")
-        command.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+        command.add_argument("--table", **_PAIRS, metavar="NAME=PATH", help="take one input table from elsewhere")
+        command.add_argument("--conf", **_PAIRS, metavar="NAME=VALUE", help="a Spark setting")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    if not dict(options["table"]).keys() <= INPUT_TABLES.keys():
+        parser.error(f"--table takes one of {', '.join(INPUT_TABLES)}")
     options["pace"] = Pace(options.get("interval"), options.get("files_per_batch"))
     if options.get("kafka"):
         options["log"] = KafkaLog(options["kafka"], dict(options["kafka_option"]))
-    options["spark"] = build_session(dict(options["conf"]))
+    locations = {LOCATION_SETTING.format(table=table): path for table, path in options["table"]}
+    options["spark"] = build_session(dict(options["conf"]) | locations)
 
     job = jobs()[options["job"]]
     result = job(**{name: options[name] for name in inspect.signature(job).parameters if name in options})

@@ -99,6 +99,6 @@ def rank_trades(traits: DataFrame, histograms: DataFrame) -> DataFrame:
     ranks = distribution(scores, [], "anomaly_score").selectExpr(
         "anomaly_score", "population - at_or_below + 1 AS anomaly_rank"
     )
-    return lookup(scores, ranks, ["anomaly_score"]).selectExpr(
+    return lookup(scores, ranks, ["anomaly_score"], salt_by="trade_id").selectExpr(
         "trade_id", "anomaly_rank", "anomaly_score", "leading_trait", "event_count"
     )

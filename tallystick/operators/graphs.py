@@ -2,30 +2,37 @@
 
 from pyspark.sql import DataFrame
 
+from tallystick.operators.hot_keys import Cut, sample_cuts
 from tallystick.operators.keyed import aggregate, lookup, union_all
 from tallystick.runtime import staged
+from tallystick.settings import MIN_SLICE_ROWS
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+def _cuts_for(rows: DataFrame, key: str, size: int) -> list[Cut]:
+    """The cuts for a lookup. Loops know their size, and most passes are too small to need a sample."""
+    return sample_cuts(rows, [key]) if size > MIN_SLICE_ROWS.value(rows.sparkSession) else []
 
 
-def _hook_larger_neighbours(edges: DataFrame) -> DataFrame:
+def _hook_larger_neighbours(edges: DataFrame, size: int) -> DataFrame:
     """Tie each node's larger neighbours to the smallest of the node and all its neighbours."""
     smallest = aggregate(edges, ["high"], target="min(low)").withColumnRenamed("high", "low")
-    return lookup(edges, smallest, ["low"]).selectExpr("high", "coalesce(target, low) AS low")
+    hooked = lookup(edges, smallest, ["low"], salt_by="high", cuts=_cuts_for(edges, "low", size))
+    return hooked.selectExpr("high", "coalesce(target, low) AS low", "low AS former")
 
 
-def _hook_smaller_neighbours(edges: DataFrame) -> DataFrame:
-    """Tie each node and its smaller neighbours to the smallest of those."""
-    hooked = lookup(edges, aggregate(edges, ["high"], target="min(low)"), ["high"])
+def _contracted(edges: DataFrame, size: int) -> DataFrame:
+    """Hook the larger neighbours, then tie each node and its smaller neighbours to the smallest of those."""
+    moved = _hook_larger_neighbours(edges, size)
+    smallest = aggregate(moved, ["high"], target="min(low)")
+    hooked = lookup(moved, smallest, ["high"], salt_by="former", cuts=_cuts_for(edges, "high", size))
     return hooked.selectExpr("if(low = target, high, low) AS high", "target AS low").distinct()
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every node is either a centre, or a leaf with its centre as its only neighbour."""
-    nodes = aggregate(_both_ways(edges), ["node"], degree="count(*)", is_leaf="bool_or(neighbour < node)")
-    return nodes.where("is_leaf AND degree > 1").isEmpty()
+def _progress(edges: DataFrame) -> tuple[int, int]:
+    """The number of edges, and of nodes that are neither a centre nor tied to just one centre."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = aggregate(ends, ["node"], degree="count(*)", smaller="count_if(is_high)")
+    return tuple(nodes.selectExpr("sum(smaller)", "count_if(smaller > 0 AND degree > 1)").first())
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -36,8 +43,10 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     ordered = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
     edges = staged(ordered.where("high <> low").distinct(), "edges")
-    while not _is_stars(edges):
-        edges = staged(_hook_smaller_neighbours(_hook_larger_neighbours(edges)), "edges")
+    size, unsettled = _progress(edges)
+    while unsettled:
+        edges = staged(_contracted(edges, size), "edges")
+        size, unsettled = _progress(edges)
     leaves = edges.selectExpr("high AS node", "low AS component")
     return leaves.union(edges.selectExpr("low AS node", "low AS component").distinct())
 
@@ -62,7 +71,8 @@ def paths_to_roots(nodes: DataFrame) -> DataFrame:
         ahead = union_all([under_way, *finished]).selectExpr(
             "node AS parent", "struct(parent, root, distance) AS ahead"
         )
-        jumped = lookup(under_way, ahead, ["parent"], "inner").selectExpr(
+        cuts = _cuts_for(under_way, "parent", travelling)
+        jumped = lookup(under_way, ahead, ["parent"], "inner", salt_by="node", cuts=cuts).selectExpr(
             "node", "ahead.parent", "ahead.root", "try_add(distance, ahead.distance) AS distance"
         )
         nodes = staged(jumped, "paths")

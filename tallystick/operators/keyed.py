@@ -1,11 +1,14 @@
 """Per-key building blocks that stay balanced when one key holds a large share of all rows."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystick.operators.hot_keys import Cut, is_cut, key_hash, sample_cuts
+
 MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -40,17 +43,30 @@ def without_resends(events: DataFrame) -> DataFrame:
     return first_per_key(apart, ["event_id", "_apart"]).drop("_apart")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    salt_by: str = "seq",
+    cuts: Sequence[Cut] | None = None,
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
 
-    Adaptive execution splits a skewed join partition only if both sides come straight from a
-    shuffle, and a table that was just aggregated by the join keys does not. Joining on a hash of the
-    keys as well gives it a shuffle of its own, so hot keys are split. It also lets the merge sort
-    compare numbers instead of ids that all start alike. Null keys match nothing.
+    A hot key's rows are dealt out to as many salts as it has slices, by their column ``salt_by``, and its
+    one table row is copied to each. Other keys are not salted. The salt is a function of the row, so a
+    repeated task deals the same way. ``cuts`` replaces the sample of ``rows``. Null keys match nothing.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    cuts = sample_cuts(rows, keys) if cuts is None else cuts
+    if not cuts:
+        return rows.join(table, list(keys), how)
+    hashed = key_hash(keys)
+    slices = ", ".join(f"{key}L, {count + 1}L" for key, count in Counter(cut.key for cut in cuts).items())
+    salts = f"if({is_cut(hashed, cuts)}, map({slices})[{hashed}], 1L)"
+    salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {salts}) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed_to(history: DataFrame, wanted: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
@@ -59,11 +75,11 @@ def narrowed_to(history: DataFrame, wanted: DataFrame, limit: int = MAX_BROADCAS
     Keys are compared by a 64-bit hash, so a stray row is possible but no wanted row is missed. Up to
     ``limit`` hashes are broadcast, and a small batch then costs the history a scan but no shuffle.
     """
-    key_hash = f"xxhash64({', '.join(wanted.columns)}) AS _key_hash"
-    hashes = wanted.selectExpr(key_hash).distinct()
+    hashed = f"{key_hash(wanted.columns)} AS _key_hash"
+    hashes = wanted.selectExpr(hashed).distinct()
     if wanted.count() <= limit:
         hashes = F.broadcast(hashes)
-    return history.selectExpr("*", key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+    return history.selectExpr("*", hashed).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
 
 
 def top_per_key(

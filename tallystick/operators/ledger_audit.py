@@ -175,8 +175,10 @@ def verdicts_since_anchors(ledger: DataFrame, anchors: DataFrame, canonical: boo
     newest = last_per_key(anchors, ["chain_id"], "struct(ledger_id, saved_at, event_hash)").selectExpr(
         "chain_id", "ledger_id AS anchor_ledger_id", "event_hash AS anchor_hash"
     )
-    recent = lookup(ledger, newest, ["chain_id"]).where("coalesce(ledger_id > anchor_ledger_id, true)")
-    judged = with_fault(with_link_check(with_hash_check(recent, canonical), chain_order(ledger), "anchor_hash"))
+    ordering = chain_order(ledger)
+    anchored = lookup(ledger, newest, ["chain_id"], salt_by="ledger_id", cuts=ordering.cuts)
+    recent = anchored.where("coalesce(ledger_id > anchor_ledger_id, true)")
+    judged = with_fault(with_link_check(with_hash_check(recent, canonical), ordering, "anchor_hash"))
     checked = aggregate(
         judged, ["chain_id"], row_count="count(*)", fault="min(fault)", head="max(struct(ledger_id, event_hash))"
     )

@@ -19,6 +19,8 @@ ENTRY_MEMBERS = dict.fromkeys((*ENVELOPE, "customer_id"), "string")
 
 def bucket_chain(chains: int) -> Column:
     """A chain id that spreads entries evenly. Keep ``chains`` fixed for the life of a ledger."""
+    if chains < 1:
+        raise ValueError(f"a ledger needs at least one chain, not {chains}")
     return F.expr(f"string(pmod(bigint(conv(left(sha2(event_id, 256), 8), 16, 10)), {chains}))")
 
 

@@ -71,7 +71,8 @@ def _runs(ledger: DataFrame) -> DataFrame:
     A run is a stretch of rows in which each one's parent is simply the row before it by id.
     """
     owners = aggregate(ledger, ["chain_id", "event_hash"], parent_id="min(ledger_id)")
-    parented = lookup(ledger, owners.withColumnRenamed("event_hash", "previous_hash"), ["chain_id", "previous_hash"])
+    owners = owners.withColumnRenamed("event_hash", "previous_hash")
+    parented = lookup(ledger, owners, ["chain_id", "previous_hash"], salt_by="ledger_id")
     ordering = chain_order(ledger)
     rows = parented.selectExpr("chain_id", "ledger_id", "parent_id", "previous_hash IS NULL AS is_start")
     placed = ordering.scan(ordering.stable(rows), place=count_so_far(), preceding_id=previous("ledger_id"))
@@ -89,14 +90,14 @@ def link_walk(ledger: DataFrame) -> DataFrame:
     """
     rows = checkpointed(_runs(ledger))
     as_parents = rows.selectExpr("chain_id", "ledger_id AS parent_id", "struct(leader_id, offset) AS above")
-    leaders = lookup(rows.where("offset = 0"), as_parents, ["chain_id", "parent_id"]).selectExpr(
+    leaders = lookup(rows.where("offset = 0"), as_parents, ["chain_id", "parent_id"], salt_by="ledger_id").selectExpr(
         "struct(chain_id, leader_id) AS node",
         "struct(chain_id, above.leader_id) AS parent",
         "if(parent_id IS NULL, struct(ledger_id, is_start), NULL) AS root",
         "coalesce(above.offset + 1, 0) AS distance",
     )
     reached = paths_to_roots(leaders).selectExpr("node.*", "root", "distance")
-    return lookup(rows, reached, ["chain_id", "leader_id"]).selectExpr(
+    return lookup(rows, reached, ["chain_id", "leader_id"], salt_by="ledger_id").selectExpr(
         "ledger_id",
         "chain_id",
         "root.ledger_id AS root_ledger_id",

@@ -60,7 +60,7 @@ def member_profile(messages: DataFrame) -> DataFrame:
         )
     )
     totals = aggregate(profile, ["topic"], objects="sum(openers)")
-    return lookup(profile.where("member IS NOT NULL"), totals, ["topic"]).selectExpr(
+    return lookup(profile.where("member IS NOT NULL"), totals, ["topic"], salt_by="member").selectExpr(
         "topic", "member", "json_type", "messages", "messages / objects AS share", "first_seq", "last_seq"
     )
 

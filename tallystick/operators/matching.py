@@ -84,6 +84,8 @@ def trace_custody(feeds: Feeds) -> DataFrame:
         *EXECUTION_KEY, "seq AS execution_seq", "asset", "quantity", "filled"
     )
     settled = lookup(feeds.custody, last_per_key(settlements, SETTLEMENT_KEY, "settlement_seq"), SETTLEMENT_KEY)
+    # Which executions are hot shows only now, so the rows are kept for the second lookup to sample.
+    settled = checkpointed(settled.selectExpr("seq", *EXECUTION_KEY, "settlement_seq", "settlement_status"))
     return lookup(settled, last_per_key(executions, EXECUTION_KEY, "execution_seq"), EXECUTION_KEY).selectExpr(
         "seq",
         "trade_id",
@@ -193,7 +195,7 @@ def entangled_trades(executions: DataFrame, settlements: DataFrame, custody: Dat
 
     def mentions(rows: DataFrame, *id_columns: str) -> DataFrame:
         stacked = ", ".join(f"'{name}', {name}" for name in id_columns)
-        listed = rows.selectExpr("trade_id", f"stack({len(id_columns)}, {stacked}) AS (kind, id)")
+        listed = rows.selectExpr("seq", "trade_id", f"stack({len(id_columns)}, {stacked}) AS (kind, id)")
         return listed.where("trade_id <> '' AND id IS NOT NULL")
 
     mentioned = union_all(
@@ -208,6 +210,6 @@ def entangled_trades(executions: DataFrame, settlements: DataFrame, custody: Dat
     links = lookup(mentioned, shared.where("smallest <> largest"), ["kind", "id"], "inner")
     members = connected_components(links, "trade_id", "smallest")
     sizes = aggregate(members, ["component"], group_size="count(*)")
-    return lookup(members, sizes, ["component"]).selectExpr(
+    return lookup(members, sizes, ["component"], salt_by="node").selectExpr(
         "node AS trade_id", "component AS group_id", "group_size"
     )

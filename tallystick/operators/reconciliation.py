@@ -12,7 +12,7 @@ from tallystick.operators.keyed import aggregate, top_per_key, union_all
 from tallystick.operators.running import Ordering, count_so_far, last_so_far, max_so_far, running
 from tallystick.operators.validation import approved_orders
 from tallystick.runtime import checkpointed
-from tallystick.schemas import RESULT, TRADE_STATE, Feed, Feeds
+from tallystick.schemas import CUSTODY, RESULT, SETTLEMENT, TRADE_STATE, Feed, Feeds
 
 STATUSES = ("CONSISTENT", "SETTLEMENT_FAILED", "CUSTODY_BLOCKED", "PENDING")
 ARRIVAL_ORDER = ("seq", "stage_no")
@@ -80,7 +80,6 @@ STATE_MEASURES = {
     "custody_status": latest("status", "custody"),
     "custody_reason": latest("reason", "custody"),
 }
-STATUS_MEASURES = {name: sql for name, sql in STATE_MEASURES.items() if name in RESULT}
 
 
 def trade_states(events: DataFrame) -> DataFrame:
@@ -88,9 +87,27 @@ def trade_states(events: DataFrame) -> DataFrame:
     return with_status(aggregate(events, ["trade_id"], **STATE_MEASURES))
 
 
-def trade_statuses(events: DataFrame, **measures: str) -> DataFrame:
+def trade_results(events: DataFrame, **measures: str) -> DataFrame:
     """Each trade's result after all its events, with any further aggregates. Works on streams too."""
-    return with_status(aggregate(events, ["trade_id"], **measures, **STATUS_MEASURES))
+    published = {name: sql for name, sql in STATE_MEASURES.items() if name in RESULT}
+    return with_status(aggregate(events, ["trade_id"], **measures, **published))
+
+
+def trade_statuses(events: DataFrame, **measures: str) -> DataFrame:
+    """Like ``trade_results``, but a settlement or custody status outside the schema reads as null.
+
+    That leaves only numbers to remember per trade, so Spark aggregates by hashing instead of sorting,
+    at about half the cost.
+    """
+
+    def latest_known(feed: Feed) -> str:
+        own = f"stage = '{feed.stage}'"
+        cases = (f"WHEN max(if({own} AND status = '{s}', seq, NULL)) THEN '{s}'" for s in feed.choices["status"])
+        return f"CASE max(if({own}, seq, NULL)) {' '.join(cases)} END"
+
+    flags = {name: STATE_MEASURES[name] for name in ("has_approved_order", "has_execution")}
+    statuses = {f"{feed.stage}_status": latest_known(feed) for feed in (SETTLEMENT, CUSTODY)}
+    return with_status(aggregate(events, ["trade_id"], **measures, **flags, **statuses))
 
 
 def status_summary(events: DataFrame) -> DataFrame:
@@ -214,7 +231,7 @@ def compact_results(history: DataFrame) -> DataFrame:
 def restatements(events: DataFrame) -> DataFrame:
     """The trades whose status would differ if events counted by when they happened."""
     timed = events.withColumn("happened_at", F.coalesce(event_time("time_text"), "arrived_at"))
-    both = trade_statuses(
+    both = trade_results(
         timed,
         restated_settlement=latest("status", "settlement", by="struct(happened_at, seq)"),
         restated_custody=latest("status", "custody", by="struct(happened_at, seq)"),

@@ -8,26 +8,19 @@ and computes each value in three parts:
 2. for the cut keys only, one summary row per slice and a window over those few rows;
 3. a merge of the two, which gives exactly the value of the undivided window.
 
-Ordinary keys are not cut and cost one shuffle. The cuts come from a sample, as in Spark's own range
-partitioning. They decide how evenly work is spread and have no bearing on any result.
+Ordinary keys are not cut and cost one shuffle.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystick.operators.hot_keys import is_cut, key_hash, sample_cuts
 from tallystick.operators.keyed import aggregate
 from tallystick.runtime import checkpointed
-from tallystick.settings import MIN_SLICE_ROWS
-
-MAX_CUTS = 16_384
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 32
-_SAMPLE_MERGE_TASKS = 8
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -129,39 +122,19 @@ class Ordering:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
-        self._key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
         self._place = f"cast({order[0]} AS double)"
-        self.cuts = self._sample_cuts(like)
-
-    def _sample_cuts(self, rows: DataFrame) -> list[tuple[int, float]]:
-        """At most ``MAX_CUTS`` sorted (key hash, place) pairs, each the start of a new slice."""
-        spark = rows.sparkSession
-        slices = min(MAX_CUTS, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        min_rows = MIN_SLICE_ROWS.value(spark)
-        stride = min(_SAMPLES_PER_SLICE, min_rows)
-        sample = (
-            rows.selectExpr(self._key_hash, self._place)
-            .sample(stride / min_rows, seed=1)
-            .repartition(_SAMPLE_MERGE_TASKS)
-            .selectExpr("*", "xxhash64(*) AS _draw")
-            .orderBy("_draw")
-            .limit(slices * stride)
-        )
-        points = sorted(point[:2] for point in sample.collect())
-        by_key = (list(group) for _, group in groupby(points, key=lambda point: point[0]))
-        return sorted({cut for group in by_key for cut in group[stride::stride]})
+        self.cuts = sorted(set(sample_cuts(like, keys, self._place)))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: null for an uncut key, else the row's place among the cuts, by binary search."""
-        listed = json.dumps([{"key": key, "place": place} for key, place in self.cuts])
+        listed = json.dumps([cut._asdict() for cut in self.cuts])
         cuts = f"from_json('{listed}', 'array<struct<key: bigint, place: double>>')"
-        cut_keys = ", ".join(f"{key}L" for key in sorted({key for key, _ in self.cuts}))
         steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
         search = f"""aggregate(array({steps}), 0,
             (_at, _step) -> if(get({cuts}, _at + _step - 1) <= _point, _at + _step, _at))"""
-        located = rows.selectExpr("*", f"struct({self._key_hash} AS key, {self._place} AS place) AS _point")
+        located = rows.selectExpr("*", f"struct({key_hash(self._keys)} AS key, {self._place} AS place) AS _point")
         return located.selectExpr(
-            "* EXCEPT (_point)", f"CASE WHEN _point.key IN ({cut_keys}) THEN {search} END AS _slice"
+            "* EXCEPT (_point)", f"CASE WHEN {is_cut('_point.key', self.cuts)} THEN {search} END AS _slice"
         )
 
     def stable(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystick.functions.times import utc_day
 from tallystick.operators.feed_quality import arrivals
-from tallystick.operators.keyed import aggregate, lookup
+from tallystick.operators.keyed import aggregate
 from tallystick.schemas import FEEDS, Feeds
 
 # Sketch sizes. Their standard errors are 0.8% (HyperLogLog) and 0.4% (theta); the frequent-items
@@ -26,6 +26,7 @@ _MERGE_LANES = 256
 # A Bloom filter block is eight 64-bit words for 32 ids: two bytes per id and about 0.1% false alarms.
 _BLOCK_WORDS = 8
 _IDS_PER_BLOCK = 32
+_BLOCKS_PER_FILE = 1_000_000
 
 
 def _with_lane(rows: DataFrame) -> DataFrame:
@@ -161,12 +162,12 @@ def event_id_filter(ledger: DataFrame) -> DataFrame:
     blocks = ledger.count() // _IDS_PER_BLOCK + 1
     placed = _with_filter_place(ledger.selectExpr("event_id", f"{blocks}L AS blocks"))
     words = {f"word_{word}": f"bit_or({_bit_in_word(word)})" for word in range(_BLOCK_WORDS)}
-    return aggregate(placed, ["blocks", "block"], **words)
+    return aggregate(placed, ["blocks", "block"], **words).repartition(blocks // _BLOCKS_PER_FILE + 1, "block")
 
 
 def screen_event_ids(ids: DataFrame, bloom_filter: DataFrame) -> DataFrame:
-    """Add ``maybe_recorded`` to rows with an ``event_id``. False is certain; true needs an exact lookup."""
+    """Add ``maybe_recorded`` to one row per ``event_id``. False is certain; true needs an exact lookup."""
     placed = _with_filter_place(ids.withColumn("blocks", bloom_filter.agg(F.max("blocks")).scalar()))
     all_set = " AND ".join(f"word_{word} & {_bit_in_word(word)} <> 0" for word in range(_BLOCK_WORDS))
-    probed = lookup(placed, bloom_filter.drop("blocks"), ["block"])
+    probed = placed.join(bloom_filter.drop("blocks"), "block", "left")
     return probed.selectExpr(*ids.columns, f"coalesce({all_set}, false) AS maybe_recorded")

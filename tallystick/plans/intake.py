@@ -80,10 +80,13 @@ def rule_change_impact(
     data_dir: str,
     assets: Sequence[str] = ("AAPL", "MSFT", "TSLA", "NVDA", "QVEX"),
     max_notional: float = 100_000.0,
-    further_rules: Sequence[validation.Rule] | None = None,
+    rules: Sequence[validation.Rule] | None = None,
 ) -> DataFrame:
-    """Show whose orders would fare differently under a proposed allow-list and added rules."""
-    proposed = [*validation.standard_rules(assets), validation.notional_limit(max_notional), *(further_rules or ())]
+    """Show whose orders would fare differently under a proposed allow-list and a limit on value.
+
+    Any other proposal can be passed as ``rules``, in the order in which they apply.
+    """
+    proposed = [*validation.standard_rules(assets), validation.notional_limit(max_notional)] if rules is None else rules
     return validation.compare_rules(read_table(spark, data_dir, ORDER.table), validation.standard_rules(), proposed)
 
 

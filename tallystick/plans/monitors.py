@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystick.operators.market_reports import sliding_volume
 from tallystick.operators.process_reports import hourly_outcomes
-from tallystick.operators.reconciliation import lifecycle_events, trade_statuses
+from tallystick.operators.reconciliation import lifecycle_events, trade_results
 from tallystick.runtime import fresh_folder
 from tallystick.schemas import CUSTODY, EXECUTION, FEEDS, ORDER, SETTLEMENT, Feed, Feeds
 from tallystick.sources.inputs import stream_table
@@ -38,7 +38,7 @@ def stream_trade_state(
 ) -> DataFrame:
     """Keep one current row per trade, however far the four feeds run ahead of one another."""
     events = lifecycle_events(Feeds(*_streams(spark, data_dir, pace, *FEEDS)))
-    return _live(trade_statuses(events, event_count="count(*)"), ["trade_id"], "trade_states", output_dir, pace)
+    return _live(trade_results(events, event_count="count(*)"), ["trade_id"], "trade_states", output_dir, pace)
 
 
 def stream_outcome_windows(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystick.runtime import fresh_folder
 from tallystick.schemas import RESULT
-from tallystick.sources.inputs import read_table
+from tallystick.sources.inputs import read_table, table_path
 from tallystick.sources.message_log import FileLog, MessageLog
 from tallystick.streaming.ledger_writer import LedgerWriter
 from tallystick.streaming.lifecycle import TradeLifecycle
@@ -14,8 +14,8 @@ from tallystick.streaming.runner import CATCH_UP, Pace
 from tallystick.streaming.validator import Validator
 
 
-def _stored_log(data_dir: str) -> FileLog:
-    return FileLog(f"{data_dir}/topic_messages.parquet")
+def _stored_log(spark: SparkSession, data_dir: str) -> FileLog:
+    return FileLog(table_path(spark, data_dir, "topic_messages"))
 
 
 def order_validator_job(
@@ -27,7 +27,7 @@ def order_validator_job(
 ) -> DataFrame:
     """Validate raw order messages as they come, and send each on as approved or rejected."""
     validator = Validator(spark, output_dir or fresh_folder(spark, "validator"))
-    validator.run(log or _stored_log(data_dir), pace)
+    validator.run(log or _stored_log(spark, data_dir), pace)
     routed = validator.approved.read().union(validator.rejected.read())
     return routed.selectExpr(
         "seq",
@@ -45,11 +45,12 @@ def ledger_writer_job(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     log: MessageLog | None = None,
+    start_empty: bool = False,
 ) -> DataFrame:
     """Extend a copy of the stored ledger with approved orders as they come; return the new entries."""
-    opening = read_table(spark, data_dir, "ledger_events")
+    opening = None if start_empty else read_table(spark, data_dir, "ledger_events")
     writer = LedgerWriter(spark, output_dir or fresh_folder(spark, "ledger-writer"), opening)
-    writer.run(log or _stored_log(data_dir), pace)
+    writer.run(log or _stored_log(spark, data_dir), pace)
     appended = writer.ledger.read().where("seq IS NOT NULL")
     return appended.selectExpr("event_id", "seq", "chain_id", "ledger_id", "payload", "previous_hash", "event_hash")
 
@@ -63,7 +64,7 @@ def reconciliation_job(
 ) -> DataFrame:
     """Keep a state per trade from the four lifecycle topics, and publish a result after every message."""
     reconciler = Reconciler(spark, output_dir or fresh_folder(spark, "reconciler"))
-    reconciler.run(log or _stored_log(data_dir), pace)
+    reconciler.run(log or _stored_log(spark, data_dir), pace)
     return reconciler.results.read().selectExpr("seq", *RESULT)
 
 
@@ -76,7 +77,7 @@ def analytics_loader_job(
 ) -> DataFrame:
     """Append approved orders and reconciliation results to their analytics tables as they come."""
     loader = AnalyticsLoader(spark, output_dir or fresh_folder(spark, "analytics-loader"))
-    loader.run(log or _stored_log(data_dir), pace)
+    loader.run(log or _stored_log(spark, data_dir), pace)
     return loader.loaded()
 
 
@@ -89,7 +90,7 @@ def topic_fanout(
 ) -> DataFrame:
     """Archive the mixed log with one folder per topic. The output folder is an input for other jobs."""
     archiver = TopicArchiver(spark, output_dir or fresh_folder(spark, "topic-archiver"))
-    archiver.run(log or _stored_log(data_dir), pace)
+    archiver.run(log or _stored_log(spark, data_dir), pace)
     return archiver.archive.read()
 
 
@@ -103,5 +104,5 @@ def trade_lifecycle_job(
 ) -> DataFrame:
     """Run every service over the log as one job, and count what each trade left in each table."""
     lifecycle = TradeLifecycle(spark, output_dir or fresh_folder(spark, "trade-lifecycle"), chains)
-    lifecycle.run(log or _stored_log(data_dir), pace)
+    lifecycle.run(log or _stored_log(spark, data_dir), pace)
     return lifecycle.trade_accounts()

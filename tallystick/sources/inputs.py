@@ -1,15 +1,33 @@
-"""The input tables: ``<folder>/<table>.parquet``, each one Parquet file or a folder of them."""
+"""Finding and reading the input tables, as tables or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystick.files import Folder
 from tallystick.schemas import FEEDS, INPUT_TABLES, Feed, Feeds, ddl
 
+LOCATION_SETTING = "spark.tallystick.table.{table}"
+
+
+def table_path(spark: SparkSession, folder: str, table: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them.
+
+    That is the location in the session's ``spark.tallystick.table.<table>``, else ``<table>`` or
+    ``<table>.parquet`` in ``folder``. Of a table with versions the newest is taken, so one job's output
+    folder can be the next one's input.
+    """
+    path = spark.conf.get(LOCATION_SETTING.format(table=table), None)
+    if path is None:
+        if not Folder(spark, folder).contains(table):
+            return f"{folder}/{table}.parquet"
+        path = f"{folder}/{table}"
+    versions = Folder(spark, path).numbers("version")
+    return f"{path}/version={versions[-1]}" if versions else path
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
     columns = INPUT_TABLES[table]
-    rows = spark.read.schema(ddl(columns)).parquet(f"{folder}/{table}.parquet")
+    rows = spark.read.schema(ddl(columns)).parquet(table_path(spark, folder, table))
     # In a partitioned folder, Spark puts the partition columns last and adds undeclared ones.
     return rows if rows.columns == list(columns) else rows.selectExpr(*columns)
 
@@ -39,4 +57,4 @@ def stream_files(spark: SparkSession, path: str, columns: dict[str, str], files_
 
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream from its first row."""
-    return stream_files(spark, f"{folder}/{table}.parquet", INPUT_TABLES[table], files_per_batch)
+    return stream_files(spark, table_path(spark, folder, table), INPUT_TABLES[table], files_per_batch)

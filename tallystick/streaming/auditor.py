@@ -35,8 +35,9 @@ class Auditor(StreamJob):
     def step(self, rows: DataFrame, batch: int) -> None:
         known = self.chains.read(before=batch, matching=rows.selectExpr("chain_id"))
         hashed = with_hash_check(rows, self._canonical)
-        resumed = lookup(hashed, known.selectExpr("chain_id", "head_hash"), ["chain_id"])
-        judged = with_fault(with_link_check(resumed, chain_order(rows), "head_hash")).selectExpr(
+        heads, ordering = known.selectExpr("chain_id", "head_hash"), chain_order(rows)
+        resumed = lookup(hashed, heads, ["chain_id"], salt_by="ledger_id", cuts=ordering.cuts)
+        judged = with_fault(with_link_check(resumed, ordering, "head_hash")).selectExpr(
             "chain_id", "ledger_id", "event_hash", "link_broken", "hash_wrong", "fault"
         )
         with cached(judged):

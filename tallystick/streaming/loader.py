@@ -61,7 +61,7 @@ class TopicArchiver(LogJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.archive = AppendTable(spark, f"{folder}/topic_messages.parquet", MESSAGE, partition_by=["topic"])
+        self.archive = AppendTable(spark, f"{folder}/topic_messages", MESSAGE, partition_by=["topic"])
 
     def step(self, messages: DataFrame, batch: int) -> None:
         self.archive.append(messages, batch)

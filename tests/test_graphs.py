@@ -6,18 +6,19 @@ from tallystick.operators.graphs import connected_components, paths_to_roots
 from tests.support import frame, rows_of
 
 
-def test_components_of_a_long_path_a_hub_and_a_ring(spark):
+def test_components_of_a_long_path_a_hub_and_a_ring(stressed):
     names = random.Random(3).sample(range(1000), 300)
     path, hub, ring = names[:150], names[150:280], names[280:]
     links = [*zip(path, path[1:]), *((hub[0], leaf) for leaf in hub), *zip(ring, ring[1:] + ring[:1]), (5000, 5000)]
-    edges = frame(spark, {"a": "bigint", "b": "bigint"}, ({"a": a, "b": b} for a, b in links * 2))
+    edges = frame(stressed, {"a": "bigint", "b": "bigint"}, ({"a": a, "b": b} for a, b in links * 2))
     found = sorted((row["node"], row["component"]) for row in rows_of(connected_components(edges, "a", "b")))
     assert found == sorted((node, min(group)) for group in (path, hub, ring) for node in group)
 
 
-def test_paths_reach_their_roots_and_cycles_are_left_out(spark):
+def test_paths_reach_their_roots_and_cycles_are_left_out(stressed):
     line = [{"node": 0, "root": "start", "distance": 0}]
     line += [{"node": n, "parent": n - 1, "distance": 2} for n in range(1, 40)]
     lost = [{"node": n, "parent": p, "distance": 1} for n, p in {50: 50, 60: 61, 61: 62, 62: 60, 63: 62}.items()]
-    nodes = frame(spark, {"node": "bigint", "parent": "bigint", "root": "string", "distance": "bigint"}, line + lost)
+    columns = {"node": "bigint", "parent": "bigint", "root": "string", "distance": "bigint"}
+    nodes = frame(stressed, columns, line + lost)
     assert sorted(map(tuple, paths_to_roots(nodes).collect())) == [(n, "start", 2 * n) for n in range(40)]

@@ -1,23 +1,22 @@
 """The per-key building blocks, and the plans that keep them balanced."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallystick.operators.keyed import aggregate, lookup, narrowed_to, top_per_key, without_resends
 from tests.support import plan_text, rows_of, settings
 
 
-def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregate(spark):
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    rows = spark.range(120_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler")
-    with settings(spark, small_cluster):
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_lookup_spreads_a_hot_key_without_help_from_spark(spark, hot_key):
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    rows = spark.range(900_000).selectExpr("id AS seq", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    with settings(spark, unaided | {"spark.sql.shuffle.partitions": "32"}):
         joined = lookup(rows, aggregate(rows, ["key"], copies="count(*)"), ["key"])
-        assert sum(row["copies"] == 40_000 for row in rows_of(joined)) == 40_000
-        assert "skew=true" in plan_text(joined)
+        tasks = rows_of(aggregate(joined, [F.spark_partition_id()], rows="count(*)", matched="count(copies)"))
+    assert sum(task["rows"] for task in tasks) == 900_000
+    assert sum(task["matched"] for task in tasks) == (600_000 if hot_key == "NULL" else 900_000)
+    assert len(tasks) == 32 and max(task["rows"] for task in tasks) < 900_000 / 8
 
 
 def test_lookup_matches_no_null_key(spark):

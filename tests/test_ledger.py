@@ -110,7 +110,7 @@ def test_two_runs_equal_one_and_a_rerun_appends_nothing(overlapped, spark, awkwa
         assert {row["batch"] for row in stored_rows(output / "ledger_events")} == {0, 1}
         set_aside = [row["seq"] for row in stored_rows(output / "quarantine")]
         assert len(set_aside) == len(set(set_aside)) > 0
-        verdicts = ledger_audit.verdicts(Ledger(spark, str(output)).read(), canonical=True)
+        verdicts = audit.ledger_verifier_job(spark, str(output), canonical=True)
         assert {row["verdict"] for row in rows_of(verdicts)} == {"CHAIN_VALID"}
 
     overlapped(check)
@@ -142,8 +142,7 @@ def test_a_writer_that_is_overtaken_fails_instead_of_forking_the_chain(spark, tm
 
 def test_a_resealed_ledger_verifies(spark, awkward_dir, tmp_path):
     ledger_jobs.ledger_rechain(spark, awkward_dir, str(tmp_path))
-    resealed = spark.read.parquet(str(tmp_path / "resealed_ledger"))
-    assert {row["verdict"] for row in rows_of(ledger_audit.verdicts(resealed))} == {"CHAIN_VALID"}
+    assert {row["verdict"] for row in rows_of(audit.ledger_verifier_job(spark, str(tmp_path)))} == {"CHAIN_VALID"}
     unreadable = [row for row in input_rows(awkward_dir, "ledger_events") if not brute_force.canonical(row["payload"])]
     assert_same_rows(stored_rows(tmp_path / "quarantine/version=0"), unreadable)
 
@@ -170,6 +169,13 @@ def test_the_routine_audit_anchors_only_the_chains_that_pass(spark, sample_dir,
     assert {row["chain_id"]: row["verdict"] for row in second} == expected
 
 
+def test_heads_saved_elsewhere_match_the_ledger_they_came_from(spark, awkward_dir, tmp_path):
+    heads = rows_of(ledger_jobs.ledger_head(spark, awkward_dir, str(tmp_path)))
+    with settings(spark, {"spark.tallystick.table.ledger_anchors": f"{tmp_path}/ledger_anchors"}):
+        findings = rows_of(audit.ledger_anchor_audit(spark, awkward_dir))
+    assert [(row["finding"], row["rows_after"]) for row in findings] == [("MATCH", 0)] * len(heads)
+
+
 def test_links_restore_the_order_of_scrambled_ids(spark):
     ids = random.Random(5).sample(range(1000), 40)
     rows = [{**row, "ledger_id": ledger_id} for row, ledger_id in zip(sound_chain("c", len(ids)), ids)]

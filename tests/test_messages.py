@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 
-from tallystick.plans import intake
+from tallystick.plans import intake, services
 from tallystick.schemas import FEEDS, MESSAGE
 from tallystick.sources.message_log import KafkaLog, as_records
 from tests.brute_force import pick
@@ -29,6 +29,13 @@ def test_published_messages_parse_back_to_their_rows(each_setup, tmp_path):
     assert not published
 
 
+def test_published_orders_get_the_verdicts_of_their_typed_rows(spark, awkward_dir, tmp_path):
+    intake.keyed_publish(spark, awkward_dir, str(tmp_path))
+    verdict = ("seq", "validation_status", "rejection_reason")
+    typed = rows_of(intake.order_validation(spark, awkward_dir).select(*verdict))
+    assert_same_rows(services.order_validator_job(spark, str(tmp_path)).select(*verdict), typed)
+
+
 def test_defaults_fill_only_nulls_and_a_replay_agrees(spark, each_setup):
     session, data_dir = each_setup
     events = rows_of(intake.event_normalize(session, data_dir))

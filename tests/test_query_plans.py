@@ -23,6 +23,10 @@ def test_the_snapshot_is_one_shuffle_of_pre_aggregated_pruned_rows(spark, sample
     assert not columns_read(plan) & {"event_id", "arrived_at", "event_timestamp", "source_network"}
 
 
+def test_the_summary_sorts_nothing(spark, sample_dir):
+    assert "Sort" not in plan_of(reconciliation.reconciliation_summary, spark, sample_dir)
+
+
 def test_the_link_check_reads_no_payload(stressed, sample_dir):
     plan = plan_of(audit.ledger_link_check, stressed, sample_dir)
     assert columns_read(plan) == {"chain_id", "ledger_id", "previous_hash", "event_hash"}
