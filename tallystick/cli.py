@@ -61,7 +61,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--files-per-batch", type=int, help="most files of each input in one batch")
     elif parameter.name == "log":
         source = parser.add_mutually_exclusive_group()
-        source.add_argument("--log", type=FileLog, help="read messages from this folder, e.g. another job's")
+        source.add_argument("--log", nargs="+", metavar="FOLDER", help="read the messages in these folders")
         source.add_argument("--kafka", metavar="SERVERS", help="read and publish messages through Kafka")
         parser.add_argument("--kafka-option", **_PAIRS, metavar="NAME=VALUE", help="an option of the connector")
     elif isinstance(default, bool):
@@ -93,7 +93,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not dict(options["table"]).keys() <= INPUT_TABLES.keys():
         parser.error(f"--table takes one of {', '.join(INPUT_TABLES)}")
     options["pace"] = Pace(options.get("interval"), options.get("files_per_batch"))
-    if options.get("kafka"):
+    if options.get("log"):
+        options["log"] = FileLog(*options["log"])
+    elif options.get("kafka"):
         options["log"] = KafkaLog(options["kafka"], dict(options["kafka_option"]))
     locations = {LOCATION_SETTING.format(table=table): path for table, path in options["table"]}
     options["spark"] = build_session(dict(options["conf"]) | locations)

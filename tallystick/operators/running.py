@@ -126,16 +126,28 @@ class Ordering:
         self.cuts = sorted(set(sample_cuts(like, keys, self._place)))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: null for an uncut key, else the row's place among the cuts, by binary search."""
-        listed = json.dumps([cut._asdict() for cut in self.cuts])
-        cuts = f"from_json('{listed}', 'array<struct<key: bigint, place: double>>')"
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self.cuts).bit_length())))
-        search = f"""aggregate(array({steps}), 0,
-            (_at, _step) -> if(get({cuts}, _at + _step - 1) <= _point, _at + _step, _at))"""
-        located = rows.selectExpr("*", f"struct({key_hash(self._keys)} AS key, {self._place} AS place) AS _point")
-        return located.selectExpr(
-            "* EXCEPT (_point)", f"CASE WHEN {is_cut('_point.key', self.cuts)} THEN {search} END AS _slice"
+        """Add ``_slice``: null for an uncut key, else the number of cuts at or before the row.
+
+        This is a binary search with one projection per bit of that number, each against the cuts that
+        can come up at its depth. Unlike a loop in a lambda function, that stays in generated code.
+        """
+        rows = rows.selectExpr(
+            "*",
+            f"struct({key_hash(self._keys)} AS key, {self._place} AS place) AS _point",
+            f"if({self._is_cut()}, 0, NULL) AS _slice",
         )
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            listed = json.dumps([cut._asdict() for cut in self.cuts[(1 << bit) - 1 :: 2 << bit]])
+            pivots = f"from_json('{listed}', 'array<struct<key: bigint, place: double>>')"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if(get({pivots}, _slice) <= _point, 1, 0)"))
+        return rows.drop("_point")
+
+    def _is_cut(self) -> str:
+        return is_cut(key_hash(self._keys), self.cuts)
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Partition rows without keys by ascending slices, so that ``scan`` leaves them fully sorted."""
+        return self._with_slice(rows).repartitionByRange("_slice") if self.cuts else rows
 
     def stable(self, rows: DataFrame) -> DataFrame:
         """Checkpoint rows that are costly to compute if ``scan`` is going to read them twice."""
@@ -168,7 +180,7 @@ class Ordering:
         summaries = {f"_of_{name}": m.summary(position) for name, m in measures.items()}
         window = _window(self._keys, ["_slice"])
         across = [f"{m.across(f'_of_{name}', window)} AS {name}" for name, m in measures.items()]
-        slices = aggregate(rows.where("_slice IS NOT NULL"), groups, **summaries)
+        slices = aggregate(rows.where(self._is_cut()), groups, **summaries)
         return slices.selectExpr(f"struct({', '.join(groups + across)}) AS _carried")
 
 

@@ -57,8 +57,9 @@ def keyed_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     folder = output_dir or fresh_folder(spark, "keyed-publish")
     feeds = read_feeds(spark, data_dir)
-    encoded = union_all(messages.encode_events(rows, feed) for feed, rows in feeds.described())
-    stored = save_version(encoded.orderBy("topic", "seq"), f"{folder}/topic_messages", partition_by=["topic"])
+    encoded = (messages.encode_events(rows.repartitionByRange("seq"), feed) for feed, rows in feeds.described())
+    in_order = union_all(encoded).sortWithinPartitions("topic", "seq")
+    stored = save_version(in_order, f"{folder}/topic_messages", partition_by=["topic"])
     return stored.selectExpr("topic", "seq", "msg_key", "msg_value", "members")
 
 

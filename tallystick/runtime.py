@@ -1,8 +1,9 @@
 """Keeping intermediate results in ways that survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -11,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
+_SETTINGS_LOCK = threading.Lock()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -56,14 +58,31 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside a short ``with`` block, supply those of the settings that the session leaves open."""
+    with _SETTINGS_LOCK:
+        left_open = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in left_open:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside a ``with`` block. Lineage is kept, so lost blocks are recomputed."""
     if rows.is_cached:
         yield rows
         return
+    # A cache would otherwise keep every shuffle partition, and a small batch become thousands of files.
+    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallystick.operators.running import count_so_far, running
+from tallystick.operators.running import Ordering, count_so_far
 from tallystick.sources.tables import save_version
 
 EXPORTED = ("ledger_id", "chain_id", "event_id", "payload", "previous_hash", "event_hash")
@@ -14,6 +14,7 @@ def export_ledger(ledger: DataFrame, path: str) -> DataFrame:
     Each file holds a range of ids in order, so the files in name order list the whole ledger in order.
     ``line_no`` has no gaps, which lets the auditor see that no file is missing.
     """
-    numbered = running(ledger, [], ["ledger_id", "chain_id"], line_no=count_so_far())
-    lines = numbered.selectExpr("line_no", *EXPORTED).orderBy("line_no")
+    ordering = Ordering(ledger, [], ["ledger_id", "chain_id"])
+    numbered = ordering.scan(ordering.in_ranges(ledger), line_no=count_so_far())
+    lines = numbered.selectExpr("line_no", *EXPORTED).sortWithinPartitions("line_no")
     return save_version(lines, path, file_format="json")

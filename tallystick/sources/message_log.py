@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystick.operators.keyed import union_all
 from tallystick.operators.running import count_so_far, running
 from tallystick.runtime import spread
 from tallystick.schemas import MESSAGE
@@ -21,15 +22,15 @@ def read_topics(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
     return spread(messages.where(F.col("topic").isin(*topics)) if topics else messages)
 
 
-@dataclass(frozen=True)
 class FileLog:
-    """Parquet files of messages. A file must not appear later than one with higher ``seq`` values."""
+    """Parquet files of messages in one or more folders. Files must appear in the order of their ``seq``."""
 
-    path: str
+    def __init__(self, *paths: str):
+        self.paths = paths
 
     def stream(self, spark: SparkSession, topics: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
         """The messages of the given topics, or of all, from the earliest on."""
-        messages = stream_files(spark, self.path, MESSAGE, files_per_batch)
+        messages = union_all(stream_files(spark, path, MESSAGE, files_per_batch) for path in self.paths)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
     def as_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -78,7 +78,8 @@ class AppendTable(_NumberedFolders):
 
     def append_unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose unique ``key`` is not stored yet."""
-        return self.append(rows.join(self.read().selectExpr(key), key, "left_anti"))
+        batch = self.next_number()
+        return self.publish(rows.join(self.read().selectExpr(key), key, "left_anti"), batch)
 
     def read(self) -> DataFrame:
         return self.read_numbers(self.numbers())

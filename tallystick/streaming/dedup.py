@@ -3,43 +3,52 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallystick.operators.keyed import aggregate, union_all
+from tallystick.operators.keyed import aggregate, lookup, union_all
 from tallystick.runtime import cached, together
 from tallystick.schemas import FEEDS, Feeds
 from tallystick.sources.tables import AppendTable
 from tallystick.streaming.runner import CATCH_UP, Job, Pace
 
+_EVENT_KEY = ["stage", "event_id"]
+_ROW_BYTES = 64
+
 
 class Deduplicator(Job):
     """Passes the first row of each event id of each feed, however late the copies come.
 
     ``dropDuplicates`` would keep an arbitrary copy from a batch, and send all copies to one task. So the
     state is an aggregation instead, which remembers each id's first ``seq``. Every batch holds the new
-    rows together with the state of their ids, and a row passes if it is the one the state names. The
-    cost of a batch does not depend on how many ids have been seen.
+    rows together with the state of those ids that have come more than once, and of such an id only the
+    row that the state names passes. The cost of a batch does not depend on how many ids have been seen.
     """
 
     name = "deduplicator"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, broadcast_bytes: int = 64 << 20):
         super().__init__(spark, folder)
         self.outputs = {feed.stage: AppendTable(spark, f"{folder}/{feed.table}", feed.columns) for feed in FEEDS}
+        self._broadcast_bytes = broadcast_bytes
 
     def run(self, feeds: Feeds, pace: Pace = CATCH_UP) -> None:
         rows = union_all(rows.selectExpr("*", f"'{feed.stage}' AS stage") for feed, rows in feeds.described())
         # The batch time comes first, so that a straggler with a lower seq cannot pass as a second copy.
         stamped = rows.where("event_id IS NOT NULL").selectExpr("*", "current_timestamp() AS batch_time")
-        firsts = aggregate(stamped, ["stage", "event_id"], seen="min(struct(batch_time, seq))")
-        self.consume(union_all([rows, firsts.selectExpr("stage", "seen.seq AS first_seq")]), self.step, pace)
+        ids = aggregate(stamped, _EVENT_KEY, copies="count(*)", first_seq="min(struct(batch_time, seq)).seq")
+        self.consume(union_all([rows, ids.where("copies > 1").drop("copies")]), self.step, pace)
 
     def step(self, mixed: DataFrame, batch: int) -> None:
         with cached(mixed):
-            # Spark saves the aggregation's state only as a batch is consumed, even a repeated one.
-            mixed.count()
-            firsts = mixed.selectExpr("stage", "first_seq AS seq").where("seq IS NOT NULL")
-            identified = mixed.where("event_id IS NOT NULL").join(firsts, ["stage", "seq"], "left_semi")
-            passed = identified.unionByName(mixed.where("event_id IS NULL AND seq IS NOT NULL"))
+            rows = mixed.where("first_seq IS NULL").drop("first_seq")
+            repeated = mixed.where("first_seq IS NOT NULL").selectExpr(*_EVENT_KEY, "first_seq")
+            # This also consumes a repeated batch, without which Spark would not save the state.
+            size = repeated.selectExpr(f"coalesce(sum(octet_length(event_id) + {_ROW_BYTES}), 0)").first()[0]
+            if size <= self._broadcast_bytes:
+                marked = rows.join(F.broadcast(repeated), _EVENT_KEY, "left")
+            else:
+                marked = lookup(rows, repeated, _EVENT_KEY)
+            passed = marked.where("first_seq IS NULL OR seq = first_seq")
             appends = (
                 partial(table.append, passed.where(f"stage = '{stage}'"), batch)
                 for stage, table in self.outputs.items()

@@ -1,13 +1,13 @@
 """Starting a continuous job and resuming it from its checkpoint."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystick.files import Folder
+from tallystick.runtime import default_settings
 from tallystick.sources.message_log import MessageLog
 
 # State has no expiry in these jobs, so it belongs on disk and not on the heap.
@@ -34,19 +34,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open, for as long as a query takes to start."""
-    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
-
-
 class Job:
     """A continuous job whose tables and checkpoint live in ``folder``.
 
@@ -67,7 +54,7 @@ class Job:
             raise FileExistsError(f"{self.folder} is in use but has no {checkpoint}; give each job its own folder")
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(step).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with default_settings(self.spark, _STATE_SETTINGS):
             query = writer.start(checkpointLocation=f"{self.folder}/{checkpoint}")
         try:
             query.awaitTermination()

@@ -152,7 +152,7 @@ def test_export_files_list_the_ledger_in_name_order(stressed, sample_dir, tmp_pa
         ledger_jobs.ledger_export(stressed, sample_dir, str(tmp_path))
     files = sorted(tmp_path.glob("ledger_export/version=0/part-*"))
     lines = [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
-    assert len(files) > 1
+    assert len(files) > 1 and [line["line_no"] for line in lines] == list(range(1, len(lines) + 1))
     assert [line["ledger_id"] for line in lines] == [r["ledger_id"] for r in input_rows(sample_dir, "ledger_events")]
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallystick.operators.hot_keys import MAX_CUTS
 from tallystick.operators.keyed import aggregate
 from tallystick.operators.quantiles import distribution, percentile
 from tallystick.operators.running import (
@@ -15,7 +16,7 @@ from tallystick.operators.running import (
     sum_so_far,
     total,
 )
-from tests.support import assert_same_rows, plan_text, rows_of
+from tests.support import assert_same_rows, plan_text, rows_of, settings
 
 
 @pytest.mark.parametrize("keys", [["name"], ["name", "parity"], []])
@@ -54,6 +55,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_with_default_settings(spark):
     assert max(row["last_step"] for row in slices) == size // 3
 
 
+def test_the_largest_number_of_cuts(stressed):
+    rows = stressed.range(80_000).selectExpr("id % 3 AS key", "id")
+    with settings(stressed, {"spark.sql.shuffle.partitions": "100000"}):
+        ordering = Ordering(rows, ["key"], ["id"])
+    assert MAX_CUTS - 3 <= len(ordering.cuts) <= MAX_CUTS
+    numbered = ordering.scan(rows, step=count_so_far())
+    wrong, slices = numbered.selectExpr("count_if(step <> id DIV 3 + 1)", "count(DISTINCT key, _slice)").first()
+    assert (wrong, slices) == (0, len(ordering.cuts) + 3)
+
+
 def test_ordinary_keys_cost_one_shuffle_and_no_join(spark):
     rows = spark.range(200_000).selectExpr("id % 5000 AS key", "id")
     plan = plan_text(running(rows, ["key"], ["id"], step=count_so_far()))

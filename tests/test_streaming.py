@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallystick.files import Folder
 from tallystick.plans import monitors, services
-from tallystick.schemas import FEEDS, RESULT
+from tallystick.schemas import FEEDS, RESULT, Feeds
+from tallystick.sources.inputs import stream_table
 from tallystick.sources.message_log import FileLog
+from tallystick.streaming.dedup import Deduplicator
 from tallystick.streaming.lifecycle import TradeLifecycle
 from tallystick.streaming.runner import Pace
 from tests import brute_force
@@ -202,10 +204,20 @@ def test_a_straggling_copy_with_a_lower_seq_is_still_dropped(spark, tmp_path):
     assert seqs(rows_of(passed)) == [9] * len(FEEDS)
 
 
-def test_one_service_can_follow_the_output_of_another(spark, awkward_dir, tmp_path):
-    routed = rows_of(services.order_validator_job(spark, awkward_dir, str(tmp_path)))
-    loaded = services.analytics_loader_job(spark, awkward_dir, log=FileLog(f"{tmp_path}/approved.trade_orders"))
-    assert seqs(rows_of(loaded)) == seqs(row for row in routed if row["validation_status"] == "APPROVED") != []
+def test_deduplication_with_too_many_repeats_to_broadcast(stressed, awkward_dir, tmp_path):
+    deduplicator = Deduplicator(stressed, str(tmp_path), broadcast_bytes=0)
+    deduplicator.run(Feeds(*(stream_table(stressed, awkward_dir, feed.table) for feed in FEEDS)))
+    passed = deduplicator.passed().select("stage", "seq", "event_id", "trade_id", "arrived_at")
+    assert_as_expected("stream_event_dedup", passed, awkward_dir)
+
+
+def test_separate_services_reach_the_statuses_of_the_combined_job(spark, awkward_dir, tmp_path):
+    services.order_validator_job(spark, awkward_dir, str(tmp_path))
+    log = FileLog(f"{tmp_path}/approved.trade_orders", f"{awkward_dir}/topic_messages.parquet")
+    results = sorted(rows_of(services.reconciliation_job(spark, awkward_dir, log=log)), key=lambda row: row["seq"])
+    combined = [row for row in brute_force.trade_lifecycle_job(awkward_dir) if row["result_rows"]]
+    final, expected = ({r["trade_id"]: r["reconciliation_status"] for r in rows} for rows in (results, combined))
+    assert final == expected and len(results) == sum(row["result_rows"] for row in combined)
 
 
 def test_an_archive_serves_as_input_and_is_pruned_by_topic(spark, awkward_dir, tmp_path):
