@@ -25,13 +25,13 @@ def canonical_json(text: Column | str) -> Column:
         sys.set_int_max_str_digits(0)
         decode, encode = json.JSONDecoder().decode, json.JSONEncoder(**_LAYOUT).encode
 
-        def rewritten(one: str | None) -> str | None:
+        def rewritten(one: bytes | None) -> str | None:
             try:
-                return encode(decode(one)) if one else None
+                return encode(decode(one.decode())) if one else None
             except (ValueError, RecursionError):
                 return None
 
-        return pa.array(map(rewritten, texts.to_pylist()), pa.string())
+        return pa.array(map(rewritten, texts.cast(pa.large_binary()).to_pylist()), pa.string())
 
     return F.arrow_udf(rewrite, StringType())(text)
 
@@ -54,7 +54,9 @@ def canonical_record(columns: Mapping[str, str]) -> Column:
     strings = ", ".join(name for name, kind in columns.items() if kind == "string")
     unusual = [f"concat_ws('', {strings}) RLIKE '[^ -~]'"] if strings else []
     unusual += [f"abs({name}) < 1e-3 OR abs({name}) >= 1e7" for name in columns if columns[name] == "double"]
-    record = F.struct(*sorted(columns))
+    # Python cannot take bytes that are not UTF-8, so they become replacement characters.
+    values = (f"make_valid_utf8({n}) AS {n}" if columns[n] == "string" else n for n in sorted(columns))
+    record = F.expr(f"struct({', '.join(values)})")
     by_python = F.arrow_udf(write, StringType())(F.when(F.expr(" OR ".join(unusual) or "false"), record))
     return F.coalesce(by_python, F.to_json(record, {"ignoreNullFields": "true"}))
 

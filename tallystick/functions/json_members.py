@@ -54,7 +54,7 @@ def _parsed_tokens(text: str, object_type: str) -> str:
     reached only if nothing follows. A message cannot supply that itself, as its names are all tokens.
     """
     literal = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|({_SCALAR})(?!\s*+:)'
-    tokens = rf"""regexp_replace({text}, r'{literal}', r'"$2\\"$1"')"""
+    tokens = rf"""regexp_replace(try_validate_utf8({text}), r'{literal}', r'"$2\\"$1"')"""
     framed = f"""concat('{{"items":[', {tokens}, ',{{"closed":"yes"}}]}}')"""
     options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
         'maxNestingDepth', '{_MAX_DEPTH}', 'columnNameOfCorruptRecord', 'broken')"""
@@ -86,7 +86,7 @@ def json_shape(text: str) -> Column:
     """
     value = rf'("){_PLAIN_TEXT}(")|-?(?!0\d)(\d)\d*(?:\.\d+)?|(null|true|false)'
     pattern = rf'\G([{{,] ?"{_PLAIN_TEXT}": ?)(?:{value})(?=[,}}])'
-    return F.regexp_replace(text, pattern, "$1$2$3$4$5")
+    return F.regexp_replace(F.try_validate_utf8(text), pattern, "$1$2$3$4$5")
 
 
 def with_member_types(rows: DataFrame, text: str) -> DataFrame:
