@@ -12,7 +12,7 @@ from tallystick.operators.keyed import aggregate, top_per_key, union_all
 from tallystick.operators.running import Ordering, count_so_far, last_so_far, max_so_far, running
 from tallystick.operators.validation import approved_orders
 from tallystick.runtime import checkpointed
-from tallystick.schemas import CUSTODY, RESULT, SETTLEMENT, TRADE_STATE, Feed, Feeds
+from tallystick.schemas import CUSTODY, RESULT, SETTLEMENT, Feed, Feeds
 
 STATUSES = ("CONSISTENT", "SETTLEMENT_FAILED", "CUSTODY_BLOCKED", "PENDING")
 ARRIVAL_ORDER = ("seq", "stage_no")
@@ -173,7 +173,7 @@ def results_after_each(
 
 
 def merge_states(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Apply the events that are newer than each trade's stored state, and name the ``merge_action``.
+    """The new state and ``merge_action`` of each trade that has events after its stored ``last_seq``.
 
     Only a stage's latest event can matter, so events are reduced to one row per trade first, and it is
     that row which is compared with ``last_seq``. The join is then one to one and cannot be skewed.
@@ -196,16 +196,18 @@ def merge_states(stored: DataFrame, events: DataFrame) -> DataFrame:
     def applies(stage: str) -> str:
         return f"({stage}_seq IS NOT NULL AND (last_seq IS NULL OR {stage}_seq > last_seq))"
 
-    merged = stored.join(news, "trade_id", "full").selectExpr(
-        "trade_id",
-        f"coalesce(has_approved_order, false) OR {applies('order')} AS has_approved_order",
-        f"coalesce(has_execution, false) OR {applies('execution')} AS has_execution",
-        *(f"if({applies(stage)}, new_{name}, {name}) AS {name}" for name, stage in stages.items()),
-        "greatest(last_seq, any_seq) AS last_seq",
-        f"""CASE WHEN last_seq IS NULL THEN 'INSERTED' WHEN {applies("any")} THEN 'UPDATED'
-                 ELSE 'UNCHANGED' END AS merge_action""",
+    return (
+        news.join(stored, "trade_id", "left")
+        .where(applies("any"))
+        .selectExpr(
+            "trade_id",
+            f"coalesce(has_approved_order, false) OR {applies('order')} AS has_approved_order",
+            f"coalesce(has_execution, false) OR {applies('execution')} AS has_execution",
+            *(f"if({applies(stage)}, new_{name}, {name}) AS {name}" for name, stage in stages.items()),
+            "any_seq AS last_seq",
+            "if(last_seq IS NULL, 'INSERTED', 'UPDATED') AS merge_action",
+        )
     )
-    return with_status(merged).selectExpr(*TRADE_STATE, "reconciliation_status", "merge_action")
 
 
 def compact_results(history: DataFrame) -> DataFrame:

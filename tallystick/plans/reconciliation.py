@@ -8,7 +8,7 @@ from tallystick.runtime import fresh_folder
 from tallystick.schemas import RESULT, RESULTS_TOPIC, TRADE_STATE
 from tallystick.sources.inputs import read_feeds, read_table
 from tallystick.sources.message_log import read_topics
-from tallystick.sources.tables import VersionedTable, save_version
+from tallystick.sources.tables import KeyedTable, save_version
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,23 @@ def reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_state_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored trade states up to date. The first run starts from ``opening_states``."""
+    """Upsert the feeds into a table of trade states, which starts as a copy of ``opening_states``.
+
+    Only changed trades are written. The result lists all trades with what this run did to each.
+    """
     folder = output_dir or fresh_folder(spark, "state-merge")
-    columns = {**TRADE_STATE, "reconciliation_status": "string", "merge_action": "string"}
-    states = VersionedTable(spark, f"{folder}/trade_states", columns)
-    stored = states.read() if states.newest() else read_table(spark, data_dir, "opening_states")
-    return states.replace(reconciliation.merge_states(stored, _events(spark, data_dir)))
+    columns = {**TRADE_STATE, "merge_action": "string", "merge_no": "bigint"}
+    states = KeyedTable(spark, f"{folder}/trade_states", columns, ["trade_id"])
+    if not states.batches():
+        opening = read_table(spark, data_dir, "opening_states")
+        states.upsert(opening.selectExpr("*", "'INSERTED' AS merge_action", "0L AS merge_no"))
+
+    events, merge_no = _events(spark, data_dir), len(states.batches())
+    merged = reconciliation.merge_states(states.read(matching=events.selectExpr("trade_id")), events)
+    states.upsert(merged.selectExpr("*", f"{merge_no}L AS merge_no"))
+    return reconciliation.with_status(states.read()).selectExpr(
+        *TRADE_STATE, "reconciliation_status", f"if(merge_no = {merge_no}, merge_action, 'UNCHANGED') AS merge_action"
+    )
 
 
 def latest_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

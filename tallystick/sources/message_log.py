@@ -1,6 +1,7 @@
 """The message log that the continuous jobs read: Parquet files, or Kafka topics."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystick.operators.keyed import union_all
 from tallystick.operators.running import count_so_far, running
-from tallystick.runtime import spread
+from tallystick.runtime import cached, spread
 from tallystick.schemas import MESSAGE
 from tallystick.sources.inputs import read_table, stream_files
 
@@ -33,9 +34,10 @@ class FileLog:
         messages = union_all(stream_files(spark, path, MESSAGE, files_per_batch) for path in self.paths)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
-    def as_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """A micro-batch of ``stream`` with the message columns."""
-        return spread(batch)
+    @contextmanager
+    def as_messages(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """A micro-batch of ``stream`` with the message columns, for use inside a ``with`` block."""
+        yield spread(batch)
 
     def publish(self, messages: DataFrame) -> None:
         """Nothing is sent: the table that a job writes its messages to is itself a ``FileLog``."""
@@ -64,16 +66,21 @@ class KafkaLog:
         """The records of the given topics, or of all, from the earliest on."""
         return spark.readStream.format("kafka").options(**self.connector_options(topics)).load()
 
-    def as_messages(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Give records a ``seq`` that is unique, rises from batch to batch and is the same on a replay."""
-        placed = running(batch, [], ["timestamp", "topic", "partition", "offset"], place=count_so_far())
-        return placed.selectExpr(
-            f"{batch_id << _PLACE_BITS}L + place AS seq",
-            "topic",
-            "string(key) AS msg_key",
-            "string(value) AS msg_value",
-            "timestamp AS arrived_at",
-        )
+    @contextmanager
+    def as_messages(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Give records a ``seq`` that is unique, rises from batch to batch and is the same on a replay.
+
+        Numbering takes several passes, so the batch is cached to fetch it from the broker only once.
+        """
+        with cached(batch):
+            placed = running(batch, [], ["timestamp", "topic", "partition", "offset"], place=count_so_far())
+            yield placed.selectExpr(
+                f"{batch_id << _PLACE_BITS}L + place AS seq",
+                "topic",
+                "string(key) AS msg_key",
+                "string(value) AS msg_value",
+                "timestamp AS arrived_at",
+            )
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages to their topics, at least once: a replayed batch is sent again."""

@@ -84,7 +84,8 @@ class LogJob(Job, ABC):
 
     def run(self, log: MessageLog, pace: Pace = CATCH_UP) -> None:
         def relay(records: DataFrame, batch: int) -> None:
-            outgoing = self.step(log.as_messages(records, batch), batch)
+            with log.as_messages(records, batch) as messages:
+                outgoing = self.step(messages, batch)
             if outgoing is not None:
                 log.publish(outgoing)
 

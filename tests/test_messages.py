@@ -2,11 +2,12 @@
 
 import json
 from collections import Counter
+from operator import itemgetter
 
 from tallystick.plans import intake, services
-from tallystick.schemas import FEEDS, MESSAGE
-from tallystick.sources.message_log import KafkaLog, as_records
-from tests.brute_force import pick
+from tallystick.schemas import FEEDS, MESSAGE, RESULT
+from tallystick.sources.message_log import FileLog, KafkaLog, as_records
+from tests.brute_force import grouped, pick, reconciliation_job
 from tests.support import assert_same_rows, at, frame, input_rows, rows_of, stored_rows
 
 
@@ -68,10 +69,9 @@ def test_kafka_records_are_numbered_in_broker_order(stressed):
     places = [(at(seconds=n // 9), "ab"[n % 2], n % 3, n) for n in range(60)]
     records = frame(stressed, columns, (dict(zip(columns, (*place, f"é{place[3]}"))) for place in places))
     records = records.selectExpr("*", "binary(NULL) AS key", "binary(text) AS value")
-    earlier, later = (
-        sorted(rows_of(KafkaLog("broker.invalid:9092").as_messages(records, batch)), key=lambda row: row["seq"])
-        for batch in (0, 1)
-    )
+    log = KafkaLog("broker.invalid:9092")
+    with log.as_messages(records, 0) as first, log.as_messages(records, 1) as second:
+        earlier, later = (sorted(rows_of(batch), key=lambda row: row["seq"]) for batch in (first, second))
     assert list(earlier[0]) == list(MESSAGE)
     assert [row["msg_value"] for row in earlier] == [f"é{place[3]}" for place in sorted(places)]
     assert len({row["seq"] for row in earlier}) == len(places) and earlier[-1]["seq"] < later[0]["seq"]
@@ -88,3 +88,23 @@ def test_kafka_is_read_from_the_start_and_written_in_key_order(spark):
     messages = ({"seq": -n, "topic": "a", "msg_key": "xy"[n % 2], "msg_value": str(n)} for n in range(20))
     records = rows_of(as_records(frame(spark, MESSAGE, messages)))
     assert [int(row["value"]) for row in records if row["key"] == "x"] == list(range(18, -1, -2))
+
+
+def test_a_service_runs_on_kafka_shaped_records_and_publishes_its_results(spark, sample_dir):
+    sent = []
+
+    class StandIn(KafkaLog):
+        """Kafka's side of both connector calls, played by files and a list."""
+
+        def stream(self, spark, topics, files_per_batch=None):
+            stored = FileLog(f"{sample_dir}/topic_messages.parquet").stream(spark, topics)
+            place = ("topic", "0 AS partition", "seq AS offset", "timestamp_micros(seq) AS timestamp")
+            return stored.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value", *place)
+
+        def publish(self, messages):
+            sent.extend(rows_of(as_records(messages)))
+
+    services.reconciliation_job(spark, sample_dir, log=StandIn("broker.invalid:9092"))
+    expected = (pick(row, *RESULT) for row in reconciliation_job(sample_dir))
+    by_trade = itemgetter("trade_id")
+    assert grouped((json.loads(record["value"]) for record in sent), by_trade) == grouped(expected, by_trade)

@@ -4,9 +4,11 @@ from collections import Counter
 from itertools import product
 
 from tallystick.operators.reconciliation import results_after_each, trade_states, with_status
-from tallystick.plans import reconciliation, reports
+from tallystick.plans import reconciliation, reconciliation_sql, reports
 from tallystick.schemas import TRADE_STATE
-from tests.support import assert_same_rows, frame, rows_of
+from tests.awkward_data import awkward_tables
+from tests.brute_force import pick
+from tests.support import assert_same_rows, frame, rows_of, sql_rows, stored_rows, write_tables
 
 PENDING, CONSISTENT, FAILED, BLOCKED = "PENDING", "CONSISTENT", "SETTLEMENT_FAILED", "CUSTODY_BLOCKED"
 STAGES = {"SETTLED": "settlement", "FAILED": "settlement", "DELIVERED": "custody", "BLOCKED": "custody"}
@@ -57,10 +59,17 @@ def test_the_latest_arrival_decides_and_no_status_is_final(spark):
     assert states["BLOCKED FAILED"]["settlement_reason"] == "hold"
 
 
-def test_merging_the_same_events_again_changes_no_state(spark, awkward_dir, tmp_path):
-    first, second = (reconciliation.trade_state_merge(spark, awkward_dir, str(tmp_path)) for _ in range(2))
-    assert_same_rows(second.select(*TRADE_STATE), rows_of(first.select(*TRADE_STATE)))
-    assert {row["merge_action"] for row in rows_of(second)} == {"UNCHANGED"}
+def test_merging_in_steps_equals_one_merge_and_a_repeat_changes_nothing(spark, awkward_dir, tmp_path):
+    early = {table: [row for row in rows if row.get("seq", 0) < 400] for table, rows in awkward_tables().items()}
+    _, caught_up, repeated = (
+        reconciliation.trade_state_merge(spark, data_dir, str(tmp_path / "out"))
+        for data_dir in (write_tables(tmp_path / "early", early), awkward_dir, awkward_dir)
+    )
+    expected = [pick(row, *TRADE_STATE) for row in sql_rows(awkward_dir, reconciliation_sql.TRADE_STATE_MERGE)]
+    assert_same_rows(caught_up.select(*TRADE_STATE), expected)
+    assert_same_rows(repeated.select(*TRADE_STATE), expected)
+    assert {row["merge_action"] for row in rows_of(repeated)} == {"UNCHANGED"}
+    assert stored_rows(tmp_path / "out/trade_states/changes/batch=3") == []
 
 
 def test_reruns_double_neither_the_history_nor_the_facts(spark, awkward_dir, tmp_path):
