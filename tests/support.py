@@ -3,9 +3,8 @@
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -96,9 +95,8 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
 
 def plan_text(result: DataFrame) -> str:
     """The physical plan; after an action on ``result``, the one that adaptive execution settled on."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    # ``explain`` only prints, and output cannot be captured safely while cases run in threads.
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
