@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +64,12 @@ def draw(column: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit("draw"), column), 11) / float(1 << 53)
 
 
+def value_for(key: Column, values: Mapping[str, object], kind: str) -> Column:
+    """The entry of a short dictionary, whose values have the SQL type ``kind``; null for any other key."""
+    entries = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return entries.cast(f"map<string, {kind}>")[key]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

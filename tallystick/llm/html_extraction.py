@@ -8,12 +8,13 @@ from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystick.llm.crf import ChainModel, fit_chain_model
 from tallystick.llm.frames import draw, per_worker, use_small_batches
-from tallystick.llm.html_blocks import CONTENT, Block, leaf_blocks
+from tallystick.llm.html_blocks import CONTENT, Block, Element, leaf_blocks
+from tallystick.llm.text import readable
 
 TRAINING_PAGES = 1_200
 BLOCK_SEPARATOR = "\n\n"
@@ -33,7 +34,7 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     all_prose, most_prose = sum(prose_in.values()) or 1, max(prose_in.values(), default=0)
     page_marks_content = any(block.element.roles == {CONTENT} for block in blocks)
 
-    def features(text: str, link_share: float, element) -> list[str]:
+    def features(text: str, link_share: float, element: Element) -> list[str]:
         role, tag, length = element.nearest_role, element.block_tag, min((len(text) // 12).bit_length(), 6)
         region = "furniture" if role not in (None, CONTENT) else role or f"unmarked:{page_marks_content}"
         return [
@@ -76,10 +77,6 @@ def main_text(html: str, model: ChainModel) -> str:
     return BLOCK_SEPARATOR.join(block.text for block, is_main in zip(blocks, labels) if is_main)
 
 
-def _readable(column: str) -> Column:
-    return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias(column)
-
-
 def sample_pages(pages: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, chosen by the hash of their ``html``."""
     thinned = pages.where(draw("html") * pages.count() < 4 * size).distinct()
@@ -102,7 +99,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
         return pa.array(map(BLOCK_SEPARATOR.join, marked), pa.string())
 
     use_small_batches(pages.sparkSession)
-    labelled = pages.select(_readable("html")).withColumn("main_text", F.arrow_udf(marked_text, "string")("html"))
+    labelled = pages.select("html", F.arrow_udf(marked_text, "string")(readable("html")).alias("main_text"))
     return labelled.where("main_text <> ''")
 
 
@@ -118,9 +115,9 @@ def train_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> Cha
         return pa.array([(block_features(blocks), block_labels(blocks, text)) for blocks, text in parsed], example)
 
     use_small_batches(labelled.sparkSession)
-    usable = labelled.where("main_text IS NOT NULL").select(_readable("html"), _readable("main_text"))
+    usable = labelled.where("main_text IS NOT NULL").select("html", "main_text")
     describe = F.arrow_udf(examples, "items array<array<string>>, labels array<boolean>")
-    described = sample_pages(usable, max_pages).select(describe("html", "main_text").alias("page"))
+    described = sample_pages(usable, max_pages).select(describe(*map(readable, usable.columns)).alias("page"))
     return fit_chain_model(described.select("page.*").collect())
 
 
@@ -137,5 +134,5 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(html, shared()) for html in pages.to_pylist()], pa.string())
 
-    extracted = pages.withColumn("text", F.arrow_udf(extract, "string")(_readable("html")))
+    extracted = pages.withColumn("text", F.arrow_udf(extract, "string")(readable("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.llm.frames import join_table, stored
+from tallystick.llm.frames import join_table, stored, value_for
 from tallystick.llm.language_model import UNDETERMINED, TextModel, log_likelihoods
 from tallystick.llm.text import ascii_lower
 from tallystick.operators.keyed import aggregate
@@ -46,11 +46,6 @@ _DOMAIN = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))
 _HINTS = ("declared", "suffix")
 
 
-def _place_of(code: Column, places: Mapping[str, int]) -> Column:
-    """The place among the model's languages that ``code`` points to, or null."""
-    return F.create_map(*(F.lit(part) for entry in places.items() for part in entry)).cast("map<string, int>")[code]
-
-
 def _total(array: str) -> str:
     return f"aggregate({array}, 0d, (total, part) -> total + part)"
 
@@ -59,7 +54,8 @@ def _normalized(rows: DataFrame, weights: str, name: str) -> DataFrame:
     """Add the SQL array ``weights``, scaled to a sum of one."""
     weighed = rows.selectExpr("*", f"{weights} AS weights")
     totals = f"array_repeat({_total('weights')}, size(weights))"
-    return weighed.withColumn(name, F.expr(f"zip_with(weights, {totals}, (part, total) -> part / total)")).drop("weights")
+    shares = F.expr(f"zip_with(weights, {totals}, (part, total) -> part / total)")
+    return weighed.withColumn(name, shares).drop("weights")
 
 
 def _smoothed(rows: DataFrame, counts: str, own: str) -> DataFrame:
@@ -116,8 +112,8 @@ def identify_languages(
     evidence = rows.select(
         F.col(key).alias("id"),
         host.alias("host"),
-        _place_of(F.regexp_extract(declared, "[a-z]+", 0), places).alias("declared"),
-        _place_of(F.regexp_extract(host, r"\.([a-z]+)\z", 1), suffix_places).alias("suffix"),
+        value_for(F.regexp_extract(declared, "[a-z]+", 0), places, "int").alias("declared"),
+        value_for(F.regexp_extract(host, r"\.([a-z]+)\z", 1), suffix_places, "int").alias("suffix"),
         log_likelihoods(spark, model, "text").alias("by_text"),
     )
     evidence = stored(_normalized(evidence, "transform(by_text, score -> exp(score))", "by_text"), "language-evidence")
@@ -125,7 +121,8 @@ def identify_languages(
     def reliability(hint: str) -> str:
         agreement = f"get(by_text, {hint})"
         agreed = f"coalesce(sum({agreement}), 0) + {_PARENT_WEIGHT * _PRIOR_RELIABILITY}d"
-        return f"least(greatest(({agreed}) / (count({agreement}) + {_PARENT_WEIGHT}d), 1 / {size}), {_MAX_RELIABILITY}d)"
+        share = f"({agreed}) / (count({agreement}) + {_PARENT_WEIGHT}d)"
+        return f"least(greatest({share}, 1 / {size}), {_MAX_RELIABILITY}d)"
 
     corpus = evidence.selectExpr(
         f"array({', '.join(f'coalesce(sum(by_text[{place}]), 0d)' for place in range(size))}) AS counts",

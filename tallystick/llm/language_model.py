@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystick.llm.frames import draw, use_small_batches
+from tallystick.llm.frames import draw, use_small_batches, value_for
 from tallystick.llm.hashing import run_offsets
+from tallystick.llm.text import readable
 from tallystick.operators.keyed import top_per_key
 
 UNDETERMINED = "und"
@@ -46,23 +47,19 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ((codes * np.uint32(0x9E3779B1)) >> (32 - _CELL_BITS)).astype(np.intp), offsets
 
 
-def _readable(text: Column | str) -> Column:
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def train_text_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> TextModel:
     """Fit on at most ``texts_per_language`` distinct whole texts of each language, chosen by their hash.
 
     ``labelled`` has ``text`` and ``lang``. Rows that lack either are ignored. Without any others the model
     knows only ``und``.
     """
-    usable = labelled.select(_readable("text").alias("text"), F.col("lang").cast("string"))
+    usable = labelled.select(readable("text").alias("text"), F.col("lang").cast("string"))
     usable = usable.where(f"lang NOT IN ('', '{UNDETERMINED}')")
     sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    rates = F.create_map(*(F.lit(part) for lang, size in sizes.items() for part in (lang, 4 * texts_per_language / size)))
-    thinned = usable.where((F.col("text") != "") & (draw("text") < rates.cast("map<string, double>")[F.col("lang")]))
+    rate = value_for(F.col("lang"), {lang: 4 * texts_per_language / size for lang, size in sizes.items()}, "double")
+    thinned = usable.where((F.col("text") != "") & (draw("text") < rate))
     sample = top_per_key(thinned.distinct(), ["lang"], [draw("text")], texts_per_language, "place")
 
     def count(rows: pa.Table) -> pa.Table:
@@ -91,4 +88,4 @@ def log_likelihoods(spark: SparkSession, model: TextModel, text: Column | str) -
         rows = np.arange(len(texts) + 1) * scores.shape[1]
         return pa.ListArray.from_arrays(rows, scores.ravel(), mask=pa.array(~lettered))
 
-    return F.arrow_udf(score, "array<double>")(_readable(text))
+    return F.arrow_udf(score, "array<double>")(readable(text))

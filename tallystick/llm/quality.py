@@ -33,10 +33,13 @@ _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ACCURACY_ON_GOOD = 0.98
 _PRIOR_ACCURACY_ON_BAD = 0.35
 
+# Letters of which only the first may be a capital, with at most one punctuation mark at either end.
+_PLAIN_WORD = r"\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+\p{P}?"
+
 # Each measure counts the matches of a pattern in the text.
 _PATTERN_COUNTS = {
     "n_symbols": "[#*$%&|<>]",
-    "n_plain_words": rf"(?<!{WORD_CHARACTER})\p{{P}}?\p{{L}}[\p{{Ll}}\p{{Lo}}\p{{M}}'’-]*+\p{{P}}?(?!{WORD_CHARACTER})",
+    "n_plain_words": rf"(?<!{WORD_CHARACTER}){_PLAIN_WORD}(?!{WORD_CHARACTER})",
     "n_capital_runs": r"\p{Lu}{2,}",
     "n_mark_runs": r"[!?#*$%&|<>=~^]{2,}",
     "n_sentences": rf"[.!?。](?<![.!?]{{2}})(?!{WORD_CHARACTER})",
@@ -123,15 +126,13 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
     Windows are first sorted as plain numbers, a hash above a position. Only those with an equal hash
     beside them are then sorted and compared as text, so the count is exact.
     """
+    starts = "slice(words, 1, greatest(size(words) - 2, 0))"
     hashed = "shiftleft(xxhash64(word, words[n + 1], words[n + 2]), 32) | n"
+    same_hash = _with_equal_neighbour("hashed", "shiftright({}, 32)")
     spelled = "struct(array_join(slice(words, start + 1, 3), ' ') AS phrase, start)"
     return (
-        rows.selectExpr(
-            "*", f"sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (word, n) -> {hashed})) AS hashed"
-        )
-        .selectExpr(
-            "*", f"transform({_with_equal_neighbour('hashed', '({} >> 32)')}, entry -> int(entry & 2147483647)) AS alike"
-        )
+        rows.selectExpr("*", f"sort_array(transform({starts}, (word, n) -> {hashed})) AS hashed")
+        .selectExpr("*", f"transform({same_hash}, entry -> int(entry & {2**31 - 1})) AS alike")
         .selectExpr("*", f"sort_array(transform(alike, start -> {spelled})) AS spelled")
         .selectExpr("*", f"{_with_equal_neighbour('spelled', '{}.phrase')}.start AS repeated")
         .selectExpr("*", "size(array_distinct(flatten(transform(repeated, n -> array(n, n + 1, n + 2))))) AS covered")

@@ -13,6 +13,11 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|
 _DECLARED_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([\w-]+)"""
 
 
+def readable(text: Column | str) -> Column:
+    """A text that Python can take: empty for a null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text, unchanged and in order."""
     # Replacing and then cutting at one plain character is over twice as fast as cutting at a pattern.

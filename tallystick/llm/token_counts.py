@@ -11,12 +11,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.llm.bpe import tokenizer_input
 from tallystick.llm.frames import per_worker, stored, use_small_batches
 from tallystick.llm.hashing import MISSING, HashTable, hashes_of, run_offsets
+from tallystick.llm.text import readable
 from tallystick.llm.vocabulary import Vocabulary, read_tokenizer
 from tallystick.settings import Setting
 
@@ -26,6 +27,9 @@ CACHE_ENTRIES = 200_000
 # The number of summaries that one task merges.
 SUMMARIES_PER_MERGE = Setting("spark.tallystick.summariesPerMerge", 16)
 
+# Longer pre-tokens are left to the second tier, which bounds a summary in bytes as well as in entries.
+_MAX_TALLIED_BYTES = 128
+
 _SUMMARY = "pre_token string, occurrences bigint"
 
 
@@ -33,7 +37,8 @@ def _most_frequent(tallies: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.
     """Add up tallies in bounded memory, and keep the ``size`` most frequent pre-tokens."""
 
     def trimmed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        totals = pa.Table.from_batches(held).group_by("pre_token", use_threads=False).aggregate([("occurrences", "sum")])
+        by_pre_token = pa.Table.from_batches(held).group_by("pre_token", use_threads=False)
+        totals = by_pre_token.aggregate([("occurrences", "sum")])
         best = np.argsort(-totals["occurrences_sum"].to_numpy())[:size]
         return totals.take(best).rename_columns({"occurrences_sum": "occurrences"}).cast(held[0].schema).to_batches()
 
@@ -54,7 +59,8 @@ def frequent_pre_tokens(texts: DataFrame, vocabulary: Callable[[], Vocabulary],
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         pieces = chain.from_iterable(map(vocabulary().pre_tokens, batch["text"].to_pylist()))
         counted = pa.array(list(pieces), pa.string()).value_counts()
-        return pa.record_batch(counted.flatten(), names=["pre_token", "occurrences"])
+        short = pc.less_equal(pc.binary_length(counted.field("values")), _MAX_TALLIED_BYTES)
+        return pa.record_batch(counted.filter(short).flatten(), names=["pre_token", "occurrences"])
 
     summaries = stored(texts.mapInArrow(lambda batches: _most_frequent(map(tally, batches), size), _SUMMARY), "tallies")
     tasks = len(summaries.inputFiles())
@@ -109,8 +115,8 @@ def count_tokens(
     """
     spark, source = docs.sparkSession, read_tokenizer(tokenizer_path)
     use_small_batches(spark)
-    text = tokenizer_input("text")
-    frequent = frequent_pre_tokens(docs.select(text.alias("text")), per_worker(spark, Vocabulary, source), table_entries)
+    text = readable("text").alias("text")
+    frequent = frequent_pre_tokens(docs.select(text), per_worker(spark, Vocabulary, source), table_entries)
     table = HashTable.of(hashes_of(frequent), Vocabulary(source).encode(frequent)[1])
     counter = per_worker(spark, TokenCounter, source, *table, cache_entries)
 

@@ -33,7 +33,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def _intervals(rules: DataFrame) -> DataFrame:
-    """One row per distinct rule: its ``key``, its host's ``depth``, and as ``rule`` a struct that sorts by precedence."""
+    """One row per distinct rule: its ``key``, its host's ``depth``, and a struct ``rule`` that sorts by rank."""
     checked = f"if(verdict IN ('{ALLOW}', '{BLOCK}'), verdict, raise_error('a verdict is {ALLOW} or {BLOCK}'))"
     canonical = rules.select(
         ascii_lower("host").alias("host"),
@@ -112,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         "host": F.col("host"),
         "path": F.col("path"),
         "rule": F.col("rule.name"),
-        "verdict": F.expr(f"CASE WHEN rule IS NULL THEN '{default}' WHEN rule.blocks THEN '{BLOCK}' ELSE '{ALLOW}' END"),
+        "verdict": F.when(F.col("rule").isNull(), default).when(F.col("rule.blocks"), BLOCK).otherwise(ALLOW),
     }
     own = {name: F.col("row")[name] for name in pages.columns if name.lower() not in added}
     return judged.select(*(column.alias(name) for name, column in (own | added).items()))

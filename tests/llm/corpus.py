@@ -49,7 +49,7 @@ def edited(text: str, places: Iterable[int], mark: str = "x") -> str:
 def table(spark: SparkSession, rows: Iterable[tuple], key: str = "doc_id", text: str = "text") -> DataFrame:
     """A table of ids and texts in several partitions, with an extra column under every clashing name."""
     rows = list(rows)
-    columns = {key: pa.array([row[0] for row in rows], pa.int64()), text: pa.array([row[1] for row in rows], pa.string())}
+    columns = {key: pa.array([n for n, _ in rows], pa.int64()), text: pa.array([t for _, t in rows], pa.string())}
     extras = {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING_NAMES if name != key}
     return spark.createDataFrame(pa.table(columns | extras)).coalesce(3)
 

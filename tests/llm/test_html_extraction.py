@@ -98,7 +98,7 @@ def test_sample_pages(spark, sample_dir):
 def test_odd_rows(spark, model):
     paragraphs = [f"Paragraph {n} of a very long article 🙂." for n in range(20_000)]
     long = f"<nav><a href=/>Home</a></nav><article><p>{'<p>'.join(paragraphs)}</article><footer>End</footer>"
-    pages = [(1, None), (2, ""), (3, "<nav><a href=/>Home</a></nav>"), (3, "<nav><a href=/>Home</a></nav>"), (None, long)]
+    pages = [(1, None), (2, ""), *[(3, "<nav><a href=/>Home</a></nav>")] * 2, (None, long)]
     extracted = html_extraction.extract_main_text(table(spark, pages, "page_id", "html"), model)
     text = "\n\n".join(paragraphs)
     expected = Counter([(1, "", 0, "row"), (2, "", 0, "row"), *[(3, "", 0, "row")] * 2, (None, text, len(text), "row")])

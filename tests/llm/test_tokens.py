@@ -21,9 +21,11 @@ from tallystick.llm.merge_tree import Merges
 from tallystick.llm.vocabulary import STABLE_CHARACTERS, Vocabulary, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, bag, plans_run, prose, table
 
-WORD_FILE, BYTE_FILE = (os.path.join(os.environ["TOKENIZER_DIR"], f"{n}.json") for n in ("word_bpe_49k", "byte_bpe_50k"))
+WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "'", " ", "  ", "\n", "the", "aaa"]
-TEXTS = [*ODD_TEXTS, "it's <|endoftext|>x<|startoftext|> 123 e\u0301", "ab" * 30_000, "=" * 20_001, prose("long", 100_000)]
+TEXTS = [*ODD_TEXTS, "it's <|endoftext|>x<|startoftext|> 123 e\u0301"]
+TEXTS += ["ab" * 30_000, "=" * 20_001, prose("long", 100_000)]
 
 
 @pytest.fixture(scope="module", params=[WORD_FILE, BYTE_FILE], ids=os.path.basename)
