@@ -9,7 +9,8 @@ each wanted member is read as a *token*, whose first character tells its JSON ty
     anything else    the value as it was written, possibly followed by a double quote
 
 Nearly all messages are flat objects of plain values, and one pattern match checks such a message and
-yields all its tokens. Every other text goes to Spark's JSON parser, which costs about three times more.
+yields all its tokens. Every other text goes to Spark's JSON parser, which costs about three times more,
+or, if it might meet one of that parser's limits, to ``json_grammar``.
 """
 
 import string
@@ -18,12 +19,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallystick.functions.json_grammar import SAFE_DEPTH, SCALAR, exceeds_parser, top_level_members
 from tallystick.functions.times import event_time
 
-_SCALAR = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|null|true|false|NaN|-?Infinity"
 # The characters of ids, codes and times. Java tests a list of characters faster than a set of ranges.
 _PLAIN_TEXT = f"[{string.ascii_letters}{string.digits} _.:+/@-]*"
-_MAX_DEPTH = 900
 
 # How senders may spell numbers inside strings. Underscores may separate digits.
 _PADDING = r"\p{IsWhite_Space}*+"
@@ -38,7 +38,7 @@ def _flat_tokens(text: str, names: Sequence[str]) -> str:
 
     A group keeps its last match, so of a repeated name the last one counts.
     """
-    value = rf'"{_PLAIN_TEXT}(?=")|(?:{_SCALAR})(?!")'
+    value = rf'"{_PLAIN_TEXT}(?=")|(?:{SCALAR})(?!")'
     wanted = "".join(f'{name}": ?({value})|' for name in names)
     one_member = rf'"(?:{wanted}{_PLAIN_TEXT}": ?(?:{value}))"?+(?:, ?(?=")|(?=\}}))'
     pattern = rf"(?s)\A(?:(\{{)(?:{one_member})++\}}\z|.*+)"
@@ -53,11 +53,11 @@ def _parsed_tokens(text: str, object_type: str) -> str:
     ignores whatever follows the first value, so the text is also framed by a closing member, which is
     reached only if nothing follows. A message cannot supply that itself, as its names are all tokens.
     """
-    literal = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|({_SCALAR})(?!\s*+:)'
+    literal = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|({SCALAR})(?!\s*+:)'
     tokens = rf"""regexp_replace(try_validate_utf8({text}), r'{literal}', r'"$2\\"$1"')"""
     framed = f"""concat('{{"items":[', {tokens}, ',{{"closed":"yes"}}]}}')"""
     options = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-        'maxNestingDepth', '{_MAX_DEPTH}', 'columnNameOfCorruptRecord', 'broken')"""
+        'maxNestingDepth', '{SAFE_DEPTH + 2}', 'maxStringLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'broken')"""
     return f"""transform(
         array(from_json({framed}, 'items array<{object_type}>, broken string', {options})),
         frame -> CASE WHEN frame.broken IS NULL AND size(frame.items) = 2
@@ -73,7 +73,12 @@ def with_members(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
     names = list(dict.fromkeys(names))
     flat = ", ".join(f"""nullif(flat[{place}], '') AS `"{name}`""" for place, name in enumerate(names, 1))
     fields = "".join(f'`"{name}`: string, ' for name in names)
-    doc = f"""transform(array({_flat_tokens(text, names)}), flat -> if(flat[0] = '{{',
+    keys = ", ".join(f"""'"{name}'""" for name in names)
+    unlimited = f"""transform(array({top_level_members(text)}), found -> array_prepend(
+        transform(array({keys}), key -> get(found.value, int(array_position(found.key, key)) - 1)),
+        if(found IS NULL, '', '{{')))[0]"""
+    tokens = f"if({exceeds_parser(text)}, {unlimited}, {_flat_tokens(text, names)})"
+    doc = f"""transform(array({tokens}), flat -> if(flat[0] = '{{',
         struct({flat}, string(NULL) AS closed), {_parsed_tokens(text, f"struct<{fields}closed: string>")}))"""
     return rows.selectExpr("*", f"explode_outer({doc}) AS doc")
 
@@ -91,7 +96,8 @@ def json_shape(text: str) -> Column:
 
 def with_member_types(rows: DataFrame, text: str) -> DataFrame:
     """Add ``member_types``: the name and JSON type of every top-level member, null for a non-object."""
-    entries = f"reverse(map_entries({_parsed_tokens(text, 'map<string, string>')}))"
+    by_parser = f"reverse(map_entries({_parsed_tokens(text, 'map<string, string>')}))"
+    entries = f"if({exceeds_parser(text)}, {top_level_members(text)}, {by_parser})"
     last_of_each_name = """if(size(array_distinct(member_types.key)) = size(member_types), member_types,
         filter(member_types, (m, place) -> array_position(member_types.key, m.key) = place + 1))"""
     json_type = """CASE left(m.value, 1) WHEN '"' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean'
