@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallystick.functions.times import event_time, iso_text
 from tallystick.operators.keyed import aggregate, lookup, union_all
 from tallystick.operators.running import Ordering, max_so_far
+from tallystick.runtime import staged
 from tallystick.schemas import Feed, Feeds
 
 
@@ -39,7 +40,7 @@ def repeated_events(feeds: Feeds) -> DataFrame:
     stacked = union_all(rows.selectExpr("*", f"'{feed.stage}' AS stage") for feed, rows in feeds.described())
     events = stacked.where("event_id IS NOT NULL").selectExpr("*", "xxhash64(stage, event_id) AS id_hash")
     # Few ids repeat. Counting their hashes finds all that may, so only those rows are compared in full.
-    suspects = aggregate(events, ["id_hash"], copies="count(*)").where("copies > 1")
+    suspects = staged(aggregate(events, ["id_hash"], copies="count(*)").where("copies > 1"), "repeated-ids")
     variants = aggregate(
         lookup(events, suspects, ["id_hash"], "left_semi"),
         [name for name in stacked.columns if name not in ("seq", "arrived_at")],

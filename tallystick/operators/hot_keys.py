@@ -4,6 +4,7 @@ They are found from a sample, as in Spark's own range partitioning. The sample o
 work is spread. All rows are processed whatever it holds, and no result depends on it.
 """
 
+import random
 from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -15,7 +16,6 @@ from tallystick.settings import MIN_SLICE_ROWS
 MAX_CUTS = 16_384
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_SAMPLE_MERGE_TASKS = 8
 
 
 class Cut(NamedTuple):
@@ -44,15 +44,11 @@ def sample_cuts(rows: DataFrame, keys: Sequence[str], place: str = "0d") -> list
     slices = min(MAX_CUTS, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
     min_rows = MIN_SLICE_ROWS.value(spark)
     stride = min(_SAMPLES_PER_SLICE, min_rows)
-    # A sample at a fixed rate grows with the input, so a few tasks thin it out to a fixed size.
-    sample = (
-        rows.selectExpr(key_hash(keys), place)
-        .sample(stride / min_rows, seed=1)
-        .repartition(_SAMPLE_MERGE_TASKS)
-        .selectExpr("*", "rand(2) AS draw")
-        .orderBy("draw")
-        .limit(slices * stride)
-    )
-    points = sorted(Cut(*point[:2]) for point in sample.collect())
+    places, size, rate = rows.selectExpr(key_hash(keys), place), slices * stride, stride / min_rows
+    sample = places.sample(rate, seed=1).take(2 * size)
+    # That scan ends early on a large input, which is then counted and sampled at the rate that its size allows.
+    if len(sample) == 2 * size:
+        sample = places.sample(min(rate, size / places.count()), seed=1).take(2 * size)
+    points = sorted(Cut(*point) for point in random.Random(2).sample(sample, min(size, len(sample))))
     by_key = (list(group) for _, group in groupby(points, key=lambda point: point.key))
     return [cut for group in by_key for cut in group[stride::stride]]

@@ -109,16 +109,19 @@ def fills(orders: DataFrame, executions: DataFrame) -> DataFrame:
     totals = aggregate(
         union_all([counted(approved_orders(orders), "ordered"), counted(sound, "executed")]),
         ["trade_id", "asset"],
-        ordered_quantity="try_sum(coalesce(ordered, 0))",
-        executed_quantity="try_sum(coalesce(executed, 0))",
+        ordered="sum(cast(coalesce(ordered, 0) AS decimal(38, 0)))",
+        executed="sum(cast(coalesce(executed, 0) AS decimal(38, 0)))",
     )
     return totals.selectExpr(
-        "*",
-        """CASE WHEN ordered_quantity = 0 THEN 'UNORDERED'
-                WHEN executed_quantity = 0 THEN 'UNFILLED'
-                WHEN executed_quantity < ordered_quantity THEN 'PARTIAL'
-                WHEN executed_quantity = ordered_quantity THEN 'FILLED'
-                WHEN executed_quantity > ordered_quantity THEN 'OVERFILLED' END AS fill_status""",
+        "trade_id",
+        "asset",
+        "try_cast(ordered AS bigint) AS ordered_quantity",
+        "try_cast(executed AS bigint) AS executed_quantity",
+        """CASE WHEN ordered = 0 THEN 'UNORDERED'
+                WHEN executed = 0 THEN 'UNFILLED'
+                WHEN executed < ordered THEN 'PARTIAL'
+                WHEN executed = ordered THEN 'FILLED'
+                ELSE 'OVERFILLED' END AS fill_status""",
     )
 
 

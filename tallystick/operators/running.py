@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallystick.operators.hot_keys import is_cut, key_hash, sample_cuts
 from tallystick.operators.keyed import aggregate
-from tallystick.runtime import checkpointed
+from tallystick.runtime import checkpointed, shared_folder
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -151,6 +151,8 @@ class Ordering:
 
     def stable(self, rows: DataFrame) -> DataFrame:
         """Checkpoint rows that are costly to compute if ``scan`` is going to read them twice."""
+        # A missing shared folder should fail a small trial, and not only the first large run.
+        shared_folder(rows.sparkSession)
         return checkpointed(rows) if self.cuts else rows
 
     def scan(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:

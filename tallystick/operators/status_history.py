@@ -13,7 +13,7 @@ def _status_changes(events: DataFrame, ordering: Ordering, **measures: Measure)
     """The events after which a trade's status differs from ``from_status``, its status before."""
     results = results_after_each(events, ordering=ordering)
     kept = {"trade_id", *ARRIVAL_ORDER, "stage", "arrived_at", "reconciliation_status", "_slice"}
-    narrow = results.selectExpr(*(name for name in results.columns if name in kept))
+    narrow = ordering.stable(results.selectExpr(*(name for name in results.columns if name in kept)))
     compared = ordering.scan(narrow, from_status=previous("reconciliation_status"), **measures)
     return compared.where("from_status IS DISTINCT FROM reconciliation_status")
 
