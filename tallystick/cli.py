@@ -4,6 +4,7 @@ Every public function of the plan modules is a job, and its parameters are the j
 """
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -58,11 +59,14 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--output", dest="output_dir", required=True, help="folder for the job's tables")
     elif parameter.name == "pace":
         parser.add_argument("--interval", help="keep running, with a batch every e.g. '10 seconds'")
-        parser.add_argument("--files-per-batch", type=int, help="most files of each input in one batch")
-    elif parameter.name == "log":
+        parser.add_argument("--rows-per-batch", type=int, help="batch size of a job that needs its rows in order")
+        parser.add_argument("--files-per-batch", type=int, help="batch size, for each input, of any other job")
+        parser.add_argument("--skip-late", action="store_true", help="set late rows aside instead of failing")
+    elif parameter.name in ("log", "target"):
         source = parser.add_mutually_exclusive_group()
-        source.add_argument("--log", nargs="+", metavar="FOLDER", help="read the messages in these folders")
-        source.add_argument("--kafka", metavar="SERVERS", help="read and publish messages through Kafka")
+        if parameter.name == "log":
+            source.add_argument("--log", nargs="+", metavar="FOLDER", help="read the messages in these folders")
+        source.add_argument("--kafka", metavar="SERVERS", help="exchange messages through Kafka")
         parser.add_argument("--kafka-option", **_PAIRS, metavar="NAME=VALUE", help="an option of the connector")
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
@@ -92,11 +96,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     if not dict(options["table"]).keys() <= INPUT_TABLES.keys():
         parser.error(f"--table takes one of {', '.join(INPUT_TABLES)}")
-    options["pace"] = Pace(options.get("interval"), options.get("files_per_batch"))
+    paced = {field.name: options.get(field.name) for field in dataclasses.fields(Pace)}
+    options["pace"] = Pace(**{name: value for name, value in paced.items() if value is not None})
     if options.get("log"):
         options["log"] = FileLog(*options["log"])
     elif options.get("kafka"):
-        options["log"] = KafkaLog(options["kafka"], dict(options["kafka_option"]))
+        options["log"] = options["target"] = KafkaLog(options["kafka"], dict(options["kafka_option"]))
     locations = {LOCATION_SETTING.format(table=table): path for table, path in options["table"]}
     options["spark"] = build_session(dict(options["conf"]) | locations)
 

@@ -1,7 +1,9 @@
 """The few file operations that jobs need, on whichever file system the cluster uses."""
 
+import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -42,6 +44,14 @@ class Folder:
         prefix = f"{label}="
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._system.open(self._child(name))) as file:
+            return bytes(file.readAllBytes())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        with closing(self._system.create(self._child(name), False)) as file:
+            file.write(content)
+
     def publish(self, label: str, number: int, write: Callable[[str], object]) -> None:
         """Let ``write`` fill a hidden folder, then rename that to ``<label>=<number>`` in one step."""
         hidden, name = f"_writing-{uuid.uuid4().hex}", f"{label}={number}"
@@ -49,3 +59,29 @@ class Folder:
         # If the target exists, Hadoop moves the source inside it, where its name still hides it.
         if not self._system.rename(self._child(hidden), self._child(name)) or self.contains(f"{name}/{hidden}"):
             raise FileExistsError(f"could not publish {self.path}/{name}: another writer may have taken it")
+
+
+class Notes:
+    """Small numbered JSON objects in a folder, each written once and in one step."""
+
+    _LABEL, _FILE = "note", "note.json"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+
+    def get(self, number: int) -> dict | None:
+        name = f"{self._LABEL}={number}/{self._FILE}"
+        return json.loads(self._folder.read_bytes(name)) if self._folder.contains(name) else None
+
+    def newest(self) -> dict | None:
+        numbers = self._folder.numbers(self._LABEL)
+        return self.get(numbers[-1]) if numbers else None
+
+    def put(self, number: int, note: dict) -> None:
+        """Store a note, unless its number already has one."""
+
+        def write(path: str) -> None:
+            Folder(self._spark, path).write_bytes(self._FILE, json.dumps(note).encode())
+
+        if self.get(number) is None:
+            self._folder.publish(self._LABEL, number, write)

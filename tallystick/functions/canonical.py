@@ -2,7 +2,8 @@
 
 It has no white space, members sorted by code point at every depth, only ASCII characters, and the
 shortest spelling of every double. Spark's ``to_json`` differs in exponents (``1.0E7``), in NaN and in
-escapes, so arbitrary JSON is rewritten by Python's ``json`` module, one Arrow batch at a time.
+escapes. Nearly all payloads are flat objects whose values are spelled canonically already, and the JVM
+only sorts their members. The others are rewritten by Python's ``json`` module, one Arrow batch at a time.
 """
 
 import json
@@ -10,25 +11,69 @@ import sys
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 _LAYOUT = {"sort_keys": True, "separators": (",", ":"), "check_circular": False}
 
+# Spellings that are their own canonical form. A decimal of up to 15 digits is the shortest for its double.
+# A name has only characters above the double quote, so that members sort as their names do.
+_NAME = r'"[#-\[\]-~]*+"'
+_STRING = r'"(?:[\]-~#-\[ !]++|\\["\\bfnrt]|\\u(?!00[0-7])[0-9a-f]{4})*+"'
+_DECIMAL = r"-?(?![\d.]{17})(?:[1-9]\d*+\.|0\.(?!0000))(?:\d*[1-9]|0)"
+_VALUE = rf"{_STRING}|{_DECIMAL}|0|-?[1-9]\d*+|null|true|false|NaN|-?Infinity"
+_NEXT_MEMBER = rf"(?s)\G(?:(?:\A\{{|(?!\A), ?)({_NAME}:) ?({_VALUE})(?:(?=,)|\}}\z)|.++)"
 
-def canonical_json(text: Column | str) -> Column:
-    """JSON text in canonical form; null if the text is not JSON."""
 
+def _sorted_members(text: str) -> str:
+    """SQL for a one-element array: the canonical form of a flat object of canonical values, else null.
+
+    One pass puts each member on a line. Whatever it cannot read becomes an empty line, which then shares
+    its name, as a repeated member would, with the empty line at the end.
+    """
+    lines = f"sort_array(split(regexp_replace(nullif({text}, ''), r'{_NEXT_MEMBER}', '$1$2\n'), '\n'))"
+    names = """transform(lines, line -> substring_index(line, '"', 2))"""
+    joined = "concat('{', array_join(slice(lines, 2, size(lines)), ','), '}')"
+    return f"transform(array({lines}), lines -> if(size(array_distinct({names})) = size(lines), {joined}, NULL))"
+
+
+def _rewritten_by_python(text: Column) -> Column:
     # Nested functions travel to executors by value, so workers need not import this package.
     def rewrite(texts: pa.Array) -> pa.Array:
         sys.set_int_max_str_digits(0)
         decode, encode = json.JSONDecoder().decode, json.JSONEncoder(**_LAYOUT).encode
 
+        def at_any_depth(one: str) -> str:
+            """The module's fast code recurses on the machine's stack, but its plain scanner only on the heap."""
+            decoder, usual_limit = json.JSONDecoder(), sys.getrecursionlimit()
+            decoder.scan_once = json.scanner.py_make_scanner(decoder)
+            sys.setrecursionlimit(min(usual_limit + 2 * len(one), 2**31 - 1))
+            try:
+                pending, written = [("", decoder.decode(one))], []
+            finally:
+                sys.setrecursionlimit(usual_limit)
+            while pending:
+                match pending.pop():
+                    case (lead, dict(members)):
+                        brackets, parts = "{}", [(f"{encode(name)}:", members[name]) for name in sorted(members)]
+                    case (lead, list(elements)):
+                        brackets, parts = "[]", [("", element) for element in elements]
+                    case (lead, *scalar):
+                        written += [lead, *map(encode, scalar)]
+                        continue
+                written += [lead, brackets[0]]
+                parts[1:] = [(f",{label}", value) for label, value in parts[1:]]
+                pending += [(brackets[1],), *reversed(parts)]
+            return "".join(written)
+
         def rewritten(one: bytes | None) -> str | None:
             try:
-                return encode(decode(one.decode())) if one else None
-            except (ValueError, RecursionError):
+                try:
+                    return encode(decode(one.decode())) if one else None
+                except RecursionError:
+                    return at_any_depth(one.decode())
+            except ValueError:
                 return None
 
         return pa.array(map(rewritten, texts.cast(pa.large_binary()).to_pylist()), pa.string())
@@ -36,6 +81,14 @@ def canonical_json(text: Column | str) -> Column:
     return F.arrow_udf(rewrite, StringType())(text)
 
 
+def with_canonical(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add column ``name``: the JSON of the SQL expression ``text`` in canonical form; null if it is not JSON."""
+    # A generator keeps the optimizer from copying the work into each place that uses its result.
+    tried = rows.selectExpr("*", f"explode_outer({_sorted_members(text)}) AS _sorted")
+    left_over = F.expr(f"if(_sorted IS NULL, {text}, NULL)")
+    return tried.withColumn(name, F.coalesce("_sorted", _rewritten_by_python(left_over))).drop("_sorted")
+
+
 def canonical_record(columns: Mapping[str, str]) -> Column:
     """The canonical JSON object of the non-null values among string, bigint and double columns.
 

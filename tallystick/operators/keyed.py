@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystick.operators.hot_keys import Cut, is_cut, key_hash, sample_cuts
 
-MAX_BROADCAST_HASHES = 2_000_000
+_SCREEN_CELL_BITS = 21
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -69,17 +69,19 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrowed_to(history: DataFrame, wanted: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
+def narrowed_to(history: DataFrame, wanted: DataFrame, cell_bits: int = _SCREEN_CELL_BITS) -> DataFrame:
     """The rows of ``history`` whose keys, the columns of ``wanted``, may be among those wanted.
 
-    Keys are compared by a 64-bit hash, so a stray row is possible but no wanted row is missed. Up to
-    ``limit`` hashes are broadcast, and a small batch then costs the history a scan but no shuffle.
+    The wanted keys are broadcast as a Bloom filter of at most ``2 ** cell_bits`` cells of 64 bits, so the
+    history is never shuffled. No wanted row is missed. Of the other keys, about one in ten thousand slips
+    through for a million wanted ones, and one in fifteen for twenty million.
     """
-    hashed = f"{key_hash(wanted.columns)} AS _key_hash"
-    hashes = wanted.selectExpr(hashed).distinct()
-    if wanted.count() <= limit:
-        hashes = F.broadcast(hashes)
-    return history.selectExpr("*", hashed).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+    hashed = key_hash(wanted.columns)
+    cell = f"shiftrightunsigned({hashed}, {64 - cell_bits}) AS _cell"
+    bits = " | ".join(f"shiftleft(1L, shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+    screen = aggregate(wanted, [F.expr(cell)], _bits=f"bit_or({bits})")
+    screened = history.selectExpr("*", cell).join(F.broadcast(screen), "_cell")
+    return screened.where(f"(({bits}) & ~_bits) = 0").drop("_cell", "_bits")
 
 
 def top_per_key(

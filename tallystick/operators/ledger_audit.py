@@ -6,12 +6,14 @@ even a single chain is audited in parallel, although it had to be written in seq
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallystick.functions.canonical import canonical_json, entry_hash
+from tallystick.functions.canonical import entry_hash, with_canonical
 from tallystick.functions.json_members import member, with_members
-from tallystick.operators.keyed import aggregate, last_per_key, lookup, union_all
-from tallystick.operators.ledger_entries import ENVELOPE
+from tallystick.operators.keyed import aggregate, last_per_key, lookup, narrowed_to, union_all
+from tallystick.operators.ledger_entries import ENVELOPE, bucket_chain
 from tallystick.operators.running import Ordering, count_so_far, last_so_far, previous, running, total
+from tallystick.runtime import checkpointed
 from tallystick.schemas import CHAIN_HEAD
 
 FAULT = {
@@ -32,11 +34,11 @@ def with_hash_check(ledger: DataFrame, canonical: bool = False) -> DataFrame:
     """Add ``expected_hash``, null for a payload that is not JSON, and ``hash_wrong``.
 
     Set ``canonical`` if the payloads were stored in canonical form, as this library stores them. They
-    are then hashed as they stand, without Python, and any change to their text is a fault.
+    are then hashed as they stand, and any change to their text is a fault.
     """
-    expected = entry_hash("previous_hash", "payload" if canonical else canonical_json("payload"))
-    return ledger.withColumn("expected_hash", expected).selectExpr(
-        "*", "expected_hash IS DISTINCT FROM event_hash AS hash_wrong"
+    rows = ledger.withColumn("hashed", F.col("payload")) if canonical else with_canonical(ledger, "payload", "hashed")
+    return rows.withColumn("expected_hash", entry_hash("previous_hash", "hashed")).selectExpr(
+        "* EXCEPT (hashed)", "expected_hash IS DISTINCT FROM event_hash AS hash_wrong"
     )
 
 
@@ -110,16 +112,21 @@ def wrong_hashes(ledger: DataFrame, canonical: bool = False) -> DataFrame:
 
 def rewritten_payloads(ledger: DataFrame) -> DataFrame:
     """Each payload in canonical form, and whether that differs from the stored text."""
-    return ledger.withColumn("canonical_payload", canonical_json("payload")).selectExpr(
+    return with_canonical(ledger, "payload", "canonical_payload").selectExpr(
         "ledger_id", "canonical_payload", "canonical_payload <> payload AS changed"
     )
 
 
-def envelope_differences(ledger: DataFrame) -> DataFrame:
-    """The unhashed columns that disagree with the payload, in a ledger with one chain per customer."""
+def envelope_differences(ledger: DataFrame, chains: int = 0) -> DataFrame:
+    """The unhashed columns that disagree with the payload.
+
+    The ledger has one chain per customer or, given their number, ``chains`` that are filled by event id.
+    """
     sources = {**{name: name for name in ENVELOPE}, "chain_id": "customer_id"}
     parsed = with_members(ledger, "payload", sources.values())
     sent = parsed.withColumns({f"sent_{column}": member(name) for column, name in sources.items()})
+    if chains:
+        sent = sent.withColumn("sent_chain_id", bucket_chain(chains, "sent_event_id"))
     compared = ", ".join(f"'{column}', {column}, sent_{column}" for column in sources)
     return (
         sent.selectExpr(
@@ -171,14 +178,21 @@ def anchor_findings(ledger: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 def verdicts_since_anchors(ledger: DataFrame, anchors: DataFrame, canonical: bool = False) -> DataFrame:
-    """Verify only the rows after each chain's newest anchor. ``head`` is the last row checked."""
+    """Verify only the rows after each chain's newest anchor. ``head`` is the last row checked.
+
+    Those rows are found from the id columns alone. Payloads are then read from the lowest such id on,
+    screened, and hashed where they lie, so none is shuffled.
+    """
     newest = last_per_key(anchors, ["chain_id"], "struct(ledger_id, saved_at, event_hash)").selectExpr(
         "chain_id", "ledger_id AS anchor_ledger_id", "event_hash AS anchor_hash"
     )
     ordering = chain_order(ledger)
-    anchored = lookup(ledger, newest, ["chain_id"], salt_by="ledger_id", cuts=ordering.cuts)
-    recent = anchored.where("coalesce(ledger_id > anchor_ledger_id, true)")
-    judged = with_fault(with_link_check(with_hash_check(recent, canonical), ordering, "anchor_hash"))
+    ids = ["chain_id", "ledger_id"]
+    anchored = lookup(ledger.select(*ids), newest, ["chain_id"], salt_by="ledger_id", cuts=ordering.cuts)
+    due = checkpointed(anchored.where("coalesce(ledger_id > anchor_ledger_id, true)").select(*ids, "anchor_hash"))
+    recent = narrowed_to(ledger.where(F.col("ledger_id") >= due.agg(F.min("ledger_id")).first()[0]), due.select(*ids))
+    hashed = with_hash_check(recent, canonical).drop("payload").join(due, ids)
+    judged = with_fault(with_link_check(ordering.stable(hashed), ordering, "anchor_hash"))
     checked = aggregate(
         judged, ["chain_id"], row_count="count(*)", fault="min(fault)", head="max(struct(ledger_id, event_hash))"
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.functions.canonical import canonical_json, canonical_record
+from tallystick.functions.canonical import canonical_record, with_canonical
 from tallystick.functions.times import from_utc_clock
 from tallystick.operators.keyed import aggregate, first_per_key, lookup, union_all
 from tallystick.operators.messages import decode, usable
@@ -14,14 +14,14 @@ from tallystick.schemas import ORDER
 
 # The members of a payload that the ledger repeats as columns. No hash covers these columns.
 ENVELOPE = ("event_id", "event_type", "source_network", "validation_status", "rejection_reason")
-ENTRY_MEMBERS = dict.fromkeys((*ENVELOPE, "customer_id"), "string")
+ENTRY_MEMBERS = dict.fromkeys((*ENVELOPE, "customer_id", "trade_id"), "string")
 
 
-def bucket_chain(chains: int) -> Column:
+def bucket_chain(chains: int, event_id: str = "event_id") -> Column:
     """A chain id that spreads entries evenly. Keep ``chains`` fixed for the life of a ledger."""
     if chains < 1:
         raise ValueError(f"a ledger needs at least one chain, not {chains}")
-    return F.expr(f"string(pmod(bigint(conv(left(sha2(event_id, 256), 8), 16, 10)), {chains}))")
+    return F.expr(f"string(pmod(bigint(conv(left(sha2({event_id}, 256), 8), 16, 10)), {chains}))")
 
 
 def decode_entries(messages: DataFrame, required: Sequence[str] = ("event_id",)) -> DataFrame:
@@ -34,13 +34,13 @@ def _entries(rows: DataFrame, chain: Column, payload: Column) -> DataFrame:
     defaults = {**ORDER.defaults, "validation_status": "APPROVED"}
     envelope = (f"coalesce({name}, '{defaults[name]}') AS {name}" if name in defaults else name for name in ENVELOPE)
     shaped = rows.withColumns({"chain_id": chain, "payload": payload})
-    return shaped.selectExpr("seq", "chain_id", *envelope, "payload")
+    return shaped.selectExpr("seq", "trade_id", "chain_id", *envelope, "payload")
 
 
 def entries_from_messages(decoded: DataFrame, chain: Column) -> DataFrame:
     """One entry for the first usable message of each event id. The payload is the whole message."""
     firsts = first_per_key(usable(decoded).selectExpr("seq", *ENTRY_MEMBERS, "msg_value"), ["event_id"])
-    return _entries(firsts, chain, canonical_json("msg_value"))
+    return _entries(with_canonical(firsts, "msg_value", "payload"), chain, F.col("payload"))
 
 
 def entries_from_orders(approved: DataFrame, chain: Column) -> DataFrame:
@@ -71,22 +71,25 @@ def append_decisions(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def _with_content_digest(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Replace a column of JSON by the SHA-256 of its canonical form, which is all that a comparison needs."""
+    return with_canonical(rows, text, name).withColumn(name, F.unhex(F.sha2(name, 256))).drop(text)
+
+
 def completeness_findings(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Where the approved topic and the ledger disagree during the period that both cover."""
+    """Where the approved topic and the ledger disagree during the period that both cover. No text is shuffled."""
     sent = usable(decode(messages, {"event_id": "string"}, ["event_id"], keep_text=True))
-    sent = first_per_key(sent.selectExpr("event_id", "seq", "arrived_at", "msg_value"), ["event_id"])
+    sent = _with_content_digest(sent.select("event_id", "seq", "arrived_at", "msg_value"), "msg_value", "sent")
     written = ledger.withColumn("written_at", from_utc_clock("created_at"))
-    recorded = written.selectExpr("event_id", "ledger_id", "chain_id", "written_at", "payload")
-    pairs = sent.join(first_per_key(recorded, ["event_id"], "ledger_id"), "event_id", "full")
-    # Texts are rewritten only where there are two of them and they differ as written.
-    in_doubt = F.expr("msg_value <> payload")
-    sent_form, recorded_form = (canonical_json(F.when(in_doubt, F.col(name))) for name in ("msg_value", "payload"))
+    recorded = written.select("event_id", "ledger_id", "chain_id", "written_at", "payload")
+    recorded = first_per_key(_with_content_digest(recorded, "payload", "recorded"), ["event_id"], "ledger_id")
+    pairs = first_per_key(sent, ["event_id"]).join(recorded, "event_id", "full")
     ledger_end = written.agg(F.max("written_at")).scalar()
     topic_start = messages.agg(F.min("arrived_at")).scalar()
     finding = (
         F.when(F.expr("ledger_id IS NULL") & (F.col("arrived_at") <= ledger_end), "MISSING")
         .when(F.expr("seq IS NULL") & (F.col("written_at") >= topic_start), "UNEXPECTED")
-        .when(~sent_form.eqNullSafe(recorded_form), "DIFFERENT")
+        .when(F.expr("seq IS NOT NULL AND ledger_id IS NOT NULL AND sent IS DISTINCT FROM recorded"), "DIFFERENT")
     )
     findings = pairs.select("event_id", finding.alias("finding"), "seq", "ledger_id", "chain_id")
     return findings.where("finding IS NOT NULL")

@@ -9,6 +9,7 @@ from tallystick.operators.keyed import aggregate, lookup
 from tallystick.operators.ledger_audit import chain_order, with_hash_check, with_link_check
 from tallystick.operators.running import count_so_far, max_so_far, previous
 from tallystick.runtime import checkpointed
+from tallystick.schemas import CHAIN_HEAD
 
 _LINKS = ("chain_id", "ledger_id", "previous_hash", "event_hash")
 _TREE_LEVELS_PER_PASS = 10
@@ -106,8 +107,19 @@ def link_walk(ledger: DataFrame) -> DataFrame:
     )
 
 
+def numbered_leaves(ledger: DataFrame) -> DataFrame:
+    """Each row's id and stored hash, with its ``place`` in its chain, counted from 1."""
+    rows = ledger.select(*CHAIN_HEAD)
+    return chain_order(rows).scan(rows, place=count_so_far()).drop("_slice")
+
+
 def merkle_roots(ledger: DataFrame, levels_per_pass: int = _TREE_LEVELS_PER_PASS) -> DataFrame:
-    """The root of a binary hash tree over each chain's stored hashes. An unpaired node moves up as it is.
+    """The root of a binary hash tree over each chain's stored hashes."""
+    return tree_roots(numbered_leaves(ledger), levels_per_pass)
+
+
+def tree_roots(leaves: DataFrame, levels_per_pass: int = _TREE_LEVELS_PER_PASS) -> DataFrame:
+    """The root of the tree over each chain's ``numbered_leaves``. An unpaired node moves up as it is.
 
     An aligned block of ``2 ** levels_per_pass`` nodes is a subtree of its own. Each pass gathers such
     blocks, whose size is fixed, and reduces each of them to one node of the next pass.
@@ -115,9 +127,8 @@ def merkle_roots(ledger: DataFrame, levels_per_pass: int = _TREE_LEVELS_PER_PASS
     pair_up = """transform(sequence(0, size(nodes) - 1, 2),
         i -> coalesce(sha2(concat(nodes[i], get(nodes, i + 1)), 256), nodes[i]))"""
     block = "sort_array(collect_list(struct(place, root_hash))).root_hash"
-    numbered = chain_order(ledger).scan(ledger, place=count_so_far())
-    nodes = numbered.selectExpr("chain_id", "place - 1 AS place", "1L AS leaf_count", "event_hash AS root_hash")
-    for _ in range(0, max(longest_chain(ledger) - 1, 0).bit_length(), levels_per_pass):
+    nodes = leaves.selectExpr("chain_id", "place - 1 AS place", "1L AS leaf_count", "event_hash AS root_hash")
+    for _ in range(0, max(longest_chain(leaves) - 1, 0).bit_length(), levels_per_pass):
         nodes = aggregate(
             nodes.selectExpr("*", f"shiftright(place, {levels_per_pass}) AS block_no"),
             ["chain_id", "block_no"],

@@ -33,6 +33,12 @@ def breaks_schema(feed: Feed) -> Column:
     return ~F.expr(" AND ".join(_is_sound(feed, name) for name in feed.members))
 
 
+def first_faulty_field(feed: Feed) -> Column:
+    """The first field of such a message that breaks the schema: ``$`` for a non-object, null if none does."""
+    fields = " ".join(f"WHEN NOT ({_is_sound(feed, name)}) THEN '{name}'" for name in feed.members)
+    return F.expr(f"CASE WHEN doc IS NULL THEN '$' {fields} END")
+
+
 def schema_faults(messages: DataFrame, feed: Feed) -> DataFrame:
     """One row per message and field that breaks the feed's schema; field ``$`` for a non-object."""
     problems = {

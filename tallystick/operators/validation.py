@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystick.functions.json_members import is_absent, joined_objects
 from tallystick.operators.keyed import aggregate
-from tallystick.operators.messages import breaks_schema, with_typed_members
+from tallystick.operators.messages import first_faulty_field, with_typed_members
 from tallystick.operators.running import count_so_far, running
 from tallystick.schemas import APPROVED_TOPIC, ORDER, REJECTED_TOPIC
 
@@ -90,12 +90,13 @@ def route_order_messages(messages: DataFrame, rules: Sequence[Rule] | None = Non
     """Validate raw order messages and address each to the approved or the rejected topic.
 
     The message goes on as it was received, with the verdict added. Loose numbers are read only to
-    check it, because the ledger must hash what the sender wrote.
+    check it, because the ledger must hash what the sender wrote. ``faulty_field`` names what broke the
+    schema, if anything did; it is not part of the message.
     """
-    orders = with_typed_members(messages, ORDER.members)
+    orders = with_typed_members(messages, ORDER.members).withColumn("faulty_field", first_faulty_field(ORDER))
     verdict = "to_json(struct(validation_status, rejection_reason), map('ignoreNullFields', 'true'))"
     stamped = F.when(F.expr("doc IS NOT NULL"), joined_objects("msg_value", "verdict"))
-    judged = _with_verdict(orders, rejection_reason(rules, breaks_schema(ORDER)))
+    judged = _with_verdict(orders, rejection_reason(rules, F.col("faulty_field").isNotNull()))
     return judged.selectExpr("*", f"{verdict} AS verdict").select(
         "seq",
         F.expr(f"if(rejection_reason IS NULL, '{APPROVED_TOPIC}', '{REJECTED_TOPIC}') AS topic"),
@@ -104,6 +105,7 @@ def route_order_messages(messages: DataFrame, rules: Sequence[Rule] | None = Non
         "arrived_at",
         "validation_status",
         "rejection_reason",
+        "faulty_field",
     )
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystick.operators import ledger_audit, ledger_entries, ledger_forensics
+from tallystick.operators import ledger_audit, ledger_copies, ledger_entries, ledger_forensics
 from tallystick.runtime import fresh_folder
 from tallystick.schemas import ANCHOR, APPROVED_TOPIC
+from tallystick.sources.database import configured_database
 from tallystick.sources.inputs import read_table
 from tallystick.sources.message_log import read_topics
 from tallystick.sources.tables import AppendTable, save_version
@@ -14,9 +15,17 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_events")
 
 
-def ledger_verifier_job(spark: SparkSession, data_dir: str, canonical: bool = False) -> DataFrame:
-    """Verify the whole ledger, and report each chain as valid or name its first fault."""
-    return ledger_audit.verdicts(_ledger(spark, data_dir), canonical)
+def ledger_verifier_job(
+    spark: SparkSession, data_dir: str, canonical: bool = False, in_database: bool = False
+) -> DataFrame:
+    """Verify the whole ledger, and report each chain as valid or name its first fault.
+
+    With ``in_database``, the ledger is read where it lies in the configured database.
+    """
+    if not in_database:
+        return ledger_audit.verdicts(_ledger(spark, data_dir), canonical)
+    with configured_database(spark) as database:
+        return ledger_audit.verdicts(database.read(), canonical)
 
 
 def ledger_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +38,12 @@ def ledger_hash_check(spark: SparkSession, data_dir: str, canonical: bool = Fals
     return ledger_audit.wrong_hashes(_ledger(spark, data_dir), canonical)
 
 
-def ledger_envelope_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find edits to the columns that no hash covers, by comparing them with the payload."""
-    return ledger_audit.envelope_differences(_ledger(spark, data_dir))
+def ledger_envelope_check(spark: SparkSession, data_dir: str, chains: int = 0) -> DataFrame:
+    """Find edits to the columns that no hash covers, by comparing them with the payload.
+
+    Give the number of ``chains`` of a ledger whose chains are evenly filled and not one per customer.
+    """
+    return ledger_audit.envelope_differences(_ledger(spark, data_dir), chains)
 
 
 def ledger_anchor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +94,8 @@ def ledger_link_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_merkle_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each chain into one tree hash, by which two holders can compare their copies."""
     return ledger_forensics.merkle_roots(_ledger(spark, data_dir))
+
+
+def ledger_copy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the ledger with a second holder's copy by tree hashes, and name each chain's first difference."""
+    return ledger_copies.copy_differences(_ledger(spark, data_dir), read_table(spark, data_dir, "ledger_replica"))

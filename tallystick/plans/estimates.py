@@ -7,7 +7,7 @@ from tallystick.operators.keyed import aggregate
 from tallystick.operators.messages import decode, usable
 from tallystick.runtime import fresh_folder
 from tallystick.schemas import APPROVED_TOPIC, ORDER
-from tallystick.sources.inputs import read_feeds, read_table
+from tallystick.sources.inputs import read_feeds, read_log, read_table
 from tallystick.sources.message_log import read_topics
 from tallystick.sources.tables import save_version
 
@@ -26,7 +26,7 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.003) -> DataFrame:
     """Find the message keys that carry an outsized share of their topic."""
-    return sketches.hot_keys(read_table(spark, data_dir, "topic_messages"), min_share)
+    return sketches.hot_keys(read_log(spark, data_dir), min_share)
 
 
 def approx_stage_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

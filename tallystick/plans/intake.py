@@ -9,8 +9,8 @@ from tallystick.operators import feed_quality, log_health, messages, validation
 from tallystick.operators.keyed import union_all
 from tallystick.runtime import cached, fresh_folder, together
 from tallystick.schemas import CUSTODY, EXECUTION, ORDER, SETTLEMENT, Feed
-from tallystick.sources.inputs import read_feeds, read_table
-from tallystick.sources.message_log import read_topics
+from tallystick.sources.inputs import read_feeds, read_log, read_table
+from tallystick.sources.message_log import KafkaLog, read_topics
 from tallystick.sources.tables import save_version
 
 
@@ -50,16 +50,21 @@ def event_normalize(spark: SparkSession, data_dir: str, output_dir: str | None =
     return union_all(written).selectExpr("stage", "seq", "trade_id", *envelope)
 
 
-def keyed_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def keyed_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: KafkaLog | None = None
+) -> DataFrame:
     """Write the typed feeds as JSON messages keyed by trade id, in one folder per topic.
 
-    Files hold consecutive ranges of ``seq``, which keeps every key in order without gathering it.
+    Files hold consecutive ranges of ``seq``, which keeps every key in order without gathering it. Given a
+    Kafka ``target``, the written messages are also sent there.
     """
     folder = output_dir or fresh_folder(spark, "keyed-publish")
     feeds = read_feeds(spark, data_dir)
     encoded = (messages.encode_events(rows.repartitionByRange("seq"), feed) for feed, rows in feeds.described())
     in_order = union_all(encoded).sortWithinPartitions("topic", "seq")
     stored = save_version(in_order, f"{folder}/topic_messages", partition_by=["topic"])
+    if target:
+        target.publish(stored)
     return stored.selectExpr("topic", "seq", "msg_key", "msg_value", "members")
 
 
@@ -103,7 +108,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the log's topics and how far each reaches, which is what a replay from the start would cover."""
-    return log_health.topic_extents(read_table(spark, data_dir, "topic_messages"))
+    return log_health.topic_extents(read_log(spark, data_dir))
 
 
 def topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_silences(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
     """Find outages: the long stretches in which a topic received nothing."""
-    return log_health.silences(read_table(spark, data_dir, "topic_messages"), minutes * 60)
+    return log_health.silences(read_log(spark, data_dir), minutes * 60)
 
 
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,9 @@ def _streams(spark: SparkSession, data_dir: str, pace: Pace, *feeds: Feed) -> li
     return [stream_table(spark, data_dir, feed.table, pace.files_per_batch) for feed in feeds]
 
 
-def _streams_in_step(spark: SparkSession, data_dir: str, pace: Pace, *feeds: Feed) -> list[DataFrame]:
-    if pace.files_per_batch:
-        raise ValueError("this job needs its feeds in step, and files_per_batch would let one run ahead")
-    return _streams(spark, data_dir, pace, *feeds)
+def _whole_streams(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
+    """Streams that bring all files at once, as a job that puts their rows in order needs them."""
+    return _streams(spark, data_dir, CATCH_UP, *feeds)
 
 
 def _live(aggregates: DataFrame, keys: list[str], name: str, output_dir: str | None, pace: Pace) -> DataFrame:
@@ -62,20 +61,16 @@ def stream_event_dedup(
 ) -> DataFrame:
     """Copy the four feeds without their resent events, so that consumers see each event once."""
     deduplicator = Deduplicator(spark, output_dir or fresh_folder(spark, "deduplicator"))
-    deduplicator.run(Feeds(*_streams(spark, data_dir, pace, *FEEDS)), pace)
+    deduplicator.run(Feeds(*_whole_streams(spark, data_dir, *FEEDS)), pace)
     return deduplicator.passed().selectExpr("stage", "seq", "event_id", "trade_id", "arrived_at")
 
 
 def stream_settlement_deadlines(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    max_lag_seconds: int = 0,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair executions with their settlements, and alert on those that get none within 24 hours."""
-    watch = DeadlineWatch(spark, output_dir or fresh_folder(spark, "deadline-watch"), max_lag=max_lag_seconds)
-    watch.run(*_streams_in_step(spark, data_dir, pace, EXECUTION, SETTLEMENT), pace)
+    watch = DeadlineWatch(spark, output_dir or fresh_folder(spark, "deadline-watch"))
+    watch.run(*_whole_streams(spark, data_dir, EXECUTION, SETTLEMENT), pace)
     return watch.outcomes()
 
 
@@ -97,7 +92,7 @@ def stream_ledger_audit(
 ) -> DataFrame:
     """Verify ledger rows as they are appended, alert on each faulty one, and keep a tally per chain."""
     auditor = Auditor(spark, output_dir or fresh_folder(spark, "auditor"), canonical)
-    auditor.run(stream_table(spark, data_dir, "ledger_events", pace.files_per_batch), pace)
+    auditor.run(stream_table(spark, data_dir, "ledger_events"), pace)
     return auditor.chains.read().selectExpr(
         "chain_id",
         "row_count AS rows_checked",
@@ -113,7 +108,7 @@ def stream_reconciliation_expiry(
 ) -> DataFrame:
     """Reconcile with bounded state: a trade is closed after 48 idle hours and its id can start afresh."""
     tracker = EpisodeTracker(spark, output_dir or fresh_folder(spark, "episode-tracker"))
-    events = lifecycle_events(Feeds(*_streams_in_step(spark, data_dir, pace, *FEEDS)))
+    events = lifecycle_events(Feeds(*_whole_streams(spark, data_dir, *FEEDS)))
     tracker.run(events.selectExpr("trade_id", "stage", "stage_no", "seq", "arrived_at", "status"), pace)
     return tracker.episodes().selectExpr(
         "trade_id", "first_seq", "last_seq", "event_count", "reconciliation_status", "expired"

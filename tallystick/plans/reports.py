@@ -12,8 +12,9 @@ from tallystick.streaming.loader import order_fact_table
 def approved_trade_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load historical orders into the analytics table of approved orders, each ``seq`` once."""
     table = order_fact_table(spark, output_dir or fresh_folder(spark, "order-facts"))
-    table.append_unseen(order_reports.order_facts(read_table(spark, data_dir, ORDER.table)), "seq")
-    return table.read()
+    facts = order_reports.order_facts(read_table(spark, data_dir, ORDER.table))
+    table.backfill(facts.selectExpr("*", f"'{ORDER.table}' AS source"), "seq")
+    return table.read().drop("source")
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The core services, which run continuously over the message log."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystick.runtime import fresh_folder
 from tallystick.schemas import RESULT
-from tallystick.sources.inputs import read_table, table_path
+from tallystick.sources.database import configured_database
+from tallystick.sources.inputs import read_table, table_path, with_empty_topics
 from tallystick.sources.message_log import FileLog, MessageLog
 from tallystick.streaming.ledger_writer import LedgerWriter
 from tallystick.streaming.lifecycle import TradeLifecycle
@@ -74,10 +77,12 @@ def analytics_loader_job(
     output_dir: str | None = None,
     pace: Pace = CATCH_UP,
     log: MessageLog | None = None,
+    to_database: bool = False,
 ) -> DataFrame:
     """Append approved orders and reconciliation results to their analytics tables as they come."""
-    loader = AnalyticsLoader(spark, output_dir or fresh_folder(spark, "analytics-loader"))
-    loader.run(log or _stored_log(spark, data_dir), pace)
+    with configured_database(spark) if to_database else nullcontext() as database:
+        loader = AnalyticsLoader(spark, output_dir or fresh_folder(spark, "analytics-loader"), database)
+        loader.run(log or _stored_log(spark, data_dir), pace)
     return loader.loaded()
 
 
@@ -91,7 +96,7 @@ def topic_fanout(
     """Archive the mixed log with one folder per topic. The output folder is an input for other jobs."""
     archiver = TopicArchiver(spark, output_dir or fresh_folder(spark, "topic-archiver"))
     archiver.run(log or _stored_log(spark, data_dir), pace)
-    return archiver.archive.read()
+    return with_empty_topics(archiver.archive.read())
 
 
 def trade_lifecycle_job(

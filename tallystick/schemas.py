@@ -200,6 +200,7 @@ LEDGER = {
     "rejection_reason": "string",
     "created_at": "timestamp_ntz",
 }
+SINGLE_CHAIN = "global"
 CHAIN_HEAD = {"chain_id": "string", "ledger_id": "bigint", "event_hash": "string"}
 ANCHOR = {**CHAIN_HEAD, "saved_at": "timestamp"}
 
@@ -209,4 +210,5 @@ INPUT_TABLES = {
     "opening_states": TRADE_STATE,
     "ledger_events": LEDGER,
     "ledger_anchors": ANCHOR,
+    "ledger_replica": LEDGER,
 }

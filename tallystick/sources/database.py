@@ -1,16 +1,17 @@
-"""The ledger's table in a relational database, reached through JDBC."""
+"""The ledger and the analytics tables in a relational database, reached through JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager, nullcontext, suppress
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystick.operators.keyed import first_per_key
 from tallystick.runtime import cached, checkpointed, is_single_machine
-from tallystick.schemas import LEDGER
+from tallystick.schemas import LEDGER, SINGLE_CHAIN
 from tallystick.sources.ledger import Ledger
 
 SETTINGS_PREFIX = "spark.tallystick.jdbc."
@@ -39,10 +40,11 @@ _TEXT_TYPES = {
 _INSERT_ATTEMPTS = 3
 
 
-class LedgerDatabase:
-    """A ledger table that is read and written over at most ``connections`` connections at a time.
+class Database:
+    """A database that is read and written over at most ``connections`` connections at a time.
 
-    ``properties`` are JDBC connection properties, such as ``user`` and ``password``.
+    ``table`` is the one that holds the ledger. ``properties`` are JDBC connection properties, such as ``user``
+    and ``password``.
     """
 
     def __init__(
@@ -57,7 +59,7 @@ class LedgerDatabase:
         self._properties = dict(properties or {})
 
     def create_if_missing(self) -> None:
-        """Create the table with its keys, which Spark's writer cannot declare. Knows PostgreSQL and Derby."""
+        """Create the ledger with its keys, which Spark's writer cannot declare. Knows PostgreSQL and Derby."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
@@ -79,10 +81,13 @@ class LedgerDatabase:
     def _read_between(self, cuts: list[int]) -> DataFrame:
         edges = sorted({-(2**63), *cuts, 2**63})
         ranges = [f'"ledger_id" BETWEEN {low} AND {high - 1}' for low, high in pairwise(edges)]
-        return self._query(self._table, ranges).selectExpr(*LEDGER)
+        rows = self._query(self._table, ranges)
+        if "chain_id" not in rows.columns:
+            rows = rows.withColumn("chain_id", F.lit(SINGLE_CHAIN))
+        return rows.select(*(F.col(name).cast(kind) for name, kind in LEDGER.items()))
 
     def read(self) -> DataFrame:
-        """The whole table, in id ranges of equal size.
+        """The whole ledger, in id ranges of equal size. A table without ``chain_id`` is one chain.
 
         Ids have large gaps, so ranges of equal width would be uneven. Those serve only to read the ids,
         whose quantiles then give the ranges for the full rows.
@@ -94,24 +99,39 @@ class LedgerDatabase:
         by_width = self._read_between([low + int((high - low) * share) for share in shares])
         return self._read_between([int(cut) for cut in by_width.approxQuantile("ledger_id", shares, 0.01)])
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Insert the ledger rows whose event id is not stored; of a repeated id, the first.
+    def _insert(self, missing: Callable[[], DataFrame], table: str) -> None:
+        """Insert the rows that are ``missing`` from a table.
 
         Each task commits on its own. If an executor is lost just after its commit, the repeated task
-        runs into the unique key, so a failed attempt is followed by a new look at what is missing.
+        runs into the table's unique key, so a failed attempt is followed by a new look at what is missing.
         """
-        offered = first_per_key(rows.selectExpr(*LEDGER), ["event_id"], "ledger_id")
         options = {**self._properties, "batchsize": "10000", "numPartitions": str(self._connections)}
         for attempt in range(1, _INSERT_ATTEMPTS + 1):
             # The difference is fixed before the insert starts, since both use the same table.
-            missing = checkpointed(offered.join(self.read().selectExpr("event_id"), "event_id", "left_anti"))
+            rows = checkpointed(missing())
             try:
-                missing.write.jdbc(self._url, self._table, mode="append", properties=options)
+                rows.write.jdbc(self._url, table, mode="append", properties=options)
                 return
             except Py4JJavaError:
                 if attempt == _INSERT_ATTEMPTS:
                     raise
 
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Insert the ledger rows whose event id is not stored; of a repeated id, the first."""
+        offered = first_per_key(rows.selectExpr(*LEDGER), ["event_id"], "ledger_id")
+        self._insert(lambda: offered.join(self.read().select("event_id"), "event_id", "left_anti"), self._table)
+
+    def append_missing(self, rows: DataFrame, table: str, key: str) -> None:
+        """Insert the rows whose unique number ``key`` another table lacks. Only their range of keys is read.
+
+        A missing table is created without keys. Declare ``key`` unique to rule out a task committing twice.
+        """
+        rows.limit(0).write.jdbc(self._url, table, mode="ignore", properties=self._properties)
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        if low is not None:
+            stored = self._query(table).where(F.col(key).between(low, high)).select(key)
+            self._insert(lambda: rows.join(stored, key, "left_anti"), table)
+
     def copy_missing_to(self, ledger: Ledger) -> DataFrame:
         """Append to ``ledger`` the rows whose event id it lacks, unchanged, and return them."""
         with cached(self.read()) as stored:
@@ -121,8 +141,6 @@ class LedgerDatabase:
 @contextmanager
 def _embedded_url(spark: SparkSession) -> Iterator[str]:
     """A new Derby database in this process's memory, which is dropped again on leaving the block."""
-    if not is_single_machine(spark):
-        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
     java, url = spark._jvm.java, f"jdbc:derby:memory:ledger-{uuid.uuid4().hex}"
     # Derby would otherwise leave a log file in the working directory.
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
@@ -136,15 +154,15 @@ def _embedded_url(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def configured_database(spark: SparkSession) -> Iterator[LedgerDatabase]:
-    """The database that the session names in ``spark.tallystick.jdbc.url``, with its table created.
+def configured_database(spark: SparkSession, may_embed: bool = False) -> Iterator[Database]:
+    """The database that the session names in ``spark.tallystick.jdbc.url``.
 
-    The settings ``.table``, ``.user`` and ``.password`` beside it are optional. A session on a single
-    machine may go without a URL. It then gets a temporary embedded database that no other process sees.
+    The settings ``.table``, ``.user`` and ``.password`` beside it are optional. With ``may_embed``, a session
+    on a single machine may go without a URL, and gets a temporary database that no other process sees.
     """
     given = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "table", "user", "password")}
+    if not given["url"] and not (may_embed and is_single_machine(spark)):
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
     login = {name: given[name] for name in ("user", "password") if given[name]}
     with nullcontext(given["url"]) if given["url"] else _embedded_url(spark) as url:
-        database = LedgerDatabase(spark, url, given["table"] or "ledger_events", login)
-        database.create_if_missing()
-        yield database
+        yield Database(spark, url, given["table"] or "ledger_events", login)

@@ -32,6 +32,16 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return rows if rows.columns == list(columns) else rows.selectExpr(*columns)
 
 
+def with_empty_topics(messages: DataFrame) -> DataFrame:
+    """Restore the empty topic name, which Spark reads back as null from a folder per topic."""
+    return messages.fillna({"topic": ""})
+
+
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored messages of all topics."""
+    return with_empty_topics(read_table(spark, folder, "topic_messages"))
+
+
 def read_some(spark: SparkSession, folder: str, *feeds: Feed) -> list[DataFrame]:
     """The tables of the given feeds, in that order. The others need not exist."""
     return [read_table(spark, folder, feed.table) for feed in feeds]

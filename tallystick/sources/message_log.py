@@ -7,37 +7,77 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystick.files import Folder, Notes
 from tallystick.operators.keyed import union_all
 from tallystick.operators.running import count_so_far, running
 from tallystick.runtime import cached, spread
 from tallystick.schemas import MESSAGE
-from tallystick.sources.inputs import read_table, stream_files
-
-# A Kafka message's seq is its batch number, shifted by this many bits, plus its place in the batch.
-_PLACE_BITS = 34
+from tallystick.sources.inputs import read_table, stream_files, with_empty_topics
 
 
 def read_topics(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
     """The stored messages of the given topics, or of all, spread out for parsing."""
     messages = read_table(spark, folder, "topic_messages")
-    return spread(messages.where(F.col("topic").isin(*topics)) if topics else messages)
+    return spread(messages.where(F.col("topic").isin(*topics)) if topics else with_empty_topics(messages))
+
+
+def _announcements(spark: SparkSession, path: str) -> Notes:
+    return Notes(spark, f"{path}/_announced")
+
+
+def announce(spark: SparkSession, path: str, batch: int, through: int | None, last_seq: int | None) -> None:
+    """Tell the readers of a folder of messages that the coming batch completes it up to the seq ``through``.
+
+    ``last_seq`` is that batch's highest, if it has any messages. By it, readers know when they have them all.
+    """
+    notes = _announcements(spark, path)
+    if last_seq is None:
+        last_seq = (notes.get(batch - 1) or {}).get("last_seq")
+    notes.put(batch, {"through": through, "last_seq": last_seq})
 
 
 class FileLog:
-    """Parquet files of messages in one or more folders. Files must appear in the order of their ``seq``."""
+    """Parquet files of messages in one or more folders.
+
+    Files may hold their rows in any order, but a delivery must not bring a lower ``seq`` than an earlier
+    one. A folder whose writer ``announce``s its progress, as the validator does, may trail the others.
+    """
 
     def __init__(self, *paths: str):
         self.paths = paths
 
     def stream(self, spark: SparkSession, topics: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
-        """The messages of the given topics, or of all, from the earliest on."""
-        messages = union_all(stream_files(spark, path, MESSAGE, files_per_batch) for path in self.paths)
-        return messages.where(F.col("topic").isin(*topics)) if topics else messages
+        """All messages from the earliest on, with the number of their folder as ``source``.
+
+        ``is_wanted`` marks those of the given topics, or all. Of the others only the ``seq`` is read.
+        """
+        messages = union_all(
+            stream_files(spark, path, MESSAGE, files_per_batch).withColumn("source", F.lit(number))
+            for number, path in enumerate(self.paths)
+        ).withColumn("is_wanted", F.col("topic").isin(*topics) if topics else F.lit(True))
+        others = messages.where("NOT is_wanted").select("seq", "source", "is_wanted")
+        return union_all([messages.where("is_wanted"), others]) if topics else messages
+
+    def complete_through(self, spark: SparkSession, reached: Mapping[str, int]) -> int | None:
+        """The seq up to which no more messages will come, given the highest that each ``source`` has delivered."""
+        plain, announced = [], []
+        for number, path in enumerate(self.paths):
+            delivered = reached.get(str(number))
+            note = None if Folder(spark, path).is_file() else _announcements(spark, path).newest()
+            if note is None:
+                plain.append(delivered)
+            elif note["last_seq"] is None or (delivered is not None and delivered >= note["last_seq"]):
+                announced.append(note["through"])
+            else:
+                announced.append(delivered)
+        if plain:
+            announced.append(max((seq for seq in plain if seq is not None), default=None))
+        return None if None in announced else min(announced)
 
     @contextmanager
-    def as_messages(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    def as_messages(self, batch: DataFrame, batch_id: int, numbering: Notes) -> Iterator[DataFrame]:
         """A micro-batch of ``stream`` with the message columns, for use inside a ``with`` block."""
-        yield spread(batch)
+        yield batch
 
     def publish(self, messages: DataFrame) -> None:
         """Nothing is sent: the table that a job writes its messages to is itself a ``FileLog``."""
@@ -66,20 +106,28 @@ class KafkaLog:
         """The records of the given topics, or of all, from the earliest on."""
         return spark.readStream.format("kafka").options(**self.connector_options(topics)).load()
 
+    def complete_through(self, spark: SparkSession, reached: Mapping[str, int]) -> int | None:
+        """Messages are numbered as they are fetched, so none can come before one that is there."""
+        return max(reached.values(), default=None)
+
     @contextmanager
-    def as_messages(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Give records a ``seq`` that is unique, rises from batch to batch and is the same on a replay.
+    def as_messages(self, batch: DataFrame, batch_id: int, numbering: Notes) -> Iterator[DataFrame]:
+        """Give records a ``seq`` that counts on from the last batch, as noted in ``numbering``, also on a replay.
 
         Numbering takes several passes, so the batch is cached to fetch it from the broker only once.
         """
         with cached(batch):
+            last_seq = numbering.get(batch_id - 1)["last_seq"] if batch_id else 0
+            numbering.put(batch_id, {"last_seq": last_seq + batch.count()})
             placed = running(batch, [], ["timestamp", "topic", "partition", "offset"], place=count_so_far())
             yield placed.selectExpr(
-                f"{batch_id << _PLACE_BITS}L + place AS seq",
+                f"{last_seq}L + place AS seq",
                 "topic",
                 "string(key) AS msg_key",
                 "string(value) AS msg_value",
                 "timestamp AS arrived_at",
+                "0 AS source",
+                "true AS is_wanted",
             )
 
     def publish(self, messages: DataFrame) -> None:

@@ -3,18 +3,22 @@
 Every write goes to a hidden folder and is published by renaming it to a numbered one, so readers see
 all of it or none. A number that is already published is never written again, which makes a replayed
 micro-batch harmless. Nothing is overwritten or deleted. The file system must rename folders
-atomically, and a table takes one writer at a time.
+atomically, and a table takes one writer at a time, beside one that backfills.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystick.files import Folder
 from tallystick.operators.keyed import last_per_key, narrowed_to, union_all
 from tallystick.schemas import ddl
 
+# Up to this many keys are looked up one by one in sorted files.
+_MAX_POINT_LOOKUPS = 256
+
 
 class _NumberedFolders:
     """Write-once subfolders named ``<label>=<number>``."""
@@ -39,7 +43,7 @@ class _NumberedFolders:
         return self.folder.numbers(self.label)
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+        return max([-1, *self.numbers()]) + 1
 
     def read_numbers(self, numbers: Sequence[int]) -> DataFrame:
         """The rows published under the given numbers."""
@@ -76,10 +80,15 @@ class AppendTable(_NumberedFolders):
         """Publish ``rows`` as the given or next batch, and return that batch as it is stored."""
         return self._publish_once(rows, batch)
 
-    def append_unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Append the rows whose unique ``key`` is not stored yet."""
-        batch = self.next_number()
-        return self.publish(rows.join(self.read().selectExpr(key), key, "left_anti"), batch)
+    def backfill(self, rows: DataFrame, key: str) -> DataFrame:
+        """Append the rows whose unique ``key`` no earlier backfill has stored.
+
+        Backfills count their batches down from -1. They therefore never take a number from a stream that
+        writes to the same table, and are never compared with its rows, whose keys are another numbering.
+        """
+        earlier = [number for number in self.numbers() if number < 0]
+        unseen = rows.join(self.read_numbers(earlier).selectExpr(key), key, "left_anti")
+        return self.publish(unseen, min(earlier, default=0) - 1)
 
     def read(self) -> DataFrame:
         return self.read_numbers(self.numbers())
@@ -102,11 +111,75 @@ class VersionedTable(_NumberedFolders):
         return self.read_numbers(self.newest(before))
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of ORs. Parquet skips pages by each of its terms, and by only the range of an IN list."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
+class SortedRuns:
+    """Copies of some columns of an ``AppendTable``, for finding keys without opening every batch.
+
+    Every ``fan_in`` batches are merged into a run that is sorted by ``keys``, every ``fan_in`` such runs into
+    a longer one, and so on. The number of folders to read, and of times that a row is rewritten, thus grows
+    only with the logarithm of the number of batches. ``condense`` may shrink the rows of a run.
+    """
+
+    def __init__(
+        self,
+        table: AppendTable,
+        path: str,
+        columns: Sequence[str],
+        keys: Sequence[str],
+        fan_in: int = 8,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._table, self._keys, self._fan_in, self._condense = table, list(keys), fan_in, condense
+        self._runs = VersionedTable(table.spark, path, {name: table.columns[name] for name in columns})
+
+    def _span(self, last_batch: int) -> int:
+        """The number of batches in the run that ends with this one."""
+        span = 1
+        while (last_batch + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
+
+    def parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The runs and the single batches that together hold all batches, or all before a given one."""
+        merged, runs, batches = set(self._runs.numbers()), [], []
+        for number in reversed(self._table.numbers()):
+            if before is None or number < before:
+                (runs if number in merged else batches).append(number)
+                before = number + 1 - (self._span(number) if number in merged else 1)
+        return runs, batches
+
+    def merge_up_to(self, batch: int) -> None:
+        """Write the run that ends with a published batch, if one is due. Leaving one out costs only speed."""
+        if (span := self._span(batch)) > 1:
+            rows = self.read(*([n for n in numbers if n > batch - span] for numbers in self.parts(batch + 1)))
+            self._runs.replace(self._condense(rows).orderBy(*self._keys), batch)
+
+    def read(self, runs: Sequence[int], batches: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        """The rows of some ``parts``. ``matching`` holds values of leading keys; nearly all others are dropped."""
+        rows = self._table.read_numbers(batches).select(*self._runs.columns)
+        if runs:
+            rows = rows.union(self._runs.read_numbers(runs))
+            rows = rows if matching is None else rows.where(self._covers(matching))
+        return narrowed_to(rows, matching) if matching is not None and (runs or batches) else rows
+
+    def _covers(self, matching: DataFrame) -> Column:
+        """A filter on the first key by which the scan skips the files and pages that have none of the values."""
+        key = F.col(self._keys[0])
+        values = matching.select(key).distinct().limit(_MAX_POINT_LOOKUPS + 1).collect()
+        if len(values) > _MAX_POINT_LOOKUPS:
+            return key.isNull() | key.between(*matching.agg(F.min(key), F.max(key)).first())
+        return _any_of([key.isNull(), *(key == value for (value,) in values if value is not None)])
+
+
 class KeyedTable:
     """A table with one current row per key, where an upsert writes only the rows that changed.
 
-    Readers combine the newest full copy with the changes since. A full copy is written after every
-    ``compact_every`` upserts, which bounds what a reader has to merge.
+    Readers take each key's newest change. Old changes are merged into sorted runs, ``compact_every`` at a time.
     """
 
     def __init__(
@@ -115,12 +188,15 @@ class KeyedTable:
         path: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
-        compact_every: int = 32,
+        compact_every: int = 8,
     ):
-        self.columns, self._keys, self._compact_every = dict(columns), list(keys), compact_every
+        self.columns, self._keys = dict(columns), list(keys)
         stored = {**columns, "changed_in": "bigint", "removed": "boolean"}
         self._changes = AppendTable(spark, f"{path}/changes", stored)
-        self._copies = VersionedTable(spark, f"{path}/compacted", stored)
+        self._history = SortedRuns(self._changes, f"{path}/compacted", list(stored), keys, compact_every, self._newest)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self._keys, "changed_in")
 
     def batches(self) -> list[int]:
         """The numbers of the upserts so far, ascending."""
@@ -134,24 +210,17 @@ class KeyedTable:
         if removed is not None:
             changes.append(removed.selectExpr(*self._keys, f"{batch}L AS changed_in", "true AS removed"))
         self._changes.append(union_all(changes), batch)
-        if (batch + 1) % self._compact_every == 0:
-            current = self.read(before=batch + 1)
-            self._copies.replace(current.selectExpr("*", f"{batch}L AS changed_in", "false AS removed"), batch)
+        self._history.merge_up_to(batch)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
-        ``matching`` holds values of some key columns; nearly all other keys are dropped before the merge.
+        ``matching`` holds values of the leading keys; nearly all other keys are dropped before the merge.
         """
-        copy = self._copies.newest(before)
-        since = [n for n in self.batches() if n > max(copy, default=-1) and (before is None or n < before)]
-        rows = self._changes.read_numbers(since)
-        if copy:
-            rows = rows.unionByName(self._copies.read_numbers(copy))
-        if matching is not None and (copy or since):
-            rows = narrowed_to(rows, matching)
-        if len(copy) + len(since) > 1:
-            rows = last_per_key(rows, self._keys, "changed_in")
+        runs, batches = self._history.parts(before)
+        rows = self._history.read(runs, batches, matching)
+        if len(runs) + len(batches) > 1:
+            rows = self._newest(rows)
         return rows.where("NOT removed").selectExpr(*self.columns)
 
 

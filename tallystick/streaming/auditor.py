@@ -7,7 +7,8 @@ from tallystick.operators.ledger_audit import FAULT, chain_order, with_fault, wi
 from tallystick.runtime import cached, together
 from tallystick.schemas import ddl
 from tallystick.sources.tables import AppendTable, KeyedTable
-from tallystick.streaming.runner import StreamJob
+from tallystick.streaming.ordering import Order, refuse_late
+from tallystick.streaming.runner import CATCH_UP, Job, Pace
 
 _ALERT = {"chain_id": "string", **FAULT, "link_broken": "boolean", "hash_wrong": "boolean"}
 _PROGRESS = {
@@ -18,10 +19,15 @@ _PROGRESS = {
     "wrong_hashes": "bigint",
     "fault": f"struct<{ddl(FAULT)}>",
     "head_hash": "string",
+    "head_ledger_id": "bigint",
 }
 
+# Ids may count within each chain, so only a chain's own head tells whether a row is late.
+_ID_ORDER = Order("ledger_id", ("chain_id", "ledger_id"), is_strict=False)
+_IS_LATE = "coalesce(ledger_id <= head_ledger_id, false)"
 
-class Auditor(StreamJob):
+
+class Auditor(Job):
     """Takes ledger rows in id order, alerts on every faulty one and keeps each chain's verdict."""
 
     name = "auditor"
@@ -32,12 +38,19 @@ class Auditor(StreamJob):
         self.chains = KeyedTable(spark, f"{folder}/audited_chains", _PROGRESS, ["chain_id"])
         self._canonical = canonical
 
-    def step(self, rows: DataFrame, batch: int) -> None:
+    def run(self, ledger: DataFrame, pace: Pace = CATCH_UP) -> None:
+        self.consume_in_order(ledger, _ID_ORDER, lambda part: self.step(part.rows, part.number, pace.skip_late), pace)
+
+    def step(self, rows: DataFrame, batch: int, skip_late: bool = False) -> None:
         known = self.chains.read(before=batch, matching=rows.selectExpr("chain_id"))
         hashed = with_hash_check(rows, self._canonical)
-        heads, ordering = known.selectExpr("chain_id", "head_hash"), chain_order(rows)
+        heads, ordering = known.selectExpr("chain_id", "head_hash", "head_ledger_id"), chain_order(rows)
         resumed = lookup(hashed, heads, ["chain_id"], salt_by="ledger_id", cuts=ordering.cuts)
-        judged = with_fault(with_link_check(resumed, ordering, "head_hash")).selectExpr(
+        if batch:
+            ids = rows.select("chain_id", "ledger_id", "event_id")
+            late = lookup(ids, heads, ["chain_id"], salt_by="ledger_id", cuts=ordering.cuts).where(_IS_LATE)
+            refuse_late(late, _ID_ORDER.identity, self.folder if skip_late else None, batch)
+        judged = with_fault(with_link_check(resumed.where(f"NOT {_IS_LATE}"), ordering, "head_hash")).selectExpr(
             "chain_id", "ledger_id", "event_hash", "link_broken", "hash_wrong", "fault"
         )
         with cached(judged):
@@ -57,7 +70,7 @@ def _progress(judged: DataFrame, known: DataFrame) -> DataFrame:
         "bigint(hash_wrong) AS wrong_hashes",
         "fault",
         "event_hash AS head_hash",
-        "ledger_id",
+        "ledger_id AS head_ledger_id",
     )
     return aggregate(
         tallies.unionByName(known, allowMissingColumns=True),
@@ -67,5 +80,6 @@ def _progress(judged: DataFrame, known: DataFrame) -> DataFrame:
         broken_links="sum(broken_links)",
         wrong_hashes="sum(wrong_hashes)",
         fault="min(fault)",
-        head_hash="max_by(head_hash, ledger_id)",
+        head_hash="max_by(head_hash, head_ledger_id)",
+        head_ledger_id="max(head_ledger_id)",
     )

@@ -7,7 +7,8 @@ from tallystick.operators.keyed import union_all
 from tallystick.operators.matching import EXECUTION_KEY
 from tallystick.operators.running import last_so_far, running
 from tallystick.runtime import cached, together
-from tallystick.sources.tables import AppendTable, VersionedTable
+from tallystick.sources.tables import AppendTable, KeyedTable, VersionedTable
+from tallystick.streaming.ordering import BEFORE_ALL, Order, Portion
 from tallystick.streaming.runner import CATCH_UP, Job, Pace
 
 _EVENT = {
@@ -27,49 +28,49 @@ _OUTCOME = {
     "settlement_seq": "bigint",
     "settlement_status": "string",
 }
+_ARRIVAL_ORDER = Order("unix_micros(arrived_at)", lane="if(is_execution, 'executions', 'settlements')")
 
 
 class DeadlineWatch(Job):
     """Pairs each execution with the first settlement that arrives within ``allowed`` seconds of it.
 
-    Time is the latest ``arrived_at`` in either feed, less the ``max_lag`` seconds by which one feed may
-    trail the other. Once that time passes an execution's deadline its outcome is final and it leaves
-    the state, which thus holds only recent rows. A stream-to-stream join is avoided, as it would emit
-    every pair of a much-repeated id.
+    An execution is overdue once either feed has passed its deadline, but it stays in the state until the
+    settlement feed has. If that feed trails and brings the answer after all, the outcome is corrected and
+    the alert withdrawn. A stream-to-stream join is avoided, as it would emit every pair of a much-repeated id.
     """
 
     name = "deadline-watch"
 
-    def __init__(self, spark: SparkSession, folder: str, allowed: int = DAY, max_lag: int = 0):
+    def __init__(self, spark: SparkSession, folder: str, allowed: int = DAY):
         super().__init__(spark, folder)
         self.closed = AppendTable(spark, f"{folder}/closed_executions", _OUTCOME)
-        self.alerts = AppendTable(spark, f"{folder}/overdue_alerts", _OUTCOME)
+        self.alerts = KeyedTable(spark, f"{folder}/overdue_alerts", _OUTCOME, ["seq"])
         self.recent = VersionedTable(spark, f"{folder}/recent_events", {**_EVENT, **_OUTCOME})
-        self._allowed, self._max_lag = allowed * MICROS_PER_SECOND, max_lag * MICROS_PER_SECOND
+        self._allowed = allowed * MICROS_PER_SECOND
 
     def run(self, executions: DataFrame, settlements: DataFrame, pace: Pace = CATCH_UP) -> None:
         asked = executions.selectExpr("*", "true AS is_execution")
         answered = settlements.selectExpr("*", "false AS is_execution")
-        self.consume(union_all([asked, answered]).selectExpr(*_EVENT), self.step, pace)
+        self.consume_in_order(union_all([asked, answered]).selectExpr(*_EVENT), _ARRIVAL_ORDER, self.step, pace)
 
-    def step(self, arrivals: DataFrame, batch: int) -> None:
-        events = arrivals.union(self.recent.read(before=batch).selectExpr(*_EVENT))
-        now = events.selectExpr("unix_micros(max(arrived_at))").first()[0]
-        if now is None:
-            return
-        age = f"{now - self._max_lag}L - unix_micros(arrived_at)"
-        with cached(self._paired(events, age)) as paired:
-            closed = paired.where(f"outcome IS NOT NULL AND {age} > {self._allowed}")
-            # A settlement stays for as long as an execution that it may answer stays.
-            kept = paired.where(f"{age} <= if(is_execution, 1, 2) * {self._allowed}L")
+    def step(self, arrivals: Portion) -> None:
+        batch, allowed = arrivals.number, self._allowed
+        executed, settled = (arrivals.reached.get(feed, BEFORE_ALL) for feed in ("executions", "settlements"))
+        earlier = self.recent.read(before=batch).selectExpr(*_EVENT, "outcome <=> 'OVERDUE' AS alerted")
+        events = arrivals.rows.selectExpr("*", "false AS alerted").union(earlier)
+        is_open = f"unix_micros(arrived_at) >= {settled - allowed}"
+        # A settlement stays for as long as an open execution, or one that is yet to come, may need it.
+        may_answer = f"unix_micros(arrived_at) >= {min(executed, settled - allowed) - allowed}"
+        with cached(self._paired(events, max(executed, settled))) as paired:
+            overdue = paired.where("outcome = 'OVERDUE' AND NOT alerted")
             together(
                 self.spark,
-                lambda: self.closed.append(closed, batch),
-                lambda: self.alerts.append(closed.where("outcome = 'OVERDUE'"), batch),
-                lambda: self.recent.replace(kept, batch),
+                lambda: self.closed.append(paired.where(f"outcome IS NOT NULL AND NOT {is_open}"), batch),
+                lambda: self.alerts.upsert(overdue, batch, removed=paired.where("alerted AND outcome = 'ANSWERED'")),
+                lambda: self.recent.replace(paired.where(f"if(is_execution, {is_open}, {may_answer})"), batch),
             )
 
-    def _paired(self, events: DataFrame, age: str) -> DataFrame:
+    def _paired(self, events: DataFrame, now: int) -> DataFrame:
         """Add the outcome columns, which are null except for executions with both ids.
 
         Time is scanned backwards, with each execution placed where its window opens. The last
@@ -83,14 +84,14 @@ class DeadlineWatch(Job):
         deadline = f"timestamp_micros(unix_micros(arrived_at) + {self._allowed})"
         in_time = f"answer.arrived_at <= {deadline}"
         return scanned.selectExpr(
-            *_EVENT,
+            *events.columns,
             f"""CASE WHEN is_execution AND trade_id IS NOT NULL AND execution_id IS NOT NULL THEN struct(
                 {deadline} AS deadline,
-                CASE WHEN {in_time} THEN 'ANSWERED' WHEN {age} > {self._allowed} THEN 'OVERDUE'
+                CASE WHEN {in_time} THEN 'ANSWERED' WHEN unix_micros({deadline}) < {now} THEN 'OVERDUE'
                      ELSE 'WAITING' END AS outcome,
                 if({in_time}, answer.seq, NULL) AS settlement_seq,
                 if({in_time}, answer.status, NULL) AS settlement_status) END AS watched""",
-        ).selectExpr(*_EVENT, "watched.*")
+        ).selectExpr(*events.columns, "watched.*")
 
     def outcomes(self) -> DataFrame:
         """Every watched execution with its outcome so far."""

@@ -9,6 +9,7 @@ from tallystick.operators.keyed import aggregate, lookup, union_all
 from tallystick.runtime import cached, together
 from tallystick.schemas import FEEDS, Feeds
 from tallystick.sources.tables import AppendTable
+from tallystick.streaming.ordering import Order, Portion, Sequencer
 from tallystick.streaming.runner import CATCH_UP, Job, Pace
 
 _EVENT_KEY = ["stage", "event_id"]
@@ -36,9 +37,10 @@ class Deduplicator(Job):
         # The batch time comes first, so that a straggler with a lower seq cannot pass as a second copy.
         stamped = rows.where("event_id IS NOT NULL").selectExpr("*", "current_timestamp() AS batch_time")
         ids = aggregate(stamped, _EVENT_KEY, copies="count(*)", first_seq="min(struct(batch_time, seq)).seq")
-        self.consume(union_all([rows, ids.where("copies > 1").drop("copies")]), self.step, pace)
+        step = partial(self.step, self.sequencer(Order(lane="stage", wanted="passes"), pace))
+        self.consume(union_all([rows, ids.where("copies > 1").drop("copies")]), step, pace)
 
-    def step(self, mixed: DataFrame, batch: int) -> None:
+    def step(self, sequencer: Sequencer, mixed: DataFrame, batch: int) -> None:
         with cached(mixed):
             rows = mixed.where("first_seq IS NULL").drop("first_seq")
             repeated = mixed.where("first_seq IS NOT NULL").selectExpr(*_EVENT_KEY, "first_seq")
@@ -48,12 +50,16 @@ class Deduplicator(Job):
                 marked = rows.join(F.broadcast(repeated), _EVENT_KEY, "left")
             else:
                 marked = lookup(rows, repeated, _EVENT_KEY)
-            passed = marked.where("first_seq IS NULL OR seq = first_seq")
-            appends = (
-                partial(table.append, passed.where(f"stage = '{stage}'"), batch)
-                for stage, table in self.outputs.items()
-            )
-            together(self.spark, *appends)
+            # A straggler that should have won counts as passing, so that the sequencer finds it late.
+            judged = marked.selectExpr("* EXCEPT (first_seq)", "first_seq IS NULL OR seq <= first_seq AS passes")
+            sequencer.hand_out(judged, batch, self._append)
+
+    def _append(self, passed: Portion) -> None:
+        appends = (
+            partial(table.append, passed.rows.where(f"stage = '{stage}'"), passed.number)
+            for stage, table in self.outputs.items()
+        )
+        together(self.spark, *appends)
 
     def passed(self) -> DataFrame:
         """The rows of all four outputs, each with its ``stage``."""

@@ -1,14 +1,19 @@
 """Reconciliation with bounded state: an idle trade is closed, and its id can start afresh."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystick.files import Notes
 from tallystick.functions.times import HOUR, MICROS_PER_SECOND
-from tallystick.operators.keyed import aggregate
+from tallystick.operators.keyed import aggregate, narrowed_to
 from tallystick.operators.reconciliation import ARRIVAL_ORDER, state_changes, with_status
 from tallystick.operators.running import Ordering, count_so_far, previous
 from tallystick.runtime import cached, together
+from tallystick.schemas import FEEDS
 from tallystick.sources.tables import AppendTable, VersionedTable
-from tallystick.streaming.runner import StreamJob
+from tallystick.streaming.ordering import BEFORE_ALL, Order, Portion, refuse_late
+from tallystick.streaming.runner import CATCH_UP, Job, Pace
 
 _EPISODE = {
     "trade_id": "string",
@@ -24,11 +29,16 @@ _EPISODE = {
 }
 
 
-class EpisodeTracker(StreamJob):
+def _slowest_feed(reached: Mapping[str, int]) -> int | None:
+    return min(reached.values()) if len(reached) == len(FEEDS) else None
+
+
+class EpisodeTracker(Job):
     """Folds ``lifecycle_events``, in seq order, into episodes that end after ``idle`` seconds of silence.
 
-    Time is the latest arrival of any trade's event, never the wall clock. An expired episode is written
-    once and leaves the state, which thus holds only the trades that were active recently.
+    Events are folded only as far as the slowest feed has come, and time is the latest arrival among them,
+    never the wall clock. An expired episode is written once and leaves the state, which thus holds only the
+    trades that were active recently. ``outlook`` shows that state with the waiting events applied as well.
     """
 
     name = "episode-tracker"
@@ -37,25 +47,61 @@ class EpisodeTracker(StreamJob):
         super().__init__(spark, folder)
         self.expired = AppendTable(spark, f"{folder}/expired_episodes", _EPISODE)
         self.open = VersionedTable(spark, f"{folder}/open_episodes", _EPISODE)
+        self.outlook = VersionedTable(spark, f"{folder}/episode_outlook", {**_EPISODE, "expired": "boolean"})
+        self._clocks = Notes(spark, f"{folder}/_progress/clocks")
         self._idle = idle * MICROS_PER_SECOND
 
-    def step(self, events: DataFrame, batch: int) -> None:
-        own = events.selectExpr(
-            "*", "seq AS first_seq", "seq AS last_seq", "1L AS event_count", "arrived_at AS last_event_at"
-        )
-        pieces = state_changes(own, self.open.read(before=batch))
-        now = pieces.selectExpr("unix_micros(max(last_event_at))").first()[0]
-        if now is None:
-            return
-        is_over = f"{now}L - unix_micros(last_event_at) > {self._idle}"
-        with cached(self._episodes(pieces)) as episodes:
-            together(
+    def run(self, events: DataFrame, pace: Pace = CATCH_UP) -> None:
+        order = Order(lane="stage", limit=_slowest_feed)
+        self.consume_in_order(events, order, lambda portion: self.step(portion, pace.skip_late), pace)
+
+    def step(self, portion: Portion, skip_late: bool = False) -> None:
+        events, batch, ahead = portion.rows, portion.number, portion.ahead or portion.rows.limit(0)
+        earlier = self._clocks.get(batch - 1) or {"evicted_at": BEFORE_ALL, "now": BEFORE_ALL}
+        arrival = "unix_micros(arrived_at)"
+        earliest, latest = events.selectExpr(f"min({arrival})", f"max({arrival})").first()
+        earliest_ahead, latest_ahead = ahead.selectExpr(f"min({arrival})", f"max({arrival})").first()
+        if earliest is not None and earliest < earlier["evicted_at"]:
+            self._refuse_continuations(events, batch, skip_late)
+        now = max(time for time in (earlier["now"], latest, latest_ahead) if time is not None)
+        # Nothing is evicted that an event which is known to come next could still continue.
+        evicted_at = now if earliest_ahead is None else earliest_ahead
+        self._clocks.put(batch, {"evicted_at": max(evicted_at, earlier["evicted_at"]), "now": now})
+
+        is_over = f"is_followed OR unix_micros(last_event_at) < {evicted_at - self._idle}"
+        with cached(self._episodes(events, self.open.read(before=batch))) as episodes:
+            _, still_open = together(
                 self.spark,
                 lambda: self.expired.append(episodes.where(is_over), batch),
                 lambda: self.open.replace(episodes.where(f"NOT ({is_over})"), batch),
             )
+        outlook = self._episodes(ahead, still_open) if portion.ahead else still_open
+        expired = f"unix_micros(last_event_at) < {now - self._idle} AS expired"
+        self.outlook.replace(outlook.selectExpr("*", expired), batch)
+
+    def _refuse_continuations(self, events: DataFrame, batch: int, skip_late: bool) -> None:
+        """Where arrival times run backwards, a trade's next event may belong to an episode that is written.
+
+        That is an error. With ``skip_late`` the event is listed under ``reopened`` and starts a new episode.
+        """
+        written = self.expired.read_numbers([number for number in self.expired.numbers() if number < batch])
+        known = written.selectExpr("*", "true AS is_written").union(self.open.read(batch).selectExpr("*", "false"))
+        lasts = aggregate(
+            narrowed_to(known, events.select("trade_id")),
+            ["trade_id"],
+            last="max(struct(last_seq, first_seq, last_event_at, is_written))",
+        )
+        firsts = aggregate(events, ["trade_id"], first="min(struct(seq, stage_no, arrived_at))").join(lasts, "trade_id")
+        continues = f"unix_micros(first.arrived_at) - unix_micros(last.last_event_at) <= {self._idle}"
+        late = firsts.where(f"last.is_written AND {continues}").select("trade_id", "first.*")
+        refuse_late(late, ["trade_id", "seq"], f"{self.folder}/reopened" if skip_late else None, batch)
 
-    def _episodes(self, pieces: DataFrame) -> DataFrame:
+    def _episodes(self, events: DataFrame, opening: DataFrame) -> DataFrame:
+        """The episodes that ``events`` make of the open ones; all but a trade's last are marked ``is_followed``."""
+        own = events.selectExpr(
+            "*", "seq AS first_seq", "seq AS last_seq", "1L AS event_count", "arrived_at AS last_event_at"
+        )
+        pieces = state_changes(own, opening)
         ordering = Ordering(pieces, ["trade_id"], ARRIVAL_ORDER)
         spaced = ordering.scan(pieces, preceding_at=previous("last_event_at"))
         after_silence = f"unix_micros(last_event_at) - unix_micros(preceding_at) > {self._idle}"
@@ -71,8 +117,9 @@ class EpisodeTracker(StreamJob):
             settlement_status="max_by(settlement.status, if(settlement IS NULL, NULL, seq))",
             custody_status="max_by(custody.status, if(custody IS NULL, NULL, seq))",
         )
-        return with_status(episodes).selectExpr(*_EPISODE)
+        is_followed = "episode_no < max(episode_no) OVER (PARTITION BY trade_id) AS is_followed"
+        return with_status(episodes).selectExpr(*_EPISODE, is_followed)
 
     def episodes(self) -> DataFrame:
-        """All episodes so far, with ``expired`` false for those that are still open."""
-        return self.expired.read().selectExpr("*", "true AS expired").union(self.open.read().selectExpr("*", "false"))
+        """All episodes so far, each with whether it has ``expired``."""
+        return self.expired.read().selectExpr("*", "true AS expired").union(self.outlook.read())

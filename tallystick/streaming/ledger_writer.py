@@ -24,7 +24,7 @@ class LedgerWriter(LogJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED)
         self._opening = opening
 
-    def step(self, messages: DataFrame, batch: int) -> None:
+    def step(self, messages: DataFrame, batch: int, through: int | None = None) -> None:
         with cached(decode_entries(messages, required=("event_id", "customer_id"))) as decoded:
             together(self.spark, self._open, lambda: self.quarantine.append(quarantined(decoded), batch))
             self.ledger.record(entries_from_messages(decoded, F.col("customer_id")), serial_ids=True)

@@ -11,7 +11,7 @@ from tallystick.schemas import APPROVED_TOPIC, MESSAGE, ORDER_FACT, RAW_ORDERS_T
 from tallystick.sources.ledger import Ledger
 from tallystick.sources.tables import AppendTable
 from tallystick.streaming.auditor import Auditor
-from tallystick.streaming.loader import order_fact_table, result_history_table
+from tallystick.streaming.loader import from_log, order_fact_table, result_history_table
 from tallystick.streaming.reconciler import RECONCILED_MEMBERS, Reconciler
 from tallystick.streaming.runner import LogJob
 from tallystick.streaming.validator import Validator
@@ -38,7 +38,7 @@ class TradeLifecycle(LogJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED)
         self._chains = chains
 
-    def step(self, messages: DataFrame, batch: int) -> None:
+    def step(self, messages: DataFrame, batch: int, through: int | None = None) -> None:
         is_raw, is_order = F.col("topic") == RAW_ORDERS_TOPIC, F.col("topic") == APPROVED_TOPIC
         approved = self.validator.step(messages.where(is_raw), batch).where(is_order).selectExpr(*MESSAGE)
         approved = approved.union(messages.where(is_order))
@@ -54,7 +54,7 @@ class TradeLifecycle(LogJob):
                 self.spark,
                 lambda: self._record(for_ledger),
                 lambda: self.history.append(self.reconciler.reconcile(usable(events), batch), batch),
-                lambda: self.facts.append(usable(orders), batch),
+                lambda: self.facts.append(from_log(orders), batch),
                 lambda: self.quarantine.append(quarantined(for_ledger).union(quarantined(stages)), batch),
             )
 
@@ -68,14 +68,11 @@ class TradeLifecycle(LogJob):
 
     def trade_accounts(self) -> DataFrame:
         """For each trade, its number of rows in each written table, and its current status."""
-
-        def trades_named_in(rows: DataFrame, text: str) -> DataFrame:
-            return usable(decode(rows.selectExpr(f"{text} AS msg_value"), {"trade_id": "string"}, ["trade_id"]))
-
+        rejected = self.validator.rejected.read().select("msg_value")
         written = {
-            "rejected_orders": trades_named_in(self.validator.rejected.read(), "msg_value"),
+            "rejected_orders": usable(decode(rejected, {"trade_id": "string"}, ["trade_id"])),
             "fact_rows": self.facts.read().selectExpr("trade_id"),
-            "ledger_entries": trades_named_in(self.ledger.read(), "payload"),
+            "ledger_entries": self.ledger.read().selectExpr("trade_id"),
             "result_rows": self.history.read(),
         }
         return aggregate(

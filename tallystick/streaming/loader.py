@@ -7,6 +7,7 @@ from tallystick.operators.keyed import union_all
 from tallystick.operators.messages import QUARANTINED, decode, quarantined, usable
 from tallystick.runtime import cached, together
 from tallystick.schemas import APPROVED_TOPIC, MESSAGE, ORDER_FACT, RESULT, RESULTS_TOPIC
+from tallystick.sources.database import Database
 from tallystick.sources.tables import AppendTable
 from tallystick.streaming.runner import LogJob
 
@@ -15,8 +16,13 @@ RESULTS_TABLE = "reconciliation_results"
 
 
 def order_fact_table(spark: SparkSession, folder: str) -> AppendTable:
-    """The analytics table of approved orders."""
-    return AppendTable(spark, f"{folder}/{ORDERS_TABLE}", {"seq": "bigint", **ORDER_FACT})
+    """The analytics table of approved orders. A ``seq`` is unique within its ``source``, the log or the feed."""
+    return AppendTable(spark, f"{folder}/{ORDERS_TABLE}", {"seq": "bigint", **ORDER_FACT, "source": "string"})
+
+
+def from_log(decoded: DataFrame) -> DataFrame:
+    """The usable ones of decoded messages, with the log as their ``source``."""
+    return usable(decoded).withColumn("source", F.lit("topic_messages"))
 
 
 def result_history_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -25,32 +31,47 @@ def result_history_table(spark: SparkSession, folder: str) -> AppendTable:
 
 
 class AnalyticsLoader(LogJob):
-    """Appends approved orders and reconciliation results to their tables, as sent and with repeats."""
+    """Appends approved orders and reconciliation results to their tables, as sent and with repeats.
+
+    Given a ``database``, it also inserts them into the tables of the same names there.
+    """
 
     name = "analytics-loader"
     topics = (APPROVED_TOPIC, RESULTS_TOPIC)
+    needs_order = False
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, database: Database | None = None):
         super().__init__(spark, folder)
         self.orders = order_fact_table(spark, folder)
         self.results = result_history_table(spark, folder)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED)
+        self._database = database
+
+    def claimed_names(self) -> list[str]:
+        """A backfill may have started the table of orders before this job's first run."""
+        return [name for name in super().claimed_names() if name != ORDERS_TABLE or self.orders.next_number()]
 
-    def step(self, messages: DataFrame, batch: int) -> None:
+    def step(self, messages: DataFrame, batch: int, through: int | None = None) -> None:
         with cached(decode(messages, {**ORDER_FACT, **RESULT}, ["trade_id"])) as decoded:
+            sound = from_log(decoded)
             together(
                 self.spark,
-                lambda: self.orders.append(usable(decoded).where(F.col("topic") == APPROVED_TOPIC), batch),
-                lambda: self.results.append(usable(decoded).where(F.col("topic") == RESULTS_TOPIC), batch),
+                lambda: self._load(sound.where(F.col("topic") == APPROVED_TOPIC), self.orders, ORDERS_TABLE, batch),
+                lambda: self._load(sound.where(F.col("topic") == RESULTS_TOPIC), self.results, RESULTS_TABLE, batch),
                 lambda: self.quarantine.append(quarantined(decoded), batch),
             )
 
+    def _load(self, rows: DataFrame, table: AppendTable, name: str, batch: int) -> None:
+        stored = table.append(rows, batch)
+        if self._database:
+            self._database.append_missing(stored, name, "seq")
+
     def loaded(self) -> DataFrame:
         """The rows of both tables, each with the name of its table in ``target``."""
         return union_all(
             table.read().selectExpr("seq", f"'{name}' AS target", "trade_id", "* EXCEPT (seq, trade_id)")
             for name, table in ((ORDERS_TABLE, self.orders), (RESULTS_TABLE, self.results))
-        )
+        ).drop("source")
 
 
 class TopicArchiver(LogJob):
@@ -58,10 +79,11 @@ class TopicArchiver(LogJob):
 
     name = "topic-archiver"
     topics = ()
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.archive = AppendTable(spark, f"{folder}/topic_messages", MESSAGE, partition_by=["topic"])
 
-    def step(self, messages: DataFrame, batch: int) -> None:
+    def step(self, messages: DataFrame, batch: int, through: int | None = None) -> None:
         self.archive.append(messages, batch)

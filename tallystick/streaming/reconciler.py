@@ -31,7 +31,7 @@ class Reconciler(LogJob):
         self.states = KeyedTable(spark, f"{folder}/trade_states", _STATE, ["trade_id"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINED)
 
-    def step(self, messages: DataFrame, batch: int) -> DataFrame:
+    def step(self, messages: DataFrame, batch: int, through: int | None = None) -> DataFrame:
         with cached(decode(messages, RECONCILED_MEMBERS, ["trade_id"])) as decoded:
             results, _ = together(
                 self.spark,

@@ -3,12 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystick.files import Folder
-from tallystick.runtime import default_settings
+from tallystick.files import Folder, Notes
+from tallystick.runtime import default_settings, spread
+from tallystick.schemas import MESSAGE
 from tallystick.sources.message_log import MessageLog
+from tallystick.streaming.ordering import Order, Portion, Sequencer
 
 # State has no expiry in these jobs, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -23,12 +26,20 @@ _STATE_SETTINGS = {
 class Pace:
     """How a job takes its input. By default it processes all that is there and then stops.
 
-    With an ``interval`` such as ``"10 seconds"`` it keeps running. ``files_per_batch`` limits how many
-    files of each input go into one micro-batch.
+    With an ``interval`` such as ``"10 seconds"`` it keeps running. A job that needs its rows in order takes
+    about ``rows_per_batch`` of them at a time, and fails on a row that comes after its turn, unless
+    ``skip_late`` has such rows set aside. Any other job takes ``files_per_batch`` files of each input at a
+    time. Neither size affects a result.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    rows_per_batch: int = 20_000_000
+    skip_late: bool = False
+
+    def __post_init__(self) -> None:
+        if self.rows_per_batch < 1:
+            raise ValueError(f"rows_per_batch must be positive, not {self.rows_per_batch}")
 
 
 CATCH_UP = Pace()
@@ -46,10 +57,22 @@ class Job:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def claimed_names(self) -> list[str]:
+        """What the folder holds that only a continuous job can have put there."""
+        return Folder(self.spark, self.folder).names()
+
+    def sequencer(self, order: Order, pace: Pace) -> Sequencer:
+        return Sequencer(self.spark, self.folder, order, pace.rows_per_batch, pace.skip_late)
+
+    def consume_in_order(self, stream: DataFrame, order: Order, take: Callable[[Portion], object], pace: Pace) -> None:
+        """Call ``take`` with consecutive portions of the stream, resuming where the job last stopped."""
+        sequencer = self.sequencer(order, pace)
+        self.consume(stream, lambda rows, batch: sequencer.hand_out(rows, batch, take), pace)
+
     def consume(self, stream: DataFrame, step: Callable[[DataFrame, int], object], pace: Pace) -> None:
         """Call ``step`` with every micro-batch and its number, resuming where the job last stopped."""
         checkpoint = f"_checkpoint-{self.name}"
-        present = Folder(self.spark, self.folder).names()
+        present = self.claimed_names()
         if present and checkpoint not in present:
             raise FileExistsError(f"{self.folder} is in use but has no {checkpoint}; give each job its own folder")
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -62,31 +85,40 @@ class Job:
             query.stop()
 
 
-class StreamJob(Job, ABC):
-    """A job that reads one stream of typed rows."""
-
-    @abstractmethod
-    def step(self, rows: DataFrame, batch: int) -> None:
-        """Process one micro-batch."""
-
-    def run(self, stream: DataFrame, pace: Pace = CATCH_UP) -> None:
-        self.consume(stream, self.step, pace)
-
-
 class LogJob(Job, ABC):
-    """A job that reads ``topics`` of a message log from their earliest messages."""
+    """A job that reads ``topics`` of a message log from their earliest messages.
+
+    Unless its result ``needs_order``, it takes them as their files come.
+    """
 
     topics: tuple[str, ...]
+    needs_order = True
 
     @abstractmethod
-    def step(self, messages: DataFrame, batch: int) -> DataFrame | None:
-        """Process one micro-batch, and return the messages that it gives rise to, if any."""
+    def step(self, messages: DataFrame, batch: int, through: int | None = None) -> DataFrame | None:
+        """Process some messages, and return those that they give rise to, if any.
+
+        A job that needs order has then had all of its messages up to the seq ``through``.
+        """
 
     def run(self, log: MessageLog, pace: Pace = CATCH_UP) -> None:
-        def relay(records: DataFrame, batch: int) -> None:
-            with log.as_messages(records, batch) as messages:
-                outgoing = self.step(messages, batch)
+        order = Order(lane="source", wanted="is_wanted", limit=partial(log.complete_through, self.spark))
+        sequencer, numbering = self.sequencer(order, pace), Notes(self.spark, f"{self.folder}/_progress/numbering")
+
+        def process(messages: DataFrame, batch: int, through: int | None = None) -> None:
+            outgoing = self.step(spread(messages.select(*MESSAGE)), batch, through)
             if outgoing is not None:
                 log.publish(outgoing)
 
-        self.consume(log.stream(self.spark, self.topics, pace.files_per_batch), relay, pace)
+        def take(portion: Portion) -> None:
+            process(portion.rows, portion.number, max(portion.reached.values(), default=None))
+
+        def relay(records: DataFrame, batch: int) -> None:
+            with log.as_messages(records, batch, numbering) as messages:
+                if self.needs_order:
+                    sequencer.hand_out(messages, batch, take)
+                else:
+                    process(messages.where("is_wanted"), batch)
+
+        files_per_batch = None if self.needs_order else pace.files_per_batch
+        self.consume(log.stream(self.spark, self.topics, files_per_batch), relay, pace)

@@ -6,7 +6,7 @@ from tallystick.functions.times import MICROS_PER_SECOND, MINUTE, event_time, ut
 from tallystick.operators.keyed import aggregate
 from tallystick.runtime import cached
 from tallystick.sources.tables import KeyedTable
-from tallystick.streaming.runner import StreamJob
+from tallystick.streaming.runner import CATCH_UP, Job, Pace
 
 _COUNTS = ("order_count", "buy_count", "sell_count")
 _SESSION = {
@@ -17,7 +17,7 @@ _SESSION = {
 }
 
 
-class SessionTracker(StreamJob):
+class SessionTracker(Job):
     """Keeps a table of sessions: runs of a customer's orders with no pause of more than ``gap`` seconds.
 
     Spark's ``session_window`` must either drop late rows or rewrite all sessions after every batch.
@@ -33,6 +33,9 @@ class SessionTracker(StreamJob):
         self.sessions = KeyedTable(spark, f"{folder}/sessions", _SESSION, ["customer_id", "session_start"])
         self._gap = gap
 
+    def run(self, orders: DataFrame, pace: Pace = CATCH_UP) -> None:
+        self.consume(orders, self.step, pace)
+
     def step(self, orders: DataFrame, batch: int) -> None:
         timed = orders.where("customer_id IS NOT NULL").withColumn("placed_at", event_time("event_timestamp"))
         cells = aggregate(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystick.operators.validation import Rule, route_order_messages
 from tallystick.runtime import cached, together
 from tallystick.schemas import APPROVED_TOPIC, MESSAGE, RAW_ORDERS_TOPIC, REJECTED_TOPIC
+from tallystick.sources.message_log import announce
 from tallystick.sources.tables import AppendTable
 from tallystick.streaming.runner import LogJob
 
-ROUTED = {**MESSAGE, "validation_status": "string", "rejection_reason": "string"}
+ROUTED = {**MESSAGE, "validation_status": "string", "rejection_reason": "string", "faulty_field": "string"}
 
 
 class Validator(LogJob):
@@ -25,11 +26,14 @@ class Validator(LogJob):
         self.rejected = AppendTable(spark, f"{folder}/{REJECTED_TOPIC}", ROUTED)
         self._rules = rules
 
-    def step(self, messages: DataFrame, batch: int) -> DataFrame:
+    def step(self, messages: DataFrame, batch: int, through: int | None = None) -> DataFrame:
         with cached(route_order_messages(messages, self._rules)) as routed:
+            passed = routed.where("rejection_reason IS NULL")
+            last_seq = None if through is None else passed.selectExpr("max(seq)").first()[0]
+            announce(self.spark, self.approved.folder.path, batch, through, last_seq)
             approved, rejected = together(
                 self.spark,
-                lambda: self.approved.append(routed.where("rejection_reason IS NULL"), batch),
+                lambda: self.approved.append(passed, batch),
                 lambda: self.rejected.append(routed.where("rejection_reason IS NOT NULL"), batch),
             )
         return approved.union(rejected)

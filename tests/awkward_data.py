@@ -11,7 +11,7 @@ import random
 from datetime import timedelta, timezone
 
 from tallystick.schemas import APPROVED_TOPIC, FEEDS, ORDER, RESULTS_TOPIC, Feed
-from tests.brute_force import canonical, link_hash
+from tests.brute_force import canonical, grouped, link_hash
 from tests.support import at
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -30,6 +30,7 @@ class _Maker(random.Random):
     def __init__(self, seed: int, in_step: bool):
         super().__init__(seed)
         self.in_step = in_step
+        self.undamaged: dict[int, dict] = {}
 
     def mostly(self, usual: list, odd: list, share: float = 0.08):
         return self.choice(odd if self.random() < share else usual)
@@ -132,10 +133,24 @@ class _Maker(random.Random):
             }
             heads[chain_id] = row["event_hash"]
             rows.append(row)
+        self.undamaged = {row["ledger_id"]: dict(row) for row in rows}
         for row in self.sample(rows, 24):
             row.update(self.tampering(row, [other for other in rows if other["chain_id"] == row["chain_id"]]))
         return self.sample(rows, len(rows) - 4)
 
+    def replica(self, ledger: list[dict]) -> list[dict]:
+        """Another holder's copy: with most of the damage undone, damage of its own, and other ends of chains."""
+        rows = [dict(self.undamaged.get(row["ledger_id"], row) if self.random() < 0.8 else row) for row in ledger]
+        rows += [row for row in self.undamaged.values() if row["ledger_id"] not in {r["ledger_id"] for r in ledger}]
+        for row in self.sample(rows, 8):
+            row.update(self.tampering(row, rows))
+        for row in self.sample(rows, 4):
+            row.update(payload="{}", event_hash=link_hash(row["previous_hash"], "{}"))
+        chains = sorted(grouped(sorted(rows, key=lambda row: row["ledger_id"]), lambda row: row["chain_id"]).items())
+        kept = [row for number, (_, chain) in enumerate(chains) for row in chain[: -1 if number % 4 == 0 else None]]
+        added = [chain[-1] for _, chain in chains[1::4]] + [{**rows[0], "chain_id": "CUST-new"}]
+        return kept + [{**row, "ledger_id": 2 * 10**15 + number} for number, row in enumerate(added)]
+
     def tampering(self, row: dict, chain: list[dict]) -> dict:
         return self.choice(
             [
@@ -184,4 +199,5 @@ def awkward_tables(in_step: bool = False) -> dict[str, list[dict]]:
         "ledger_events": ledger,
         "ledger_anchors": [maker.anchor(row) for row in maker.choices(maker.sample(ledger, 20), k=40)],
         "opening_states": [maker.opening_state(number) for number in range(0, 60, 2)],
+        "ledger_replica": maker.replica(ledger),
     }

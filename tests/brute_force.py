@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import zip_longest
 
 from tests.support import input_rows
 
@@ -361,6 +362,60 @@ def ledger_rechain(data_dir: str) -> Iterator[dict]:
         }
 
 
+def is_sound(row: dict) -> bool:
+    return row["event_hash"] == link_hash(row["previous_hash"], canonical(row["payload"]))
+
+
+def ledger_restore_job(data_dir: str) -> Iterator[dict]:
+    own = {row["ledger_id"]: row for row in input_rows(data_dir, "ledger_events")}
+    spare, heads = {row["ledger_id"]: row for row in input_rows(data_dir, "ledger_replica") if is_sound(row)}, {}
+    for ledger_id in sorted(own.keys() | spare.keys()):
+        row, match = own.get(ledger_id), spare.get(ledger_id)
+        if row is None:
+            action, row = "RECOVERED", match
+        elif not is_sound(row):
+            action, row = ("REPLACED", match) if match else ("UNREPAIRED", row)
+        else:
+            agrees = not match or pick(match, "chain_id", "event_hash") == pick(row, "chain_id", "event_hash")
+            action = "KEPT" if agrees else "CONFLICT"
+        content = pick(row, "chain_id", "event_id", "payload", "previous_hash", "event_hash")
+        link_ok = row["previous_hash"] == heads.get(row["chain_id"])
+        heads[row["chain_id"]] = row["event_hash"]
+        yield {"ledger_id": ledger_id, "action": action, **content, "link_ok": link_ok}
+
+
+def tree_root(chain: list[dict]) -> str | None:
+    nodes = [row["event_hash"] for row in chain]
+    while len(nodes) > 1:
+        pairs = (nodes[first : first + 2] for first in range(0, len(nodes), 2))
+        nodes = [hashlib.sha256("".join(pair).encode()).hexdigest() if pair[1:] else pair[0] for pair in pairs]
+    return nodes[0] if nodes else None
+
+
+def ledger_copy_diff(data_dir: str) -> Iterator[dict]:
+    own, replica = chains(data_dir), grouped(input_rows(data_dir, "ledger_replica"), lambda row: row["chain_id"])
+    for chain_id in own.keys() | replica.keys():
+        ours, theirs = own[chain_id], replica[chain_id]
+        pairs = enumerate(zip_longest(ours, theirs, fillvalue={}), 1)
+        differing = ((n, a, b) for n, (a, b) in pairs if a.get("event_hash") != b.get("event_hash"))
+        place, our_row, their_row = next(differing, (None, {}, {}))
+        findings = {"SAME": not place, "ONLY_OWN": not theirs, "ONLY_REPLICA": not ours}
+        findings |= {"REPLICA_BEHIND": not their_row, "REPLICA_AHEAD": not our_row, "DIVERGED": True}
+        yield {
+            "chain_id": chain_id,
+            "finding": next(finding for finding, applies in findings.items() if applies),
+            "own_rows": len(ours),
+            "replica_rows": len(theirs),
+            "own_root": tree_root(ours),
+            "replica_root": tree_root(theirs),
+            "first_difference": place,
+            "own_ledger_id": our_row.get("ledger_id"),
+            "own_hash": our_row.get("event_hash"),
+            "replica_ledger_id": their_row.get("ledger_id"),
+            "replica_hash": their_row.get("event_hash"),
+        }
+
+
 def ledger_verifier_job(data_dir: str) -> Iterator[dict]:
     for chain_id, chain in chains(data_dir).items():
         row = first_fault(checked(chain))

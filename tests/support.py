@@ -99,6 +99,30 @@ def plan_text(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(result: DataFrame) -> Iterator:
+    """The nodes of the physical plan, also those inside adaptive stages."""
+    pending = [result._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += [node.children().apply(place) for place in range(node.children().size())]
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows an action on ``result`` has read from files."""
+    scans = (node for node in plan_nodes(result) if node.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def shuffled_schemas(result: DataFrame) -> str:
+    """The names and types of all that the plan shuffles."""
+    return " ".join(node.schema().catalogString() for node in plan_nodes(result) if node.nodeName() == "Exchange")
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside a ``with`` block."""

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tallystick.functions.canonical import canonical_json
+from tallystick.functions.canonical import with_canonical
 from tallystick.operators import log_health, messages
 from tallystick.plans import breaks, reports
 from tallystick.schemas import FEEDS, MESSAGE
@@ -26,16 +26,18 @@ def test_bytes_that_are_not_utf8_make_a_message_malformed(spark, tmp_path):
     writer.step(log, 0)
     assert writer.quarantine.read().select("seq", "problem").collect() == [(0, "MALFORMED")]
     assert writer.ledger.read().select("seq").collect() == [(1,)]
-    assert log.where(canonical_json("msg_value").isNull()).select("seq").collect() == [(0,)]
+    assert with_canonical(log, "msg_value", "form").where("form IS NULL").select("seq").collect() == [(0,)]
     assert {row["messages"] for row in rows_of(log_health.member_profile(log))} == {1}
 
 
 def test_very_wide_and_very_deep_messages(spark):
     wide = json.dumps({f"m{n}": n for n in range(100_000)} | {"trade_id": "last"})
     texts = [wide, wide[:-1], wide.replace("m7", "é"), '{"trade_id": "deep", "a": ' + "[" * 5000 + "]" * 5000 + "}"]
+    long_name, deep = json.dumps({"n" * 60_000: [1], "trade_id": "lé\n"}), '{"a":' * 20_000 + "1" + "}" * 20_000
+    texts += [long_name, long_name[:-1], texts[3].replace("[]", "[}"), f'{{"trade_id": {deep}, "trade_id": ""}}']
     log = frame(spark, MESSAGE, ({"seq": seq, "msg_value": text} for seq, text in enumerate(texts)))
     decoded = messages.decode(log, {"trade_id": "string"}).select("seq", "trade_id")
-    assert dict(decoded.collect()) == {0: "last", 1: None, 2: "last", 3: None}
+    assert dict(decoded.collect()) == {0: "last", 1: None, 2: "last", 3: "deep", 4: "lé\n", 5: None, 6: None, 7: ""}
 
 
 def test_a_sum_beyond_64_bits_is_null_and_spoils_no_other(spark, tmp_path):
@@ -52,6 +54,7 @@ def test_a_sum_beyond_64_bits_is_null_and_spoils_no_other(spark, tmp_path):
         (breaks.fill_reconciliation(spark, data_dir), "ordered_quantity"),
     ):
         assert dict(result.select("asset", column).collect()) == {"BTC": None, "AAPL": 1}
+    assert {row["fill_status"] for row in rows_of(breaks.fill_reconciliation(spark, data_dir))} == {"UNFILLED"}
     positions = reports.customer_daily_positions(spark, data_dir).where("asset = 'BTC'")
     assert positions.select("bought", "sold", "net_position").collect() == [(None, LARGEST, LARGEST)]
 

@@ -5,14 +5,17 @@ The broken and hostile texts in this file are made up for the tests.
 
 import json
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallystick.functions.canonical import canonical_json, canonical_record
+from tallystick.functions import canonical
+from tallystick.functions.canonical import canonical_record, with_canonical
 from tallystick.functions.json_members import json_shape, member, with_member_types, with_members
 from tallystick.functions.times import event_time
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, input_rows, rows_of
 
 NAN, INFINITY = float("nan"), float("inf")
 few_large_examples = settings(
@@ -89,9 +92,11 @@ def test_event_times_ignore_the_session_time_zone(stressed):
     assert {row["text"]: row["instant"] for row in rows_of(parsed)} == cases
 
 
+@pytest.mark.parametrize("first_member", ["", '"z":[' + "[]," * 1000 + "0],"], ids=["usual", "many brackets"])
 @few_large_examples
 @given(st.lists(documents(), min_size=40, unique=True))
-def test_members_agree_with_the_standard_library(spark, cases):
+def test_members_agree_with_the_standard_library(spark, first_member, cases):
+    cases = [text.replace("{", "{" + first_member, 1) for text in cases]
     rows = with_members(text_frame(spark, cases), "text", ["a"]).withColumn("shape", json_shape("text"))
     rows = with_member_types(rows, "shape")
     for row in rows_of(rows.withColumn("a", member("a"))):
@@ -111,13 +116,44 @@ def test_canonical_form(spark):
         '{"💱": "\\/\\u001F\x7f", "ｚ": "é\\n"}': '{"\\uff5a":"\\u00e9\\n","\\ud83d\\udcb1":"/\\u001f\\u007f"}',
         "null": "null",
         "9" * 5000: "9" * 5000,
+        '{"b": 1.50, "a": [{}, ' * 20_000 + "[]" + "]}" * 20_000: '{"a":[{},' * 20_000 + "[]" + '],"b":1.5}' * 20_000,
         **dict.fromkeys([None, "", '{"a": 1', "{} {}", "[" * 200_000]),
     }
-    rewritten = text_frame(spark, cases).withColumn("once", canonical_json("text"))
-    for row in rows_of(rewritten.withColumn("twice", canonical_json("once"))):
+    rewritten = with_canonical(text_frame(spark, cases), "text", "once")
+    for row in rows_of(with_canonical(rewritten, "once", "twice")):
         assert row["once"] == row["twice"] == cases[row["text"]]
 
 
+numerals = st.from_regex(r"-?[0-9]{1,17}(\.[0-9]{0,17})?", fullmatch=True) | st.floats().map(json.dumps)
+escapes = st.lists(
+    st.sampled_from(["a", '\\"', "\\/", "\\n", "\\u0041", "\\u00e9", "\\u00E9", "\\ud83d", "\x7f", ",", "$1"])
+)
+spellings = numerals | escapes.map("".join).map('"{}"'.format) | values.map(json.dumps)
+
+
+@st.composite
+def flat_objects(draw) -> str:
+    """An object in either stored layout, with names that sort closely and values in any spelling."""
+    colon, comma = draw(st.sampled_from([(":", ","), (": ", ", ")]))
+    pairs = draw(st.lists(st.tuples(st.text("a !#_B", max_size=2), spellings), min_size=1, max_size=3))
+    return "{" + comma.join(f'"{name}"{colon}{value}' for name, value in pairs) + "}"
+
+
+@few_large_examples
+@given(st.lists(flat_objects() | flat_objects() | documents(), min_size=80))
+def test_any_text_gets_the_bytes_of_the_standard_library(spark, cases):
+    for row in rows_of(with_canonical(text_frame(spark, cases), "text", "rewritten")):
+        assert row["rewritten"] == brute_force.canonical(row["text"])
+
+
+def test_ordinary_payloads_never_reach_python(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(canonical, "_rewritten_by_python", lambda text: F.lit(None))
+    payloads = [row["payload"] for row in input_rows(sample_dir, "ledger_events")]
+    in_jvm = rows_of(with_canonical(text_frame(spark, payloads), "text", "rewritten").dropna())
+    assert len(in_jvm) > 0.95 * len(payloads) and {row["text"] == row["rewritten"] for row in in_jvm} == {True, False}
+    assert all(row["rewritten"] == brute_force.canonical(row["text"]) for row in in_jvm)
+
+
 records = st.fixed_dictionaries(
     {},
     optional={

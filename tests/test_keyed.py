@@ -28,10 +28,11 @@ def test_lookup_matches_no_null_key(spark):
 def test_a_history_is_narrowed_by_a_broadcast_only_up_to_the_limit(spark):
     history, wanted = spark.range(1000), spark.range(995, 1005)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for limit, is_broadcast in ((10, True), (9, False)):
-            narrowed = narrowed_to(history, wanted, limit)
-            assert sorted(row["id"] for row in rows_of(narrowed)) == list(range(995, 1000))
-            assert ("Broadcast" in plan_text(narrowed)) == is_broadcast
+        for cell_bits, most_strays in ((21, 0), (1, 50)):
+            narrowed = narrowed_to(history, wanted, cell_bits)
+            ids = sorted(row["id"] for row in rows_of(narrowed))
+            assert ids[-5:] == list(range(995, 1000)) and len(ids) - 5 <= most_strays
+            assert "BroadcastHashJoin" in plan_text(narrowed) and "SortMergeJoin" not in plan_text(narrowed)
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark):

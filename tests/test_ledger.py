@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -187,3 +188,31 @@ def test_links_restore_the_order_of_scrambled_ids(spark):
 def test_tree_roots_do_not_depend_on_the_block_size(spark, awkward_dir):
     roots = ledger_forensics.merkle_roots(read_table(spark, awkward_dir, "ledger_events"), levels_per_pass=2)
     assert_same_rows(roots, sql_rows(awkward_dir, audit_sql.LEDGER_MERKLE_ROOTS))
+
+
+def test_a_restored_ledger_needs_no_further_repair(spark, awkward_dir, tmp_path):
+    restored = rows_of(ledger_jobs.ledger_restore_job(spark, awkward_dir, str(tmp_path)))
+    actions = Counter(row["action"] for row in restored)
+    replica = input_rows(awkward_dir, "ledger_replica")
+    assert len(actions) == 5 and Counter(row["problem"] for row in stored_rows(tmp_path / "quarantine")) == {
+        "UNSOUND_IN_REPLICA": sum(not brute_force.is_sound(row) for row in replica),
+        **brute_force.pick(actions, "REPLACED", "CONFLICT"),
+    }
+    again = rows_of(ledger_jobs.ledger_restore_job(spark, write_tables(tmp_path, {"ledger_replica": replica})))
+    assert len(again) == actions.total() and {row["action"] for row in again} == {"KEPT", "CONFLICT", "UNREPAIRED"}
+
+
+def test_copies_whose_leaves_join_to_the_same_text_still_differ(spark, tmp_path):
+    def chain(*hashes: str) -> list[dict]:
+        return [{"ledger_id": number, "chain_id": "c", "event_hash": text} for number, text in enumerate(hashes)]
+
+    data_dir = write_tables(tmp_path, {"ledger_events": chain("ab", "c"), "ledger_replica": chain("a", "bc")})
+    [row] = rows_of(audit.ledger_copy_diff(spark, data_dir))
+    assert row["own_root"] == row["replica_root"] and (row["finding"], row["first_difference"]) == ("DIVERGED", 1)
+
+
+def test_the_envelope_check_knows_evenly_filled_chains(spark, awkward_dir, tmp_path):
+    ledger_jobs.ledger_backfill(spark, awkward_dir, str(tmp_path), chains=5)
+    for chains, is_right in ((5, True), (6, False)):
+        differences = audit.ledger_envelope_check(spark, str(tmp_path), chains)
+        assert differences.where("column_name = 'chain_id'").isEmpty() == is_right

@@ -4,11 +4,12 @@ import json
 from collections import Counter
 from operator import itemgetter
 
+from tallystick.files import Notes
 from tallystick.plans import intake, services
 from tallystick.schemas import FEEDS, MESSAGE, RESULT
 from tallystick.sources.message_log import FileLog, KafkaLog, as_records
-from tests.brute_force import grouped, pick, reconciliation_job
-from tests.support import assert_same_rows, at, frame, input_rows, rows_of, stored_rows
+from tests.brute_force import grouped, pick, reconciliation_job, schema_conformance
+from tests.support import assert_same_rows, at, frame, input_rows, rows_of, stored_rows, write_tables
 
 
 def test_published_messages_parse_back_to_their_rows(each_setup, tmp_path):
@@ -64,17 +65,17 @@ def test_defaults_fill_only_nulls_and_a_replay_agrees(spark, each_setup):
     assert_same_rows(events, expected)
 
 
-def test_kafka_records_are_numbered_in_broker_order(stressed):
+def test_kafka_records_are_numbered_in_broker_order(stressed, tmp_path):
     columns = {"timestamp": "timestamp", "topic": "string", "partition": "bigint", "offset": "bigint", "text": "string"}
     places = [(at(seconds=n // 9), "ab"[n % 2], n % 3, n) for n in range(60)]
     records = frame(stressed, columns, (dict(zip(columns, (*place, f"é{place[3]}"))) for place in places))
     records = records.selectExpr("*", "binary(NULL) AS key", "binary(text) AS value")
-    log = KafkaLog("broker.invalid:9092")
-    with log.as_messages(records, 0) as first, log.as_messages(records, 1) as second:
+    log, numbering = KafkaLog("broker.invalid:9092"), Notes(stressed, str(tmp_path))
+    with log.as_messages(records, 0, numbering) as first, log.as_messages(records, 1, numbering) as second:
         earlier, later = (sorted(rows_of(batch), key=lambda row: row["seq"]) for batch in (first, second))
-    assert list(earlier[0]) == list(MESSAGE)
+    assert list(earlier[0]) == [*MESSAGE, "source", "is_wanted"]
     assert [row["msg_value"] for row in earlier] == [f"é{place[3]}" for place in sorted(places)]
-    assert len({row["seq"] for row in earlier}) == len(places) and earlier[-1]["seq"] < later[0]["seq"]
+    assert [row["seq"] for row in earlier + later] == list(range(1, 2 * len(places) + 1))
 
 
 def test_kafka_is_read_from_the_start_and_written_in_key_order(spark):
@@ -108,3 +109,31 @@ def test_a_service_runs_on_kafka_shaped_records_and_publishes_its_results(spark,
     expected = (pick(row, *RESULT) for row in reconciliation_job(sample_dir))
     by_trade = itemgetter("trade_id")
     assert grouped((json.loads(record["value"]) for record in sent), by_trade) == grouped(expected, by_trade)
+
+
+def test_the_feeds_can_be_published_to_kafka(spark, awkward_dir):
+    sent = []
+
+    class StandIn(KafkaLog):
+        """Kafka's side of publishing, played by a list."""
+
+        def publish(self, messages):
+            sent.extend(rows_of(as_records(messages)))
+
+    written = intake.keyed_publish(spark, awkward_dir, target=StandIn("broker.invalid:9092"))
+    assert_same_rows(written.selectExpr("topic", "msg_key AS key", "msg_value AS value"), sent)
+
+
+def test_a_stored_rejection_names_a_field_that_breaks_the_schema(spark, awkward_dir, tmp_path):
+    services.order_validator_job(spark, awkward_dir, str(tmp_path))
+    rejected = stored_rows(tmp_path / "rejected.trade_orders")
+    named = {row["seq"]: row["faulty_field"] for row in rejected if row["faulty_field"]}
+    faults = {(row["seq"], row["field"]) for row in schema_conformance(awkward_dir)}
+    assert named.items() <= faults and named.keys() == {seq for seq, _ in faults}
+
+
+def test_the_archive_keeps_an_empty_topic_name(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"topic_messages": [{"seq": 1, "topic": "", "arrived_at": at()}]})
+    archive = f"{tmp_path}/out"
+    for result in (services.topic_fanout(spark, data_dir, archive), intake.topic_scan(spark, archive)):
+        assert [row["topic"] for row in rows_of(result)] == [""]

@@ -2,8 +2,16 @@
 
 import re
 
+import pytest
+
+from tallystick.operators.ledger_audit import verdicts_since_anchors
+from tallystick.operators.running import Ordering
 from tallystick.plans import audit, intake, reconciliation
-from tests.support import plan_text, settings
+from tallystick.schemas import FEEDS
+from tallystick.sources.inputs import read_table
+from tests.support import plan_text, settings, shuffled_schemas
+
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
 
 
 def plan_of(job, spark, data_dir: str, **options) -> str:
@@ -46,3 +54,28 @@ def test_a_message_is_parsed_once_and_only_on_the_wanted_topic(spark, sample_dir
     plan = plan_of(intake.schema_conformance, spark, sample_dir)
     assert plan.count("from_json") == 1 and "Python" not in plan
     assert "EqualTo(topic,raw.trade_orders)" in plan
+
+
+def test_the_incremental_audit_bounds_its_scan_and_shuffles_no_payload(stressed, sample_dir, monkeypatch):
+    monkeypatch.setattr(Ordering, "stable", lambda self, rows: rows)
+    ledger, anchors = (read_table(stressed, sample_dir, table) for table in ("ledger_events", "ledger_anchors"))
+    with settings(stressed, UNAIDED):
+        verdicts = verdicts_since_anchors(ledger, anchors)
+        payload_scans = [line for line in plan_text(verdicts).splitlines() if re.search("ReadSchema.*payload", line)]
+        assert "payload" not in shuffled_schemas(verdicts)
+    assert payload_scans and all("GreaterThanOrEqual(ledger_id" in scan for scan in payload_scans)
+
+
+def test_the_completeness_check_shuffles_no_text(stressed, sample_dir):
+    with settings(stressed, UNAIDED):
+        shuffled = shuffled_schemas(audit.ledger_completeness(stressed, sample_dir))
+    assert "sent:binary" in shuffled and "payload" not in shuffled
+    # A log of too few files is spread over the cores before it is parsed, and is not moved again.
+    assert shuffled.count("msg_value") <= 1
+
+
+@pytest.mark.parametrize("job", [reconciliation.status_transitions, intake.duplicate_events])
+def test_hot_key_plans_do_not_multiply_their_scans(stressed, sample_dir, job):
+    with settings(stressed, UNAIDED):
+        plan = plan_text(job(stressed, sample_dir))
+    assert all(plan.count(f"{feed.table}.parquet") <= 2 for feed in FEEDS)

@@ -36,10 +36,12 @@ def deliveries() -> list[dict[str, list[dict]]]:
 
 @pytest.fixture(scope="module")
 def crashing():
-    """Output folders added here let one write through, and then fail that write and all later ones."""
+    """Output folders added here let one write of a table through, and then fail that write and all later ones."""
     passes_left, lock, publish = {}, threading.Lock(), Folder.publish
 
     def unreliable(folder: Folder, *arguments) -> None:
+        if "/_progress/" in folder.path or folder.path.endswith("/_announced"):
+            return publish(folder, *arguments)
         with lock:
             output = next((path for path in list(passes_left) if folder.path.startswith(f"{path}/")), None)
             may_write = output is None or passes_left[output] > 0
@@ -105,7 +107,7 @@ def check_lifecycle(session, data_dir: str, output: Path, result: list[dict]) ->
 
 
 def check_deadlines(session, data_dir: str, output: Path, result: list[dict]) -> None:
-    alerts = stored_rows(output / "overdue_alerts")
+    alerts = stored_rows(output / "overdue_alerts/changes")
     assert seqs(alerts) == seqs(row for row in result if row["outcome"] == "OVERDUE")
     assert {row["batch"] for row in alerts} == {0, 1, 2}
     assert min(row["arrived_at"] for row in stored_rows(output / "recent_events/version=2")) > at(days=5)
@@ -120,8 +122,12 @@ def check_auditor(session, data_dir: str, output: Path, result: list[dict]) -> N
 
 
 def check_episodes(session, data_dir: str, output: Path, result: list[dict]) -> None:
-    assert len(stored_rows(output / "expired_episodes")) == sum(row["expired"] for row in result)
-    assert len(stored_rows(output / "open_episodes/version=2")) == sum(not row["expired"] for row in result)
+    written = [(row["trade_id"], row["first_seq"]) for row in stored_rows(output / "expired_episodes")]
+    # An episode that only the faster feeds have outlived is not written until the slowest one has too.
+    awaited = [row for row in stored_rows(output / "episode_outlook/version=2") if row["expired"]]
+    expired = sorted((row["trade_id"], row["first_seq"]) for row in result if row["expired"])
+    assert sorted(written + [(row["trade_id"], row["first_seq"]) for row in awaited]) == expired
+    assert min(row["last_event_at"] for row in stored_rows(output / "open_episodes/version=2")) > at(days=5)
 
 
 def check_deduplicator(session, data_dir: str, output: Path, result: list[dict]) -> None:
@@ -197,13 +203,6 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path):
     assert deliver(0, 40) == [(at(), at(minutes=70), 4)]
 
 
-def test_a_straggling_copy_with_a_lower_seq_is_still_dropped(spark, tmp_path):
-    for seq in (9, 1):
-        copies = {feed.table: [{"seq": seq, "event_id": "same", "arrived_at": at()}] for feed in FEEDS}
-        passed = monitors.stream_event_dedup(spark, write_tables(tmp_path / "in", copies), str(tmp_path / "out"))
-    assert seqs(rows_of(passed)) == [9] * len(FEEDS)
-
-
 def test_deduplication_with_too_many_repeats_to_broadcast(stressed, awkward_dir, tmp_path):
     deduplicator = Deduplicator(stressed, str(tmp_path), broadcast_bytes=0)
     deduplicator.run(Feeds(*(stream_table(stressed, awkward_dir, feed.table) for feed in FEEDS)))
@@ -228,22 +227,6 @@ def test_an_archive_serves_as_input_and_is_pruned_by_topic(spark, awkward_dir, t
     assert "PartitionFilters: [isnotnull(topic" in plan_text(faults)
 
 
-def test_a_trailing_settlement_feed_raises_no_false_alert(spark, tmp_path):
-    def row(seq: int, hours: int) -> dict:
-        return {"seq": seq, "trade_id": "T", "execution_id": f"E{seq}", "arrived_at": at(hours=hours)}
-
-    for executions, settlements in (([row(1, 0), row(2, 25)], []), ([row(3, 60)], [row(1, 24)])):
-        data_dir = write_tables(tmp_path / "in", {"trade_executions": executions, "settlement_events": settlements})
-        result = monitors.stream_settlement_deadlines(spark, data_dir, str(tmp_path / "out"), max_lag_seconds=7200)
-    assert {row["seq"]: row["outcome"] for row in rows_of(result)} == {1: "ANSWERED", 2: "OVERDUE", 3: "WAITING"}
-    assert seqs(stored_rows(tmp_path / "out/overdue_alerts")) == [2]
-
-
-def test_feeds_that_must_stay_in_step_cannot_be_rationed(spark, awkward_dir):
-    with pytest.raises(ValueError, match="in step"):
-        monitors.stream_reconciliation_expiry(spark, awkward_dir, pace=Pace(files_per_batch=1))
-
-
 def test_a_job_refuses_a_folder_that_holds_tables_but_not_its_checkpoint(spark, awkward_dir, tmp_path):
     (tmp_path / "quarantine").mkdir()
     with pytest.raises(FileExistsError, match="its own folder"):

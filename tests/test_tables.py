@@ -6,8 +6,8 @@ import pytest
 
 from tallystick.files import Folder
 from tallystick.runtime import shared_folder
-from tallystick.sources.tables import AppendTable, KeyedTable, VersionedTable
-from tests.support import frame, stored_rows
+from tallystick.sources.tables import AppendTable, KeyedTable, SortedRuns, VersionedTable
+from tests.support import frame, rows_scanned, stored_rows
 
 IDS = {"id": "bigint"}
 PAIRS = {"key": "string", "value": "bigint"}
@@ -22,8 +22,27 @@ def test_a_replayed_batch_is_not_written_again(spark, tmp_path):
     assert ids(table.read()) == []
     table.append(spark.range(2), batch=0)
     assert ids(table.append(spark.range(50), batch=0)) == [0, 1]
-    table.append_unseen(spark.range(1, 4), "id")
-    assert ids(table.read()) == [0, 1, 2, 3]
+
+
+def test_backfills_and_a_stream_share_a_table_but_neither_numbers_nor_keys(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), IDS)
+    table.append(spark.range(2), batch=0)
+    table.backfill(spark.range(1, 3), "id")
+    table.backfill(spark.range(1, 4), "id")
+    table.append(spark.range(8, 9), batch=1)
+    assert ids(table.read()) == sorted(row["id"] for row in stored_rows(tmp_path)) == [0, 1, 1, 2, 3, 8]
+
+
+def test_a_lookup_opens_few_folders_and_reads_few_rows_of_a_long_history(spark, tmp_path):
+    table = AppendTable(spark, f"{tmp_path}/rows", IDS)
+    index = SortedRuns(table, f"{tmp_path}/index", ["id"], ["id"], fan_in=7)
+    for batch in range(50):
+        table.append(spark.range(batch, 2_000_000, 50, numPartitions=1))
+        index.merge_up_to(batch)
+    assert index.parts() == ([48], [49]) and index.parts(before=16) == ([13, 6], [15, 14])
+    found = index.read(*index.parts(), matching=spark.range(1, 3_000_000, 999_999))
+    assert ids(found) == [1, 1_000_000, 1_999_999]
+    assert rows_scanned(found) < 2_000_000 / 15
 
 
 def test_a_failed_write_leaves_the_old_version_readable(spark, tmp_path):
