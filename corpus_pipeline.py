@@ -3,8 +3,12 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents`` and
 ``benchmark``. All but the last return the columns that they were given, whatever their names, and an empty
 table gives an empty table. Documents are known by ``doc_id``, so the first stage drops rows without one.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from tallystick.llm.frames import stored, without
 from tallystick.llm.language_model import train_text_model
 from tallystick.llm.queries import read_corpus_table
 from tallystick.llm.text import WORD_CHARACTER
+from tallystick.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
