@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 
 from tallystick.llm.frames import per_worker, use_small_batches
 from tallystick.llm.hashing import run_offsets
+from tallystick.llm.text import readable
 from tallystick.llm.vocabulary import Vocabulary, read_tokenizer
 
 
-def tokenizer_input(text: Column | str) -> Column:
-    """A text as tokenizers see it: empty for a null, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """The ids of each text. Every distinct pre-token of the batch is merged once."""
     pieces = [vocabulary.pre_tokens(text) for text in texts.to_pylist()]
@@ -53,7 +49,8 @@ class Codec:
         def encode(texts: pa.Array) -> pa.Array:
             return encode_texts(vocabulary(), texts)
 
-        return F.arrow_udf(encode, "array<int>")(tokenizer_input(text))
+        # The mark keeps the optimizer from encoding again for each expression that uses the ids.
+        return F.arrow_udf(encode, "array<int>").asNondeterministic()(readable(text))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included."""
@@ -72,5 +69,5 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
     rows and null ids need no rule. Input columns with one of the three names are replaced.
     """
     codec = Codec(docs.sparkSession, tokenizer_path)
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "decoded_text": codec.decode("token_ids")})
+    derived = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_text": codec.decode("token_ids")}
+    return docs.withColumn("token_ids", codec.encode("text")).withColumns(derived)

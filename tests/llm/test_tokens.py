@@ -20,6 +20,7 @@ from tallystick.llm.hashing import MISSING, HashTable
 from tallystick.llm.merge_tree import Merges
 from tallystick.llm.vocabulary import STABLE_CHARACTERS, Vocabulary, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, bag, plans_run, prose, table
+from tests.support import plan_text
 
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -127,3 +128,8 @@ def test_frequent_pre_tokens_come_from_all_partitions(crowded):
 
 def test_counting_never_shuffles(spark, sample_dir):
     assert "Exchange" not in plans_run(spark, lambda: queries.document_token_counts(spark, sample_dir).collect())
+
+
+def test_a_text_is_encoded_once_however_its_ids_are_used(spark, sample_dir):
+    plan = plan_text(queries.bpe_round_trip(spark, sample_dir))
+    assert plan.count("encode(") == 1 and "Exchange" not in plan
