@@ -104,7 +104,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> ChainModel:
-    """Fit the model on at most ``max_pages`` labelled pages. Tasks parse them; only features reach the driver.
+    """Fit the model on at most ``max_pages`` labelled pages. Tasks parse them; only features are collected.
 
     Pages whose label is null are ignored. Without any pages, the model extracts nothing.
     """

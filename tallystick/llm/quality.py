@@ -20,7 +20,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The driver sees one count per pattern of votes, so at most 3 ** MAX_RULES rows.
+# One count is collected per pattern of votes, so at most 3 ** MAX_RULES rows.
 MAX_RULES = 12
 
 # Ratios of fewer words than this mean little, so every rule abstains.
