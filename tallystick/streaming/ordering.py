@@ -113,7 +113,7 @@ class Sequencer:
         seen = AppendTable(self._spark, f"{self._folder}/_progress/seen", seen_kinds)
         held = VersionedTable(self._spark, f"{self._folder}/_progress/held", kinds)
 
-        plan, n_new = (_Plan(**noted), 0) if noted else self._survey(placed, earlier)
+        plan, n_new = (_Plan(**noted), 0) if noted else self._draft(placed, earlier)
         fresh = placed.where(order.wanted)
         if plan.has_copies:
             fresh = first_per_key(fresh, self._identity, "_position").select(*kinds)
@@ -145,7 +145,7 @@ class Sequencer:
 
         return list(takewhile(reaches_it, reversed(range(before))))
 
-    def _survey(self, placed: DataFrame, earlier: _Plan) -> tuple[_Plan, int]:
+    def _draft(self, placed: DataFrame, earlier: _Plan) -> tuple[_Plan, int]:
         """The plan for a micro-batch, as yet without cuts, and its number of wanted rows."""
         distinct = aggregate(placed, self._identity, at="min(_position)", copies=f"count_if({self._order.wanted})")
         lanes = aggregate(
