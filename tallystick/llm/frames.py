@@ -44,13 +44,14 @@ def join_table(
     return lookup(rows, table, keys, how, salt_by=salt_by)
 
 
-def beside(docs: DataFrame, findings: DataFrame, row_bytes: str = "64") -> DataFrame:
-    """Every document as one struct, ``row``, beside the stored findings for its ``doc_id``, if any.
+def wrapped(docs: DataFrame) -> DataFrame:
+    """Every document's ``doc_id``, and all its columns as one struct ``row``, where they clash with no other name."""
+    return docs.selectExpr("struct(*) AS row", "CAST(doc_id AS bigint) AS doc_id")
 
-    Inside the struct, the documents' own columns cannot clash with any other name.
-    """
-    wrapped = docs.selectExpr("struct(*) AS row", "CAST(doc_id AS bigint) AS doc_id")
-    return join_table(wrapped, findings, ["doc_id"], row_bytes=row_bytes, salt_by="row.text")
+
+def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The ``wrapped`` documents, each beside the stored findings for its ``doc_id``, if any."""
+    return join_table(wrapped(docs), findings, ["doc_id"], salt_by="row.text")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -1,49 +1,34 @@
 """Removing lines that repeat an earlier line exactly or nearly, in DataFrame functions only.
 
-A line is its set of words, and goes if any earlier line of the corpus has a Jaccard similarity of at least
-the threshold with it. The join is exact (Xiao, Wang, Lin and Yu, 2008): words are ordered from rare to
-common, only lines that share one of their first few words meet, and the length, positional and bitmap
+A line is its set of tokens, and goes if any earlier line of the corpus has a Jaccard similarity of at least
+the threshold with it. The join is exact (Xiao, Wang, Lin and Yu, 2008): tokens are ordered from rare to
+common, only lines that share one of their first few tokens meet, and the length, positional and bitmap
 filters (Sandes, Teodoro and Melo, 2017) discard pairs that cannot reach the threshold. The rest are
-verified on their words.
+verified. Tokens are known by a 64-bit hash, and whole lines by a 128-bit one.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.llm.frames import beside, join_table, stored, texts_of
-from tallystick.llm.text import WORD_CHARACTER, words
-from tallystick.operators.keyed import aggregate
+from tallystick.llm.frames import join_table, stored, texts_of, wrapped
+from tallystick.operators.hot_keys import sample_cuts
+from tallystick.operators.keyed import aggregate, lookup, narrowed_to
 from tallystick.settings import Setting
 
 THRESHOLD = 0.8
 
-# A word that is indexed for more lines than the first number is crowded. Its lines are dealt out in blocks
-# of the second.
-CROWDED_WORD_LINES = Setting("spark.tallystick.crowdedWordLines", 64)
-BLOCK_LINES = Setting("spark.tallystick.blockLines", 512)
+# More lines of about one size than this under one token are a crowd, and are first tried against the earliest.
+CROWD_LINES = Setting("spark.tallystick.crowdLines", 32)
 
-_FREQUENCY_CELLS = 1 << 20
+_CELL_BITS = 18
 _PLACE = ["doc_id", "line_no"]
-_SKETCH = [*_PLACE, "size", "rest", "low_bits", "high_bits"]
+_OTHER_PLACE = [f"other_{name}" for name in _PLACE]
+_SKETCH = [*_PLACE, "size", "rest", "bits", "half_bits"]
 
-
-def _commonness(texts: DataFrame) -> bytes:
-    """The number of occurrences in the corpus, on a logarithmic scale, of the words that hash to each cell.
-
-    This table has a fixed size. A rare word that shares its cell with a common one is merely ordered late,
-    and the join is exact under any order.
-    """
-    cells = texts.select(F.explode(words("text")).alias("word")).groupBy(
-        F.xxhash64("word").bitwiseAND(_FREQUENCY_CELLS - 1).alias("cell")
-    )
-    levels = cells.agg(F.expr("least(int(1 + 3 * log2(count(*))), 127) AS level"))
-    table = bytearray(_FREQUENCY_CELLS)
-    for level, _, found in aggregate(levels, ["level", F.expr("cell >> 14")], cells="collect_list(cell)").collect():
-        for cell in found:
-            table[cell] = level
-    return bytes(table)
+_TOKENS = r"array_remove(split(replace(replace(line, '\r', ' '), '\t', ' '), ' '), '')"
+_TOKEN_SET = f"array_distinct(transform({_TOKENS}, token -> xxhash64(token)))"
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -51,155 +36,175 @@ def _at_least(share: Fraction, size: str) -> str:
     return f"int(({share.numerator}L * ({size}) + {share.denominator - 1}) div {share.denominator})"
 
 
-def _first_copies(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The first place of each distinct line with its ``size``, its ``prefix`` of rare words and its bitmap.
+def _rarity_rank(lines: DataFrame) -> str:
+    """SQL that puts the logarithm of its frequency in all ``lines`` above the hash ``token``.
 
-    A bit of the 128-bit bitmap is the parity of the number of words that hash to it.
+    Tokens are counted in a fixed number of cells. A rare token that shares its cell with a common one is
+    merely ordered late, and the join is exact under any order.
     """
-    commonness = F.lit(_commonness(texts))
-
-    def rank(hashed: Column) -> Column:
-        cell = F.substr(commonness, hashed.bitwiseAND(_FREQUENCY_CELLS - 1).cast("int") + 1, F.lit(1))
-        return F.shiftleft(F.ascii(cell.cast("string")).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
-
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(words("line"), lambda word: F.xxhash64(word)))
-    ranked = lines.withColumn("ranks", F.sort_array(F.transform(hashes, rank)))
-    parity = "aggregate(ranks, 0L, (bits, word) -> if((word & 64) = {}, bits ^ shiftleft(1L, word & 63), bits))"
-    prefix_length = f"size(ranks) - {_at_least(threshold, 'size(ranks)')} + 1"
-    profiles = ranked.selectExpr(
-        "xxhash64(1, line) AS digest_low",
-        "xxhash64(2, line) AS digest_high",
-        f"""struct(
-            doc_id, line_no, size(ranks) AS size,
-            {parity.format(0)} AS low_bits, {parity.format(64)} AS high_bits,
-            transform(slice(ranks, 1, {prefix_length}), word -> hash(word)) AS prefix
-        ) AS profile""",
+    cell = f"int(shiftrightunsigned(token, {64 - _CELL_BITS}))"
+    tokens = lines.selectExpr(f"explode_outer({_TOKENS}) AS text").selectExpr("xxhash64(text) AS token")
+    levels = aggregate(tokens, [F.expr(f"{cell} AS cell")], level="least(int(3 * log2(count(*))), 127)")
+    table = bytearray(1 << _CELL_BITS)
+    for level, cells in aggregate(levels, ["level"], cells="collect_list(cell)").collect():
+        for number in cells:
+            table[number] = level
+    level = f"ascii(string(substr(X'{table.hex()}', {cell} + 1, 1)))"
+    return f"shiftleft(bigint({level}), 56) | shiftrightunsigned(token, 8)"
+
+
+def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each different line that has tokens: its first place, its ``size``, its ``prefix`` of rare tokens, and a bitmap.
+
+    A bit of ``bits`` is the parity of the number of tokens that hash to it. That says little of a long line,
+    which therefore also gets ``half_bits``, the same for half of all tokens.
+    """
+    lines = texts.selectExpr("doc_id", r"posexplode_outer(split(text, '\n')) AS (line_no, line)")
+    flipped = "bits ^ shiftleft(1L, int(shiftright(token, 32)))"
+    ranked = lines.selectExpr("*", f"{_TOKEN_SET} AS tokens").selectExpr(
+        *_PLACE,
+        "xxhash64(1, line) AS low_digest",
+        "xxhash64(2, line) AS high_digest",
+        f"aggregate(tokens, 0L, (bits, token) -> {flipped}) AS bits",
+        f"""CASE WHEN size(tokens) > 64 THEN aggregate(tokens, 0L, (bits, token) -> if(token < 0L, {flipped}, bits))
+            END AS half_bits""",
+        f"sort_array(transform(tokens, token -> {_rarity_rank(lines)})) AS ranks",
     )
-    firsts = aggregate(profiles, ["digest_low", "digest_high"], profile="min(profile)")
-    return firsts.select("profile.*").where("size > 0")
-
+    rarest = f"slice(ranks, 1, size(ranks) - {_at_least(threshold, 'size(ranks)')} + 1)"
+    prefix = f"transform({rarest}, rank -> hash(rank)) AS prefix"
+    profile = f"struct(doc_id, line_no, size(ranks) AS size, bits, half_bits, {prefix}) AS line"
+    firsts = aggregate(ranked.selectExpr("*", profile), ["low_digest", "high_digest"], line="min(line)")
+    return stored(firsts.select("line.*").where("size > 0"), "distinct-lines")
 
-def _postings(lines: DataFrame, prefix: str) -> DataFrame:
-    """A row per line and ``word`` of the SQL array ``prefix``; ``rest`` counts the words from that one on."""
-    exploded = lines.selectExpr("* EXCEPT (prefix)", f"posexplode({prefix}) AS (position, word)")
-    return exploded.selectExpr("* EXCEPT (position)", "size - position AS rest")
 
+def _postings(lines: DataFrame, overlap: Fraction) -> DataFrame:
+    """A row for each ``token`` with which a line may start to share that part of itself with another line.
 
-def _probes(lines: DataFrame) -> DataFrame:
-    return _postings(lines, "prefix")
+    ``rest`` is the number of the line's tokens from that one on.
+    """
+    prefix = f"slice(prefix, 1, size - {_at_least(overlap, 'size')} + 1)"
+    exploded = lines.selectExpr("* EXCEPT (prefix)", f"posexplode_outer({prefix}) AS (position, token)")
+    return exploded.selectExpr("* EXCEPT (position)", "size - position AS rest")
 
 
-def _index(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The postings under which lines of at least its own size find a line. Fewer words suffice for that."""
-    return _postings(lines, f"slice(prefix, 1, size - {_at_least(2 * threshold / (1 + threshold), 'size')} + 1)")
+def _probes_and_index(lines: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The larger line of a pair probes with its whole prefix; the smaller needs only a shorter one in the index."""
+    return _postings(lines, threshold), _postings(lines, 2 * threshold / (1 + threshold))
 
 
 def _as_other(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"other_{name}" for name in _SKETCH})
 
 
-def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs among ``meetings`` that pass the length, positional and bitmap filters.
+def _filtered(meetings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct pairs of lines whose postings pass the bitmap, length and positional filters.
 
-    The later line of a pair is at ``doc_id, line_no`` and the earlier one at ``other_doc_id, other_line_no``.
+    The earlier line of each pair becomes the other one.
     """
-    above, below = threshold.numerator, threshold.denominator
-    differing_bits = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
+    above, below, sizes = threshold.numerator, threshold.denominator, "(size + other_size)"
+    whole, half = "(bits ^ other_bits)", "(half_bits ^ other_half_bits)"
     one, other = "struct(doc_id, line_no)", "struct(other_doc_id AS doc_id, other_line_no AS line_no)"
+
+    def few_enough(differing_tokens: str) -> str:
+        return f"{below + above}L * ({differing_tokens}) <= {below - above}L * {sizes}"
+
     return (
-        meetings.where(f"{below}L * least(size, other_size) >= {above}L * greatest(size, other_size)")
-        .where(f"{below + above}L * least(rest, other_rest) >= {above}L * (size + other_size)")
-        .where(f"{below + above}L * ({differing_bits}) <= {below - above}L * (size + other_size)")
+        meetings.where(few_enough(f"bit_count({whole})"))
+        .where(f"{below}L * least(size, other_size) >= {above}L * greatest(size, other_size)")
+        .where(f"{below + above}L * least(rest, other_rest) >= {above}L * {sizes}")
+        .where(few_enough(f"coalesce(bit_count({half}) + bit_count({half} ^ {whole}), 0)"))
         .where("doc_id <> other_doc_id OR line_no <> other_line_no")
         .selectExpr(f"greatest({one}, {other}) AS later", f"least({one}, {other}) AS earlier")
-        .selectExpr("later.*", "earlier.doc_id AS other_doc_id", "earlier.line_no AS other_line_no")
+        .select("later.*", "earlier.*")
+        .toDF(*_PLACE, *_OTHER_PLACE)
         .distinct()
     )
 
 
+def _crowd_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each line with the earliest line of every crowd that its prefix touches, if the pair passes the filters."""
+    crowd = F.expr("hash(token, int(2 * log2(size)))")
+    probes, index = (side.withColumn("crowd", crowd) for side in _probes_and_index(lines, threshold))
+    sizes = aggregate(index, ["crowd"], members="count(*)", first_doc_id="min(doc_id)")
+    crowds = stored(sizes.where(f"members > {CROWD_LINES.value(lines.sparkSession)}"), "crowds")
+    earliest = join_table(index, crowds, ["crowd"], "inner", salt_by="doc_id").where("doc_id = first_doc_id")
+    heads = aggregate(earliest, ["crowd"], head=f"min(struct({', '.join(_SKETCH)}))").select("crowd", "head.*")
+    meetings = join_table(probes, stored(_as_other(heads), "crowd-heads"), ["crowd"], "inner", salt_by="doc_id")
+    return _filtered(meetings, threshold)
+
+
+def _all_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair of ``lines``, not both ``settled``, that passes the filters. A hot token's index is dealt out."""
+    probes, index = _probes_and_index(lines, threshold)
+    cuts = sample_cuts(index, ["token"])
+    # Settled lines look under a token's complement, where only open lines are listed.
+    for_settled = narrowed_to(index.where("settled IS NULL"), probes.where("settled").select("token"))
+    index = _as_other(index.select("token", *_SKETCH).union(for_settled.selectExpr("~token", *_SKETCH)))
+    probes = probes.selectExpr("if(settled, ~token, token) AS token", *_SKETCH)
+    meetings = lookup(index, probes.hint("merge"), ["token"], "inner", salt_by=", ".join(_OTHER_PLACE), cuts=cuts)
+    return _filtered(meetings.where("other_size <= size"), threshold)
+
+
+def _token_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``tokens`` of the lines in the given places. Only few lines are needed again, so none are kept."""
+    wanted = stored(aggregate(places, ["doc_id"], numbers="collect_set(line_no)"), "wanted-lines")
+    picked = (
+        join_table(texts, wanted, ["doc_id"], "inner", row_bytes="64 + 4 * size(numbers)", salt_by="text")
+        .selectExpr("doc_id", "numbers", r"split(text, '\n') AS lines")
+        .selectExpr("doc_id", "inline_outer(transform(numbers, n -> struct(n AS line_no, get(lines, n) AS line)))")
+    )
+    return stored(picked.selectExpr(*_PLACE, f"{_TOKEN_SET} AS tokens"), "candidate-lines")
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The places of the later lines of those candidates whose words really reach the threshold."""
+    """The places of the later lines of those candidates whose tokens really reach the threshold."""
     candidates = stored(candidates, "line-candidates")
     if candidates.isEmpty():
         return candidates.select(*_PLACE)
-    other_place = [f"other_{name}" for name in _PLACE]
-    ends = candidates.select(*_PLACE).union(candidates.select(*other_place))
-    wanted = stored(aggregate(ends, ["doc_id"], numbers="collect_set(line_no)"), "wanted-lines")
-    fetched = stored(
-        join_table(texts, wanted, ["doc_id"], "inner", row_bytes="64 + 4 * size(numbers)", salt_by="text")
-        .select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
-        .selectExpr("doc_id", "inline(transform(numbers, n -> if(n < size(lines), (n AS line_no, lines[n] AS line), NULL)))")
-        .select(*_PLACE, F.array_distinct(words("line")).alias("words")),
-        "candidate-lines",
-    )
-    row_bytes = "64 + 16 * size(words)"
-    pairs = join_table(candidates, fetched, _PLACE, "inner", row_bytes=row_bytes, salt_by="other_doc_id")
-    earlier = fetched.toDF(*other_place, "words")
-    pairs = pairs.withColumnRenamed("words", "later_words")
-    pairs = join_table(pairs, earlier, other_place, "inner", row_bytes=row_bytes, salt_by="doc_id")
-    needed = _at_least(threshold / (1 + threshold), "size(words) + size(later_words)")
-    matched = pairs.where(f"size(array_intersect(words, later_words)) >= {needed}")
-    return stored(matched.select(*_PLACE).distinct(), "matched-lines")
-
-
-def _near_copies(lines: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The places of the distinct ``lines`` that match an earlier one.
-
-    One match settles a line. So every line is first tried against the earliest line of each crowded word
-    in its prefix, which settles a large group of near copies with one comparison each. In the full join,
-    two settled lines then never meet under a crowded word, and that word's lines are split into blocks.
+    sets = _token_sets(candidates.select(*_PLACE).union(candidates.select(*_OTHER_PLACE)), texts)
+    pairs = candidates
+    for side, partner in (("other_", "doc_id"), ("", "other_doc_id")):
+        place = [f"{side}{name}" for name in _PLACE]
+        own_sets, cuts = sets.toDF(*place, f"{side}tokens"), sample_cuts(candidates, place)
+        pairs = lookup(pairs, own_sets, place, "inner", salt_by=partner, cuts=cuts)
+    needed = _at_least(threshold / (1 + threshold), "size(tokens) + size(other_tokens)")
+    similar = pairs.where(f"size(array_intersect(tokens, other_tokens)) >= {needed}")
+    return stored(similar.select(*_PLACE).distinct(), "matched-lines")
+
+
+def original_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The ``doc_id`` and ``line_no`` of the lines that have tokens and match no earlier line.
+
+    Exact copies need no comparison, and a crowd of near copies is settled against its earliest line. In the
+    full join that follows, two settled lines never meet, so neither kind of group yields all its pairs.
     """
-    spark = lines.sparkSession
-    per_word = aggregate(_index(lines, threshold), ["word"], lines="count(*)", first_doc_id="min(doc_id)")
-    crowded = stored(
-        per_word.where(f"lines > {CROWDED_WORD_LINES.value(spark)}").selectExpr(
-            "word", "first_doc_id", f"int(ceil(lines / {BLOCK_LINES.value(spark)})) AS blocks"
-        ),
-        "crowded-words",
-    )
-
-    def with_crowding(postings: DataFrame) -> DataFrame:
-        return join_table(postings, crowded, ["word"], salt_by="doc_id")
-
-    earliest = with_crowding(_index(lines, threshold)).where("doc_id = first_doc_id")
-    heads = aggregate(earliest, ["word"], head=f"min(struct({', '.join(_SKETCH)}))").select("word", "head.*")
-    with_heads = join_table(_probes(lines), stored(_as_other(heads), "first-lines"), ["word"], "inner", salt_by="doc_id")
-    settled = _verified(_candidates(with_heads, threshold), texts, threshold)
-
+    exact = Fraction(threshold).limit_denominator(10_000)
+    if not 0 < exact <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    texts = texts_of(docs).where("doc_id IS NOT NULL")
+    lines = _distinct_lines(texts, exact)
+    settled = _verified(_crowd_candidates(lines, exact), texts, exact)
     marked = join_table(lines, settled.withColumn("settled", F.lit(True)), _PLACE, salt_by="size")
-    # Blocks from zero up hold the open lines, and blocks below zero the settled ones.
-    own_block = "pmod(hash(doc_id, line_no), blocks) - if(settled, blocks, 0)"
-    visited_blocks = "sequence(if(settled, 0, -blocks), blocks - 1)"
-    index = with_crowding(_index(marked, threshold)).selectExpr("*", f"coalesce({own_block}, 0) AS block")
-    probes = with_crowding(_probes(marked)).selectExpr("*", f"explode(coalesce({visited_blocks}, array(0))) AS block")
-    index, probes = (side.selectExpr("shiftleft(bigint(block), 32) + word AS key", *_SKETCH) for side in (index, probes))
-    meetings = probes.join(_as_other(index).hint("merge"), "key").where("other_size <= size")
-    return settled.union(_verified(_candidates(meetings, threshold).join(settled, _PLACE, "anti"), texts, threshold))
+    matched = _verified(_all_candidates(marked, exact).join(settled, _PLACE, "anti"), texts, exact)
+    return lines.select(*_PLACE).join(settled.union(matched), _PLACE, "anti")
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every row as a struct ``row``, with its ``text`` after the removal and its ``removed_lines``, from 0.
 
     Lines end at a line feed and are ordered by ``doc_id`` and then by number, so a document's own earlier
-    lines count too, and so do lines that go themselves. Words are compared unchanged. Lines without a word
-    stay, and null or empty texts are returned as they are. A row without an id takes no part; rows that
-    share an id are one document and keep the same line numbers.
+    lines count too, and so do lines that go themselves. Spaces, tabs and carriage returns separate tokens,
+    which are compared unchanged. Lines without a token stay, and null or empty texts are returned as they
+    are. A row without an id takes no part; rows that share an id are one document and keep the same lines.
     """
-    exact_threshold = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < exact_threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    texts = texts_of(docs).where("doc_id IS NOT NULL")
-    lines = stored(_first_copies(texts, exact_threshold), "distinct-lines")
-    originals = lines.select(*_PLACE).join(_near_copies(lines, texts, exact_threshold), _PLACE, "anti")
-    kept = stored(aggregate(originals, ["doc_id"], originals="collect_list(line_no)"), "original-lines")
-
-    worded = F.array_compact(F.transform("lines", lambda line, number: F.when(line.rlike(WORD_CHARACTER), number)))
-    removed = F.when(F.col("doc_id").isNotNull(), F.array_except(worded, F.coalesce("originals", F.array())))
-    staying = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), number -> lines[number])"
+    kept = aggregate(original_lines(docs, threshold), ["doc_id"], originals="collect_list(line_no)")
+    with_tokens = r"array_compact(transform(lines, (line, number) -> if(line RLIKE '[^ \t\r]', number, NULL)))"
+    removed = f"nvl2(doc_id, array_except({with_tokens}, coalesce(originals, array())), NULL)"
+    staying = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed_lines), n -> lines[n]), '\n')"
     return (
-        beside(docs, kept, "64 + 4 * size(originals)")
-        .withColumn("lines", F.split(F.col("row.text").cast("string"), "\n"))
-        .withColumn("removed_lines", F.coalesce(removed, F.array()))
-        .selectExpr("row", rf"if(size(removed_lines) = 0, row.text, array_join({staying}, '\n')) AS text", "removed_lines")
+        wrapped(docs)
+        .join(kept, "doc_id", "left")
+        .withColumn("lines", F.split("row.text", "\n"))
+        .selectExpr("*", f"coalesce({removed}, array()) AS removed_lines")
+        .selectExpr("row", f"if(size(removed_lines) = 0, row.text, {staying}) AS text", "removed_lines")
     )

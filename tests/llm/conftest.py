@@ -16,8 +16,7 @@ def crowded(spark: SparkSession) -> SparkSession:
         settings.MIN_SLICE_ROWS: 4,
         frames.BROADCAST_BYTES: 1,
         hamming_join.SHARD_FINGERPRINTS: 8,
-        line_dedup.CROWDED_WORD_LINES: 2,
-        line_dedup.BLOCK_LINES: 8,
+        line_dedup.CROWD_LINES: 1,
         substring_dedup.CHUNK_BYTES: 500,
         token_counts.SUMMARIES_PER_MERGE: 2,
     }

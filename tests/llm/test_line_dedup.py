@@ -1,6 +1,7 @@
 """Line removal, against the Jaccard similarity of every two lines that share a word."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from tallystick.llm import line_dedup, queries
-from tests.llm.corpus import ODD_TEXTS, Docs, bag, edited, plans_run, prose, runs_python, table, words_of
+from tests.llm.corpus import ODD_TEXTS, Docs, bag, edited, plans_run, prose, runs_python, table
 
 
 def expected_texts(docs: Docs, threshold: Fraction = Fraction(4, 5)) -> Counter:
@@ -16,7 +17,7 @@ def expected_texts(docs: Docs, threshold: Fraction = Fraction(4, 5)) -> Counter:
     for doc_id, text in sorted(docs):
         kept = []
         for line in (text or "").split("\n"):
-            words = set(words_of(line))
+            words = set(re.findall(r"[^ \t\r]+", line))
             shared = np.bincount([n for word in words for n in holders[word]], minlength=len(sizes)).astype(int)
             union = np.array(sizes, int) + len(words) - shared
             if not words or not (shared * threshold.denominator >= union * threshold.numerator).any():
@@ -36,7 +37,9 @@ def test_sample_documents(spark, sample_dir, sample_docs):
     assert bag(queries.deduplicated_lines(spark, sample_dir), "doc_id", "text") == expected_texts(sample_docs)
 
 
-@pytest.mark.parametrize(("session", "threshold"), [("spark", "4/5"), ("crowded", "4/5"), ("spark", "1/2"), ("spark", "1")])
+@pytest.mark.parametrize(
+    ("session", "threshold"), [("spark", "4/5"), ("crowded", "4/5"), ("spark", "1/2"), ("spark", "1")]
+)
 def test_lines_near_the_threshold(request, session, threshold):
     draws, lines = random.Random(5), [prose(n, 3 + 4 * n, vocabulary=150).split() for n in range(15)]
     for _ in range(900):
@@ -62,6 +65,13 @@ def test_a_crowd_of_near_copies_is_settled_without_comparing_its_pairs(spark, mo
     assert sum(sizes) < 10 * len(docs)
 
 
+def test_common_tokens_stay_out_of_the_prefixes(spark):
+    common = prose("common", 30)
+    docs = table(spark, [(n, f"{common} {prose(n, 10, vocabulary=10**9)}") for n in range(200)])
+    prefixes = [row.prefix for row in line_dedup._distinct_lines(docs, Fraction(4, 5)).collect()]
+    assert len({token for prefix in prefixes for token in prefix}) == 200 * 9
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose("long", 100_000), "\n".join(f"line {n % 1500}" for n in range(3000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a b c d\n\nd c b a a\n \na b c d e\na b c\nA B C D", many_lines]
