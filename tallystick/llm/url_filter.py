@@ -11,9 +11,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystick.llm.frames import join_table, stored
+from tallystick.llm.frames import stored
 from tallystick.llm.text import ascii_lower, url_host, url_path
-from tallystick.operators.keyed import aggregate, union_all
+from tallystick.operators.keyed import aggregate, lookup, union_all
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -101,13 +101,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     url = F.make_valid_utf8(F.col("url").cast("string"))
     parsed = pages.select(F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path"))
     events = _sorted_slices(parsed.select("host", "path").distinct(), stored(_intervals(rules), "url-rules"))
-    judged = join_table(
-        parsed,
-        stored(_sweep(events), "url-verdicts"),
-        ["host", "path"],
-        row_bytes="96 + 2 * octet_length(host || path)",
-        salt_by="CAST(row AS string)",
-    )
+    # These verdicts compress so well that Spark would take a large table of them for one to broadcast.
+    verdicts = stored(_sweep(events), "url-verdicts").hint("merge")
+    judged = lookup(parsed, verdicts, ["host", "path"], salt_by="CAST(row AS string)")
     added = {
         "host": F.col("host"),
         "path": F.col("path"),

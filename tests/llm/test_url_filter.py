@@ -63,7 +63,8 @@ def test_deeply_nested_rules_across_slices(each_session):
     addresses = [address(4, 7) for _ in range(1500)] + [("a.b", "/ab")] * 700
     expected = Counter()
     for page_id, (host, path) in enumerate(addresses):
-        fits = [(len(h + p), len(h), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}")]
+        fits = [(len(h + p), len(h), h + p, verdict) for verdict, h, p in on_host if path.startswith(p)]
         expected[page_id, host, path, *max(fits, default=(0, 0, None, "block"))[2:]] += 1
     urls = [(n, f"https://{host}{path}") for n, (host, path) in enumerate(addresses)]
     assert bag(judged(each_session, urls, rules, default="block"), *COLUMNS) == expected
