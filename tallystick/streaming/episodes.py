@@ -29,6 +29,10 @@ _EPISODE = {
 }
 
 
+def _known(*times: int | None) -> list[int]:
+    return [time for time in times if time is not None]
+
+
 def _slowest_feed(reached: Mapping[str, int]) -> int | None:
     return min(reached.values()) if len(reached) == len(FEEDS) else None
 
@@ -63,9 +67,9 @@ class EpisodeTracker(Job):
         earliest_ahead, latest_ahead = ahead.selectExpr(f"min({arrival})", f"max({arrival})").first()
         if earliest is not None and earliest < earlier["evicted_at"]:
             self._refuse_continuations(events, batch, skip_late)
-        now = max(time for time in (earlier["now"], latest, latest_ahead) if time is not None)
-        # Nothing is evicted that an event which is known to come next could still continue.
-        evicted_at = now if earliest_ahead is None else earliest_ahead
+        now = max(_known(earlier["now"], latest, latest_ahead))
+        # Nothing is evicted that a trailing feed, or an event which is known to come next, could continue.
+        evicted_at = min(_known(max(_known(earlier["evicted_at"], latest)), earliest_ahead))
         self._clocks.put(batch, {"evicted_at": max(evicted_at, earlier["evicted_at"]), "now": now})
 
         is_over = f"is_followed OR unix_micros(last_event_at) < {evicted_at - self._idle}"

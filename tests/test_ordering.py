@@ -154,17 +154,25 @@ def test_an_alert_is_withdrawn_when_a_trailing_feed_brings_the_answer(spark, tmp
     assert alerted == [[1], [2]]
 
 
-def test_an_event_that_would_continue_a_written_episode_is_an_error(spark, tmp_path):
+def episodes_after(spark, folder, feeds, *events: tuple[int, str, int]) -> list[dict]:
+    """Deliver ``(seq, trade id, hour)`` events on each of the feeds, and run the expiry job."""
     order = {"customer_id": "C", "asset": "BTC", "side": "BUY", "quantity": 1, "price": 1.0}
+    rows = [dict(order, seq=seq, trade_id=trade, arrived_at=at(hours=hours)) for seq, trade, hours in events]
+    data_dir = write_tables(folder / "in", {feed.table: rows for feed in feeds})
+    return rows_of(monitors.stream_reconciliation_expiry(spark, data_dir, str(folder / "out")))
+
 
-    def deliver(*events: tuple[int, str, int]):
-        rows = [dict(order, seq=seq, trade_id=trade, arrived_at=at(hours=hours)) for seq, trade, hours in events]
-        data_dir = write_tables(tmp_path / "in", {feed.table: rows for feed in FEEDS})
-        return monitors.stream_reconciliation_expiry(spark, data_dir, str(tmp_path / "out"))
+def test_a_faster_feed_cannot_end_an_episode_that_a_slower_one_continues(spark, tmp_path):
+    episodes_after(spark, tmp_path, FEEDS, (1, "A", 0))
+    episodes_after(spark, tmp_path, FEEDS[:1], (3, "B", 49))
+    episodes = episodes_after(spark, tmp_path, FEEDS[1:], (2, "A", 47))
+    assert [(row["last_seq"], row["expired"]) for row in episodes if row["trade_id"] == "A"] == [(2, False)]
 
-    deliver((1, "A", 0), (2, "B", 49))
+
+def test_an_event_that_would_continue_a_written_episode_is_an_error(spark, tmp_path):
+    episodes_after(spark, tmp_path, FEEDS, (1, "A", 0), (2, "B", 49))
     with pytest.raises(StreamingQueryException, match="LateRowError"):
-        deliver((3, "A", 47))
+        episodes_after(spark, tmp_path, FEEDS, (3, "A", 47))
 
 
 @pytest.mark.parametrize("steps", [("load", "backfill", "load"), ("backfill", "load", "load", "backfill")], ids=str)
