@@ -3,16 +3,19 @@
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 _SETTINGS_LOCK = threading.Lock()
+_SETTING_USERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -60,16 +63,24 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside a short ``with`` block, supply those of the settings that the session leaves open."""
+    """Inside a ``with`` block, supply those of the settings that the session leaves open.
+
+    Blocks in several threads may overlap. A setting is withdrawn when the last of them ends.
+    """
     with _SETTINGS_LOCK:
-        left_open = [name for name in settings if spark.conf.get(name, None) is None]
+        users = _SETTING_USERS.setdefault(spark, Counter())
+        left_open = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        users.update(left_open)
         for name in left_open:
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            users.subtract(left_open)
             for name in left_open:
-                spark.conf.unset(name)
+                if not users[name]:
+                    spark.conf.unset(name)
 
 
 @contextmanager
