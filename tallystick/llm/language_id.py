@@ -77,7 +77,7 @@ def _with_priors(evidence: DataFrame, corpus_counts: Sequence[float]) -> DataFra
     domain = F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), "host")
     hosts = stored(hosts.withColumn("domain", domain), "host-languages")
     domains = stored(aggregate(hosts, ["domain"], domain_counts=sums("host_counts")), "domain-languages")
-    row_bytes = f"{160 + 16 * size}"
+    row_bytes = f"{128 + 16 * size} + 2 * octet_length(domain)"
     hosts = stored(join_table(hosts, domains, ["domain"], row_bytes=row_bytes, salt_by="host"), "host-priors")
 
     shares = [(count + 1) / (sum(corpus_counts) + size) for count in corpus_counts]
