@@ -79,11 +79,12 @@ def _spanning_links(rows: pa.Table, budget: int) -> pa.Table:
     columns = [rows[name].to_numpy().view(np.uint64) for name in ("tile", "fingerprint")]
     tiles, prints = np.unique(np.column_stack(columns), axis=0).T.copy()
     bounds = np.append(np.unique(tiles, return_index=True)[1], len(tiles))
-    leaders = np.arange(len(prints))
+    distinct, numbers = np.unique(prints.view(np.int64), return_inverse=True)
+    leaders = np.arange(len(distinct))
     for one, other in close_pairs(prints, bounds, budget):
-        _unite(leaders, one, other)
-    led = np.flatnonzero(leaders != np.arange(len(prints)))
-    return pa.table({"one": prints[led].view(np.int64), "other": prints[leaders[led]].view(np.int64)})
+        _unite(leaders, numbers[one], numbers[other])
+    led = np.flatnonzero(leaders != np.arange(len(distinct)))
+    return pa.table({"one": distinct[led], "other": distinct[leaders[led]]})
 
 
 def root_masks(count: int, budget: int) -> list[int]:

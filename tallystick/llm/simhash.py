@@ -18,13 +18,17 @@ MAX_DISTANCE = 4
 
 # The seed of Spark's own ``xxhash64``, so that SQL can reproduce a shingle's hash.
 _SEED = 42
+_HASHES_PER_STEP = 65_536
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    ones = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _HASHES_PER_STEP):
+        bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8))
+        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(ones > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
