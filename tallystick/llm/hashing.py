@@ -1,6 +1,6 @@
 """Hashing whole arrays at a time, inside tasks."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,6 +13,8 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIX = np.uint64(0x94D049BB133111EB)
 
+_STEPS_PER_WORD = 4
+
 
 def hashes_of(pieces: Iterable[bytes | str]) -> np.ndarray:
     """A 64-bit hash of each piece."""
@@ -40,6 +42,30 @@ def run_offsets(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def word_hashes(texts: Sequence[bytes], separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts, end to end, and each text's number of words.
+
+    Spaces and ``separators`` part the words. All words are read together, eight bytes at a step, which is
+    several times faster than making an object of each; only very long ones are hashed singly.
+    """
+    data = b" ".join([b"", *texts, b" " * 8]).translate(bytes.maketrans(separators, b" " * len(separators)))
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    counts = np.diff(np.searchsorted(starts, run_offsets([len(text) + 1 for text in texts])))
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    unfinished, left = np.arange(len(starts)), ends - starts
+    hashes = left.view(np.uint64) * _GOLDEN
+    for _ in range(_STEPS_PER_WORD):
+        own_bytes = eight_bytes_from[starts] << np.maximum(64 - 8 * left, 0).view(np.uint64)
+        hashes[unfinished] = scrambled(hashes[unfinished] ^ own_bytes)
+        longer = np.flatnonzero(left > 8)
+        unfinished, starts, left = unfinished[longer], starts[longer] + 8, left[longer] - 8
+    tails = hashes_of(data[start:end] for start, end in zip(starts, starts + left))
+    hashes[unfinished] = scrambled(hashes[unfinished] ^ tails)
+    return hashes, counts
+
+
 def _home_slots(keys: np.ndarray, size: int) -> np.ndarray:
     return ((keys * _GOLDEN) >> (65 - size.bit_length())).view(np.int64)
 

@@ -78,7 +78,7 @@ def main_text(html: str, model: ChainModel) -> str:
 
 
 def sample_pages(pages: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct rows, chosen by the hash of their ``html``."""
+    """At most ``size`` distinct rows, chosen by the hash of their ``html``. Copies of a page count once."""
     thinned = pages.where(draw("html") * pages.count() < 4 * size).distinct()
     return thinned.orderBy(draw("html")).limit(size)
 

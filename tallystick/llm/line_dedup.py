@@ -1,10 +1,13 @@
-"""Removing lines that repeat an earlier line exactly or nearly, in DataFrame functions only.
+"""Removing lines that repeat an earlier line exactly or nearly.
 
 A line is its set of tokens, and goes if any earlier line of the corpus has a Jaccard similarity of at least
 the threshold with it. The join is exact (Xiao, Wang, Lin and Yu, 2008): tokens are ordered from rare to
 common, only lines that share one of their first few tokens meet, and the length, positional and bitmap
 filters (Sandes, Teodoro and Melo, 2017) discard pairs that cannot reach the threshold. The rest are
 verified. Tokens are known by a 64-bit hash, and whole lines by a 128-bit one.
+
+All of this runs in DataFrame functions. With ``in_python``, ``line_arrays`` takes over the two costliest
+steps, and the result is the same.
 """
 
 from fractions import Fraction
@@ -12,6 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystick.llm import line_arrays
 from tallystick.llm.frames import join_table, stored, texts_of, wrapped
 from tallystick.operators.hot_keys import sample_cuts
 from tallystick.operators.keyed import aggregate, lookup, narrowed_to
@@ -53,18 +57,15 @@ def _rarity_rank(lines: DataFrame) -> str:
     return f"shiftleft(bigint({level}), 56) | shiftrightunsigned(token, 8)"
 
 
-def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each different line that has tokens: its first place, its ``size``, its ``prefix`` of rare tokens, and a bitmap.
+def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace each ``line`` by its ``size`` in distinct tokens, a bitmap, and its ``prefix`` of the rarest tokens.
 
     A bit of ``bits`` is the parity of the number of tokens that hash to it. That says little of a long line,
     which therefore also gets ``half_bits``, the same for half of all tokens.
     """
-    lines = texts.selectExpr("doc_id", r"posexplode_outer(split(text, '\n')) AS (line_no, line)")
     flipped = "bits ^ shiftleft(1L, int(shiftright(token, 32)))"
-    ranked = lines.selectExpr("*", f"{_TOKEN_SET} AS tokens").selectExpr(
-        *_PLACE,
-        "xxhash64(1, line) AS low_digest",
-        "xxhash64(2, line) AS high_digest",
+    ranked = lines.selectExpr("* EXCEPT (line)", f"{_TOKEN_SET} AS tokens").selectExpr(
+        "* EXCEPT (tokens)",
         f"aggregate(tokens, 0L, (bits, token) -> {flipped}) AS bits",
         f"""CASE WHEN size(tokens) > 64 THEN aggregate(tokens, 0L, (bits, token) -> if(token < 0L, {flipped}, bits))
             END AS half_bits""",
@@ -72,8 +73,16 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     )
     rarest = f"slice(ranks, 1, size(ranks) - {_at_least(threshold, 'size(ranks)')} + 1)"
     prefix = f"transform({rarest}, rank -> hash(rank)) AS prefix"
-    profile = f"struct(doc_id, line_no, size(ranks) AS size, bits, half_bits, {prefix}) AS line"
-    firsts = aggregate(ranked.selectExpr("*", profile), ["low_digest", "high_digest"], line="min(line)")
+    return ranked.selectExpr("* EXCEPT (ranks)", "size(ranks) AS size", prefix)
+
+
+def _distinct_lines(texts: DataFrame, threshold: Fraction, in_python: bool) -> DataFrame:
+    """The profile and the first place of each different line that has tokens."""
+    lines = texts.selectExpr("doc_id", r"posexplode_outer(split(text, '\n')) AS (line_no, line)")
+    lines = lines.selectExpr("*", "xxhash64(1, line) AS low_digest", "xxhash64(2, line) AS high_digest")
+    profiles = line_arrays.profiles(texts, lines, threshold) if in_python else _profiles(lines, threshold)
+    first = "min(struct(doc_id, line_no, size, bits, half_bits, prefix))"
+    firsts = aggregate(profiles, ["low_digest", "high_digest"], line=first)
     return stored(firsts.select("line.*").where("size > 0"), "distinct-lines")
 
 
@@ -97,13 +106,9 @@ def _as_other(postings: DataFrame) -> DataFrame:
 
 
 def _filtered(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs of lines whose postings pass the bitmap, length and positional filters.
-
-    The earlier line of each pair becomes the other one.
-    """
+    """The meetings of two lines' postings that pass the bitmap, length and positional filters."""
     above, below, sizes = threshold.numerator, threshold.denominator, "(size + other_size)"
     whole, half = "(bits ^ other_bits)", "(half_bits ^ other_half_bits)"
-    one, other = "struct(doc_id, line_no)", "struct(other_doc_id AS doc_id, other_line_no AS line_no)"
 
     def few_enough(differing_tokens: str) -> str:
         return f"{below + above}L * ({differing_tokens}) <= {below - above}L * {sizes}"
@@ -114,13 +119,16 @@ def _filtered(meetings: DataFrame, threshold: Fraction) -> DataFrame:
         .where(f"{below + above}L * least(rest, other_rest) >= {above}L * {sizes}")
         .where(few_enough(f"coalesce(bit_count({half}) + bit_count({half} ^ {whole}), 0)"))
         .where("doc_id <> other_doc_id OR line_no <> other_line_no")
-        .selectExpr(f"greatest({one}, {other}) AS later", f"least({one}, {other}) AS earlier")
-        .select("later.*", "earlier.*")
-        .toDF(*_PLACE, *_OTHER_PLACE)
-        .distinct()
     )
 
 
+def _pairs(meetings: DataFrame) -> DataFrame:
+    """The distinct pairs of places that meet, with the earlier one as the other."""
+    one, other = "struct(doc_id, line_no)", "struct(other_doc_id AS doc_id, other_line_no AS line_no)"
+    ordered = meetings.selectExpr(f"greatest({one}, {other}) AS later", f"least({one}, {other}) AS earlier")
+    return ordered.select("later.*", "earlier.*").toDF(*_PLACE, *_OTHER_PLACE).distinct()
+
+
 def _crowd_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line with the earliest line of every crowd that its prefix touches, if the pair passes the filters."""
     crowd = F.expr("hash(token, int(2 * log2(size)))")
@@ -163,7 +171,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> D
         return candidates.select(*_PLACE)
     sets = _token_sets(candidates.select(*_PLACE).union(candidates.select(*_OTHER_PLACE)), texts)
     pairs = candidates
-    for side, partner in (("other_", "doc_id"), ("", "other_doc_id")):
+    for side, partner in (("", "other_doc_id"), ("other_", "doc_id")):
         place = [f"{side}{name}" for name in _PLACE]
         own_sets, cuts = sets.toDF(*place, f"{side}tokens"), sample_cuts(candidates, place)
         pairs = lookup(pairs, own_sets, place, "inner", salt_by=partner, cuts=cuts)
@@ -172,7 +180,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, threshold: Fraction) -> D
     return stored(similar.select(*_PLACE).distinct(), "matched-lines")
 
 
-def original_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def original_lines(docs: DataFrame, threshold: float = THRESHOLD, in_python: bool = False) -> DataFrame:
     """The ``doc_id`` and ``line_no`` of the lines that have tokens and match no earlier line.
 
     Exact copies need no comparison, and a crowd of near copies is settled against its earliest line. In the
@@ -182,14 +190,15 @@ def original_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     if not 0 < exact <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    lines = _distinct_lines(texts, exact)
-    settled = _verified(_crowd_candidates(lines, exact), texts, exact)
+    lines = _distinct_lines(texts, exact, in_python)
+    settled = _verified(_pairs(_crowd_candidates(lines, exact)), texts, exact)
     marked = join_table(lines, settled.withColumn("settled", F.lit(True)), _PLACE, salt_by="size")
-    matched = _verified(_all_candidates(marked, exact).join(settled, _PLACE, "anti"), texts, exact)
+    candidates = line_arrays.candidates(marked, exact) if in_python else _all_candidates(marked, exact)
+    matched = _verified(_pairs(candidates).join(settled, _PLACE, "anti"), texts, exact)
     return lines.select(*_PLACE).join(settled.union(matched), _PLACE, "anti")
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, in_python: bool = False) -> DataFrame:
     """Every row as a struct ``row``, with its ``text`` after the removal and its ``removed_lines``, from 0.
 
     Lines end at a line feed and are ordered by ``doc_id`` and then by number, so a document's own earlier
@@ -197,7 +206,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     which are compared unchanged. Lines without a token stay, and null or empty texts are returned as they
     are. A row without an id takes no part; rows that share an id are one document and keep the same lines.
     """
-    kept = aggregate(original_lines(docs, threshold), ["doc_id"], originals="collect_list(line_no)")
+    kept = aggregate(original_lines(docs, threshold, in_python), ["doc_id"], originals="collect_list(line_no)")
     with_tokens = r"array_compact(transform(lines, (line, number) -> if(line RLIKE '[^ \t\r]', number, NULL)))"
     removed = f"nvl2(doc_id, array_except({with_tokens}, coalesce(originals, array())), NULL)"
     staying = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed_lines), n -> lines[n]), '\n')"

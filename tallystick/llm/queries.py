@@ -62,8 +62,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines that repeat earlier ones, and the numbers of those lines."""
-    cleaned = line_dedup.drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    """Every document's text without the lines that repeat earlier ones, and the numbers of those lines.
+
+    This takes the form that runs partly in Python, which needs about half the CPU time and disk.
+    """
+    cleaned = line_dedup.drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"), in_python=True)
     return cleaned.selectExpr("row.doc_id", "text", "bigint(size(removed_lines)) AS n_removed", "removed_lines")
 
 
@@ -122,7 +125,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
 def page_texts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Every page's main text. The model learns from pages that mark their article up, and from ``labelled`` ones."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    examples = html_extraction.label_by_markup(html_extraction.sample_pages(pages, html_extraction.TRAINING_PAGES // 4))
+    sample = html_extraction.sample_pages(pages.select("html"), html_extraction.TRAINING_PAGES // 4)
+    examples = html_extraction.label_by_markup(sample)
     if labelled is not None:
         examples = examples.unionByName(labelled.select(*examples.columns))
     model = html_extraction.train_extractor(examples)

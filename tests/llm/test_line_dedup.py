@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tallystick.llm import line_dedup, queries
+from tallystick.runtime import together
 from tests.llm.corpus import ODD_TEXTS, Docs, bag, edited, plans_run, prose, runs_python, table
 
 
@@ -30,7 +31,14 @@ def expected_texts(docs: Docs, threshold: Fraction = Fraction(4, 5)) -> Counter:
 
 
 def cleaned_texts(spark, docs: Docs, threshold: float = 0.8) -> Counter:
-    return bag(line_dedup.drop_repeated_lines(table(spark, docs), threshold), "row.doc_id", "text")
+    """The texts that remain, which are the same in SQL and in Python."""
+
+    def clean(in_python: bool) -> Counter:
+        return bag(line_dedup.drop_repeated_lines(table(spark, docs), threshold, in_python), "row.doc_id", "text")
+
+    in_sql, in_python = together(spark, lambda: clean(False), lambda: clean(True))
+    assert in_sql == in_python
+    return in_sql
 
 
 def test_sample_documents(spark, sample_dir, sample_docs):
@@ -62,13 +70,14 @@ def test_a_crowd_of_near_copies_is_settled_without_comparing_its_pairs(spark, mo
     monkeypatch.setattr(line_dedup, "_verified", counting)
     docs = [(n, edited(line, [n % 300, n * 7 % 300], f"x{n}-")) for n in range(600)]
     assert cleaned_texts(spark, docs) == Counter([docs[0], *((n, "") for n in range(1, 600))])
-    assert sum(sizes) < 10 * len(docs)
+    assert len(sizes) == 4 and max(sizes) < 5 * len(docs)
 
 
-def test_common_tokens_stay_out_of_the_prefixes(spark):
+@pytest.mark.parametrize("in_python", [False, True])
+def test_common_tokens_stay_out_of_the_prefixes(spark, in_python):
     common = prose("common", 30)
     docs = table(spark, [(n, f"{common} {prose(n, 10, vocabulary=10**9)}") for n in range(200)])
-    prefixes = [row.prefix for row in line_dedup._distinct_lines(docs, Fraction(4, 5)).collect()]
+    prefixes = [row.prefix for row in line_dedup._distinct_lines(docs, Fraction(4, 5), in_python).collect()]
     assert len({token for prefix in prefixes for token in prefix}) == 200 * 9
 
 
@@ -85,7 +94,8 @@ def test_an_empty_table(spark):
     assert not cleaned_texts(spark, [])
 
 
-def test_no_python_runs_in_tasks(spark):
-    plans = plans_run(spark, lambda: cleaned_texts(spark, [(1, "a b c d e"), (2, "a b c d")]))
+def test_by_default_no_python_runs_in_tasks(spark):
+    docs = table(spark, [(1, "a b c d e"), (2, "a b c d")])
+    plans = plans_run(spark, lambda: line_dedup.drop_repeated_lines(docs).collect())
     assert "array_intersect" in plans and not runs_python(plans)
     assert "Cartesian" not in plans and "NestedLoop" not in plans
