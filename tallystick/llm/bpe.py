@@ -18,7 +18,7 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """The ids of each text. Every distinct pre-token of the batch is merged once."""
     pieces = [vocabulary.pre_tokens(text) for text in texts.to_pylist()]
     numbered = pa.array(list(chain.from_iterable(pieces)), pa.large_string()).dictionary_encode()
-    ids, lengths = vocabulary.encode(numbered.dictionary.to_pylist())
+    ids, lengths = vocabulary.encode(np.asarray(numbered.dictionary).tolist())
     occurrences = pa.ListArray.from_arrays(run_offsets(lengths), ids).take(numbered.indices)
     text_offsets = occurrences.offsets.take(run_offsets([len(text) for text in pieces]))
     return pa.ListArray.from_arrays(text_offsets, occurrences.values)
@@ -61,6 +61,16 @@ class Codec:
 
         return F.arrow_udf(decode, "string")(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of ``token_ids`` and ``decoded_text``. It needs one Python worker, where the two steps need two."""
+        vocabulary = self._vocabulary
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = encode_texts(vocabulary(), texts)
+            return pa.StructArray.from_arrays([ids, decode_ids(vocabulary(), ids)], ["token_ids", "decoded_text"])
+
+        return F.arrow_udf(round_trip, "token_ids array<int>, decoded_text string").asNondeterministic()(readable(text))
+
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``docs`` with the ``token_ids`` of each whole ``text``, ``n_tokens``, and the ids' ``decoded_text``.
@@ -68,6 +78,6 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
     Null and empty texts have no tokens and decode to the empty string. Rows are independent, so repeated
     rows and null ids need no rule. Input columns with one of the three names are replaced.
     """
-    codec = Codec(docs.sparkSession, tokenizer_path)
-    derived = {"n_tokens": F.size("token_ids").cast("bigint"), "decoded_text": codec.decode("token_ids")}
-    return docs.withColumn("token_ids", codec.encode("text")).withColumns(derived)
+    both = docs.withColumn("token_ids", Codec(docs.sparkSession, tokenizer_path).round_trip("text"))
+    ids, text = F.col("token_ids.token_ids"), F.col("token_ids.decoded_text")
+    return both.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "decoded_text": text})

@@ -6,7 +6,7 @@ leaves, each in logarithmic time, and merging ends when the root names no pair.
 linked list between two borders, which pair with nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -18,6 +18,15 @@ _PLACE_MASK = (1 << 32) - 1
 
 # Below this many words of one size, array operations cost more than they save.
 _MIN_WORDS_IN_STEP = 24
+_MAX_LEAVES_IN_STEP = 1 << 17
+
+
+def _by_tree_width(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Groups of words that need the same number of leaves, each small enough for the processor's cache."""
+    widths = 1 << np.ceil(np.log2(lengths + 2)).astype(np.int64)
+    for width in np.unique(widths).tolist():
+        words, size = np.flatnonzero(widths == width), max(_MAX_LEAVES_IN_STEP // width, 1)
+        yield from ((width, words[start : start + size]) for start in range(0, len(words), size))
 
 
 class Merges:
@@ -31,9 +40,7 @@ class Merges:
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words that lie end to end in ``symbols``, and return their new symbols and lengths."""
         symbols, offsets = symbols.astype(np.int64), run_offsets(lengths)
-        widths = 1 << np.ceil(np.log2(lengths + 2)).astype(np.int64)
-        for width in np.unique(widths).tolist():
-            chosen = np.flatnonzero(widths == width)
+        for width, chosen in _by_tree_width(lengths):
             columns = np.arange(-1, width - 1)
             inside = (columns >= 0) & (columns < lengths[chosen, None])
             places = (offsets[chosen, None] + columns)[inside]

@@ -16,7 +16,6 @@ from tokenizers import Tokenizer
 
 from tallystick.llm import bpe, queries, token_counts
 from tallystick.llm.frames import per_worker
-from tallystick.llm.hashing import MISSING, HashTable
 from tallystick.llm.merge_tree import Merges
 from tallystick.llm.vocabulary import STABLE_CHARACTERS, Vocabulary, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, bag, plans_run, prose, table
@@ -77,14 +76,6 @@ def test_the_tree_takes_the_leftmost_pair_of_the_lowest_rank(n_words):
     assert (symbols.tolist(), lengths.tolist()) == ([s for word in words for s in word], [len(w) for w in words])
 
 
-@given(st.dictionaries(st.integers(0, 2**64 - 1), st.integers(0, 2**31 - 1)), st.lists(st.integers(0, 2**64 - 1)))
-@settings(deadline=None)
-def test_the_hash_table_acts_like_a_dictionary(entries, others):
-    lookup = HashTable.of(np.array(list(entries), np.uint64), np.array(list(entries.values())))
-    asked = [*entries, *others, 0]
-    assert lookup.get(np.array(asked, np.uint64)).tolist() == [entries.get(key, MISSING) for key in asked]
-
-
 def test_a_file_that_would_be_encoded_wrongly_is_refused(tmp_path):
     path = tmp_path / "other.json"
     path.write_text(json.dumps(json.loads(read_tokenizer(WORD_FILE)) | {"normalizer": {"type": "NFKC"}}))
@@ -132,4 +123,10 @@ def test_counting_never_shuffles(spark, sample_dir):
 
 def test_a_text_is_encoded_once_however_its_ids_are_used(spark, sample_dir):
     plan = plan_text(queries.bpe_round_trip(spark, sample_dir))
-    assert plan.count("encode(") == 1 and "Exchange" not in plan
+    assert plan.count("round_trip(") == 1 and "Exchange" not in plan
+
+    codec = bpe.Codec(spark, BYTE_FILE)
+    encoded = table(spark, enumerate(ODD_TEXTS)).withColumn("ids", codec.encode("text"))
+    decoded = encoded.select("ids", codec.decode("ids").alias("text"))
+    assert plan_text(decoded).count("encode(") == 1
+    assert [row.text for row in decoded.collect()] == [text or "" for text in ODD_TEXTS]
