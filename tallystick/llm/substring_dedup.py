@@ -11,6 +11,7 @@ is told which of them are repeated. Positions never travel: the chunk finds them
 """
 
 import re
+import string
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystick.llm.frames import shuffle_partitions, stored, texts_of
-from tallystick.llm.hashing import MISSING, HashTable, hashes_of, run_offsets, scrambled, sequence_hash
+from tallystick.llm.hashing import MISSING, HashTable, run_offsets, scrambled, sequence_hash, word_hashes
 from tallystick.settings import Setting
 
 WINDOW_WORDS = 13
@@ -72,9 +73,7 @@ class _Chunk:
     def __init__(self, docs: pa.Table, buckets: int):
         self.docs, self.buckets = docs.sort_by("doc_id"), buckets
         self.texts = self.docs["text"].to_pylist()
-        hashed = [hashes_of(text.split()) for text in self.texts]
-        self.words = np.concatenate(hashed)
-        self.lengths = np.array([len(text) for text in hashed])
+        self.words, self.lengths = word_hashes(self.texts, string.whitespace.encode())
         self.offsets = run_offsets(self.lengths)
         self.doc_ids = np.repeat(self.docs["doc_id"].fill_null(_LAST_ID).to_numpy(), self.lengths)
         self.words_left = np.repeat(self.offsets[1:], self.lengths) - np.arange(len(self.words))
