@@ -1,6 +1,8 @@
 """Encoding whole texts to BPE token ids and decoding them again, with the ids of the ``tokenizers`` library."""
 
-from itertools import chain
+from collections.abc import Callable
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,19 @@ from tallystick.llm.hashing import run_offsets
 from tallystick.llm.text import readable
 from tallystick.llm.vocabulary import Vocabulary, read_tokenizer
 
+# Encoding needs some forty times the room of its text, and a worker keeps the most that it ever needed.
+_SLICE_BYTES = 1 << 19
+
+
+def _in_slices(convert: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Convert a batch a few whole texts at a time, and hand the memory that this took back to the system."""
+    slice_numbers = run_offsets(pc.binary_length(texts).to_numpy())[:-1] // _SLICE_BYTES
+    edges = [0, *np.flatnonzero(np.diff(slice_numbers)) + 1, len(texts)]
+    converted = pa.concat_arrays([convert(texts[start:end]) for start, end in pairwise(edges)])
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return converted
+
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """The ids of each text. Every distinct pre-token of the batch is merged once."""
@@ -35,6 +50,11 @@ def decode_ids(vocabulary: Vocabulary, id_lists: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
+def _ids_and_text(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    ids = encode_texts(vocabulary, texts)
+    return pa.StructArray.from_arrays([ids, decode_ids(vocabulary, ids)], ["token_ids", "decoded_text"])
+
+
 class Codec:
     """Column functions for the tokenizer in a file, which is read here and broadcast. Neither shuffles."""
 
@@ -47,7 +67,7 @@ class Codec:
         vocabulary = self._vocabulary
 
         def encode(texts: pa.Array) -> pa.Array:
-            return encode_texts(vocabulary(), texts)
+            return _in_slices(partial(encode_texts, vocabulary()), texts)
 
         # The mark keeps the optimizer from encoding again for each expression that uses the ids.
         return F.arrow_udf(encode, "array<int>").asNondeterministic()(readable(text))
@@ -66,8 +86,7 @@ class Codec:
         vocabulary = self._vocabulary
 
         def round_trip(texts: pa.Array) -> pa.Array:
-            ids = encode_texts(vocabulary(), texts)
-            return pa.StructArray.from_arrays([ids, decode_ids(vocabulary(), ids)], ["token_ids", "decoded_text"])
+            return _in_slices(partial(_ids_and_text, vocabulary()), texts)
 
         return F.arrow_udf(round_trip, "token_ids array<int>, decoded_text string").asNondeterministic()(readable(text))
 
