@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallystick.settings import MIN_SLICE_ROWS
 
@@ -22,7 +22,7 @@ class Cut(NamedTuple):
     """A place among the rows of one key, named by its hash, at which a new slice should start."""
 
     key: int
-    place: float
+    place: float | Row
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -38,7 +38,8 @@ def is_cut(hashed_key: str, cuts: Iterable[Cut]) -> str:
 def sample_cuts(rows: DataFrame, keys: Sequence[str], place: str = "0d") -> list[Cut]:
     """At most ``MAX_CUTS`` sorted cuts that divide hot keys into slices of a quarter of a partition.
 
-    ``place`` is SQL for a non-null double that orders a key's rows. Only it and the keys are read.
+    ``place`` is SQL for a double, or a struct, that orders a key's rows and holds no null. Only it and the
+    keys are read. A place that fills several slices is returned as often.
     """
     spark = rows.sparkSession
     slices = min(MAX_CUTS, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))

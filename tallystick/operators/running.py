@@ -14,11 +14,12 @@ Ordinary keys are not cut and cost one shuffle.
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallystick.operators.hot_keys import is_cut, key_hash, sample_cuts
+from tallystick.operators.hot_keys import Cut, is_cut, key_hash, sample_cuts
 from tallystick.operators.keyed import aggregate
 from tallystick.runtime import checkpointed, shared_folder
 
@@ -26,6 +27,13 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# For each type, SQL that keeps its order exactly, in values that Python compares as Spark does.
+_SORTABLE = {
+    **dict.fromkeys(("boolean", "tinyint", "smallint", "int", "bigint"), "coalesce(bigint({}), 0L)"),
+    "timestamp": "coalesce(unix_micros({}), 0L)",
+    "string": "coalesce(hex({}), '')",
+}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -112,18 +120,34 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
     return f"{grouping}ORDER BY {', '.join(order)}"
 
 
+def _exact_place(rows: DataFrame, order: Sequence[str]) -> str | None:
+    """SQL for a struct without nulls that sorts like the leading ``order`` columns of a sortable type, if any."""
+    kinds = dict(rows.dtypes)
+    leading = takewhile(lambda name: kinds.get(name) in _SORTABLE, order)
+    fields = [f"{name} IS NOT NULL, {_SORTABLE[kinds[name]].format(name)}" for name in leading]
+    return f"struct({', '.join(fields)})" if fields else None
+
+
+def _as_json(cuts: Sequence[Cut]) -> str:
+    return json.dumps([{"key": key, "place": at.asDict() if isinstance(at, Row) else at} for key, at in cuts])
+
+
 class Ordering:
     """The rows of each key in a given order, with hot keys cut into slices.
 
     Creating one runs a job that samples the key and order columns of ``like``. That can be the rows
     to be scanned, or a cheaper frame in which the same keys are hot, such as their source table.
     The first ``order`` column must be a non-null number or timestamp. Null is a key like any other.
+    If rows that tie in that column would fill several slices, the other columns are sampled to cut them too.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         self._place = f"cast({order[0]} AS double)"
-        self.cuts = sorted(set(sample_cuts(like, keys, self._place)))
+        cuts = sample_cuts(like, keys, self._place)
+        if len(set(cuts)) < len(cuts) and (exact := _exact_place(like, order)):
+            self._place, cuts = exact, sample_cuts(like, keys, exact)
+        self.cuts = sorted(set(cuts))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: null for an uncut key, else the number of cuts at or before the row.
@@ -136,9 +160,9 @@ class Ordering:
             f"struct({key_hash(self._keys)} AS key, {self._place} AS place) AS _point",
             f"if({self._is_cut()}, 0, NULL) AS _slice",
         )
+        point_type = dict(rows.dtypes)["_point"]
         for bit in reversed(range(len(self.cuts).bit_length())):
-            listed = json.dumps([cut._asdict() for cut in self.cuts[(1 << bit) - 1 :: 2 << bit]])
-            pivots = f"from_json('{listed}', 'array<struct<key: bigint, place: double>>')"
+            pivots = f"from_json('{_as_json(self.cuts[(1 << bit) - 1 :: 2 << bit])}', 'array<{point_type}>')"
             rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if(get({pivots}, _slice) <= _point, 1, 0)"))
         return rows.drop("_point")
 

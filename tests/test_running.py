@@ -55,6 +55,23 @@ def test_a_key_with_a_third_of_the_rows_is_spread_with_default_settings(spark):
     assert max(row["last_step"] for row in slices) == size // 3
 
 
+@pytest.mark.parametrize("place", ["timestamp_micros(7)", f"{2**62}L + id % 2"], ids=["equal", "equal_as_doubles"])
+def test_ties_in_the_first_column_are_cut_by_the_others(stressed, place):
+    rows = stressed.range(900).selectExpr(
+        "id",
+        "if(id % 3 = 0, id, -1) AS key",
+        f"{place} AS place",
+        "if(id % 5 = 0, NULL, id % 7 < 3) AS flag",
+        "get(array('', 'a', 'a\\'b', 'B', '\uffee', '\U0001f600'), int(id % 7)) AS label",
+    )
+    order = ["place", "flag", "label", "id"]
+    scanned = Ordering(rows, ["key"], order).scan(rows, step=count_so_far(), before=previous("id"))
+    window = f"OVER (PARTITION BY key ORDER BY {', '.join(order)})"
+    plain = rows.selectExpr("*", f"row_number() {window} AS step", f"lag(id) {window} AS before")
+    assert_same_rows(scanned.drop("_slice"), rows_of(plain))
+    assert max(row["rows"] for row in rows_of(aggregate(scanned, ["key", "_slice"], rows="count(*)"))) < 900 / 8
+
+
 def test_the_largest_number_of_cuts(stressed):
     rows = stressed.range(80_000).selectExpr("id % 3 AS key", "id")
     with settings(stressed, {"spark.sql.shuffle.partitions": "100000"}):
