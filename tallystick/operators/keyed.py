@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystick.operators.hot_keys import Cut, is_cut, key_hash, sample_cuts
+from tallystick.settings import BROADCAST_BYTES
 
 _SCREEN_CELL_BITS = 21
 
@@ -69,6 +70,20 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_table(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, row_bytes: str = "64", salt_by: str
+) -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a stored ``table``.
+
+    The table is measured first, by summing the SQL expression ``row_bytes``. A small one is broadcast.
+    Otherwise both sides are shuffled, and the rows of hot keys are dealt out by ``salt_by``.
+    """
+    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    if size <= BROADCAST_BYTES.value(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how, salt_by=salt_by)
+
+
 def narrowed_to(history: DataFrame, wanted: DataFrame, cell_bits: int = _SCREEN_CELL_BITS) -> DataFrame:
     """The rows of ``history`` whose keys, the columns of ``wanted``, may be among those wanted.
 

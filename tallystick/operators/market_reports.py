@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tallystick.functions.prices import cents, is_finite, is_tradable
 from tallystick.functions.times import HOUR, event_time, utc_day, utc_floor
-from tallystick.operators.keyed import aggregate, without_resends
+from tallystick.operators.keyed import aggregate, join_table, without_resends
 from tallystick.operators.matching import TOLERANCE_CENTS, with_filled_order
 from tallystick.operators.quantiles import distribution, percentile
 from tallystick.operators.validation import ALLOWED_ASSETS, approved_orders
+from tallystick.runtime import checkpointed
 from tallystick.schemas import EXECUTION
 
 _VOLUME_MEASURES = {
@@ -87,10 +88,10 @@ def off_market(orders: DataFrame, executions: DataFrame, low: float = 0.9, high:
     dated = approved_orders(orders).withColumn("day", utc_day("arrived_at"))
     ratio = F.expr("price / market_price")
     finding = F.when(~is_finite("price"), "NOT_FINITE").when(ratio > high, "TOO_HIGH").when(ratio < low, "TOO_LOW")
-    # Approved orders name only allowed assets, so this is five short rows per day, whatever the volume.
-    market = daily_market_prices(executions.where(F.col("asset").isin(*ALLOWED_ASSETS)))
+    # Approved orders name only allowed assets.
+    market = checkpointed(daily_market_prices(executions.where(F.col("asset").isin(*ALLOWED_ASSETS))))
     return (
-        dated.join(F.broadcast(market), ["asset", "day"], "left")
+        join_table(dated, market, ["asset", "day"], salt_by="seq")
         .selectExpr("seq", "trade_id", "customer_id", "asset", "price", "market_price")
         .withColumn("finding", finding)
         .where("finding IS NOT NULL")

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallystick.operators.keyed import aggregate, lookup, narrowed_to, top_per_key, without_resends
+from tallystick.operators.keyed import aggregate, join_table, lookup, narrowed_to, top_per_key, without_resends
+from tallystick.settings import BROADCAST_BYTES
 from tests.support import plan_text, rows_of, settings
 
 
@@ -19,6 +20,14 @@ def test_lookup_spreads_a_hot_key_without_help_from_spark(spark, hot_key):
     assert len(tasks) == 32 and max(task["rows"] for task in tasks) < 900_000 / 8
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(640, True), (639, False)])
+def test_a_table_is_broadcast_only_up_to_its_measured_size(spark, limit, is_broadcast):
+    rows, table = spark.range(100).selectExpr("id AS seq", "id % 20 AS id"), spark.range(10)
+    with settings(spark, {BROADCAST_BYTES.name: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_table(rows, table, ["id"], "inner", salt_by="seq")
+        assert ("Broadcast" in plan_text(joined), joined.count()) == (is_broadcast, 50)
+
+
 def test_lookup_matches_no_null_key(spark):
     rows = spark.sql("VALUES (1, NULL), (2, 'a') AS rows (id, key)")
     table = spark.sql("VALUES (NULL, 'x'), ('a', 'y') AS known (key, found)")
