@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallystick.llm.frames import join_table, stored, texts_of, use_small_batches, without
+from tallystick.llm.frames import stored, texts_of, use_small_batches, without
 from tallystick.llm.hashing import hashes_of, run_offsets, sequence_hash
-from tallystick.operators.keyed import aggregate
+from tallystick.operators.keyed import aggregate, join_table
 
 # Kana and Han characters are written without spaces, so each counts as a word.
 _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"

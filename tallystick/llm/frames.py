@@ -1,20 +1,16 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystick.operators.keyed import lookup
+from tallystick.operators.keyed import join_table
 from tallystick.runtime import default_settings, staged
-from tallystick.settings import Setting
 
 T = TypeVar("T")
 
-# A table is broadcast only if its measured size is at most this.
-BROADCAST_BYTES = Setting("spark.tallystick.broadcastBytes", 8 << 20)
-
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -30,20 +26,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return staged(rows, label)
 
 
-def join_table(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, row_bytes: str = "64", salt_by: str
-) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a stored ``table``.
-
-    The table is measured first, by summing the SQL expression ``row_bytes``. A small one is broadcast.
-    Otherwise both sides are shuffled, and the rows of hot keys are dealt out by ``salt_by``.
-    """
-    size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    if size <= BROADCAST_BYTES.value(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how, salt_by=salt_by)
-
-
 def wrapped(docs: DataFrame) -> DataFrame:
     """Every document's ``doc_id``, and all its columns as one struct ``row``, where they clash with no other name."""
     return docs.selectExpr("struct(*) AS row", "CAST(doc_id AS bigint) AS doc_id")

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.llm.frames import join_table, shuffle_partitions, stored
-from tallystick.operators.keyed import aggregate
+from tallystick.llm.frames import shuffle_partitions, stored
+from tallystick.operators.keyed import aggregate, join_table
 from tallystick.settings import Setting
 
 BITS = 64

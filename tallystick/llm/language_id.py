@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystick.llm.frames import join_table, stored, value_for
+from tallystick.llm.frames import stored, value_for
 from tallystick.llm.language_model import UNDETERMINED, TextModel, log_likelihoods
 from tallystick.llm.text import ascii_lower
-from tallystick.operators.keyed import aggregate
+from tallystick.operators.keyed import aggregate, join_table
 
 MIN_PROBABILITY = 0.65
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystick.llm import line_arrays
-from tallystick.llm.frames import join_table, stored, texts_of, wrapped
+from tallystick.llm.frames import stored, texts_of, wrapped
 from tallystick.operators.hot_keys import sample_cuts
-from tallystick.operators.keyed import aggregate, lookup, narrowed_to
+from tallystick.operators.keyed import aggregate, join_table, lookup, narrowed_to
 from tallystick.settings import Setting
 
 THRESHOLD = 0.8

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallystick.llm.frames import beside, join_table, stored, texts_of, use_small_batches
+from tallystick.llm.frames import beside, stored, texts_of, use_small_batches
 from tallystick.llm.hamming_join import hamming_links
 from tallystick.operators.graphs import connected_components
-from tallystick.operators.keyed import aggregate
+from tallystick.operators.keyed import aggregate, join_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallystick import settings
-from tallystick.llm import frames, hamming_join, line_dedup, substring_dedup, token_counts
+from tallystick.llm import hamming_join, line_dedup, substring_dedup, token_counts
 from tests.support import input_rows
 
 
@@ -14,7 +14,7 @@ def crowded(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     sizes = {
         settings.MIN_SLICE_ROWS: 4,
-        frames.BROADCAST_BYTES: 1,
+        settings.BROADCAST_BYTES: 1,
         hamming_join.SHARD_FINGERPRINTS: 8,
         line_dedup.CROWD_LINES: 1,
         substring_dedup.CHUNK_BYTES: 500,
