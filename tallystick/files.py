@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -52,6 +52,16 @@ class Folder:
         with closing(self._system.create(self._child(name), False)) as file:
             file.write(content)
 
+    @contextmanager
+    def scratch(self, label: str) -> Iterator[str]:
+        """Make a subfolder with a new name for a ``with`` block, and remove it when the block ends."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._child(name), True)
+
     def publish(self, label: str, number: int, write: Callable[[str], object]) -> None:
         """Let ``write`` fill a hidden folder, then rename that to ``<label>=<number>`` in one step."""
         hidden, name = f"_writing-{uuid.uuid4().hex}", f"{label}={number}"

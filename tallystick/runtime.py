@@ -13,6 +13,8 @@ from weakref import WeakKeyDictionary
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystick.files import Folder
+
 T = TypeVar("T")
 _SETTINGS_LOCK = threading.Lock()
 _SETTING_USERS: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
@@ -61,6 +63,15 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def spooled(rows: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``staged``, but the table lasts only for a ``with`` block, so a job that never ends leaves none behind."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).scratch(label) as folder:
+        rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside a ``with`` block, supply those of the settings that the session leaves open.

@@ -3,17 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallystick.operators.keyed import aggregate, lookup, union_all
-from tallystick.runtime import cached, together
+from tallystick.operators.keyed import aggregate, join_table, union_all
+from tallystick.runtime import spooled, together
 from tallystick.schemas import FEEDS, Feeds
 from tallystick.sources.tables import AppendTable
 from tallystick.streaming.ordering import Order, Portion, Sequencer
 from tallystick.streaming.runner import CATCH_UP, Job, Pace
 
 _EVENT_KEY = ["stage", "event_id"]
-_ROW_BYTES = 64
+_ROW_BYTES = "64 + octet_length(event_id)"
 
 
 class Deduplicator(Job):
@@ -27,10 +26,9 @@ class Deduplicator(Job):
 
     name = "deduplicator"
 
-    def __init__(self, spark: SparkSession, folder: str, broadcast_bytes: int = 64 << 20):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.outputs = {feed.stage: AppendTable(spark, f"{folder}/{feed.table}", feed.columns) for feed in FEEDS}
-        self._broadcast_bytes = broadcast_bytes
 
     def run(self, feeds: Feeds, pace: Pace = CATCH_UP) -> None:
         rows = union_all(rows.selectExpr("*", f"'{feed.stage}' AS stage") for feed, rows in feeds.described())
@@ -40,16 +38,13 @@ class Deduplicator(Job):
         step = partial(self.step, self.sequencer(Order(lane="stage", wanted="passes"), pace))
         self.consume(union_all([rows, ids.where("copies > 1").drop("copies")]), step, pace)
 
-    def step(self, sequencer: Sequencer, mixed: DataFrame, batch: int) -> None:
-        with cached(mixed):
+    def step(self, sequencer: Sequencer, arrivals: DataFrame, batch: int) -> None:
+        # A backlog may not fit into a cache, and a lost block of one would run the state update again.
+        # Writing also consumes a repeated batch, without which Spark would not save the state.
+        with spooled(arrivals, "arrivals") as mixed:
             rows = mixed.where("first_seq IS NULL").drop("first_seq")
             repeated = mixed.where("first_seq IS NOT NULL").selectExpr(*_EVENT_KEY, "first_seq")
-            # This also consumes a repeated batch, without which Spark would not save the state.
-            size = repeated.selectExpr(f"coalesce(sum(octet_length(event_id) + {_ROW_BYTES}), 0)").first()[0]
-            if size <= self._broadcast_bytes:
-                marked = rows.join(F.broadcast(repeated), _EVENT_KEY, "left")
-            else:
-                marked = lookup(rows, repeated, _EVENT_KEY)
+            marked = join_table(rows, repeated, _EVENT_KEY, row_bytes=_ROW_BYTES, salt_by="seq")
             # A straggler that should have won counts as passing, so that the sequencer finds it late.
             judged = marked.selectExpr("* EXCEPT (first_seq)", "first_seq IS NULL OR seq <= first_seq AS passes")
             sequencer.hand_out(judged, batch, self._append)

@@ -7,7 +7,8 @@ new row whose turn has passed. Its decisions are noted before they take effect,
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallystick.files import Notes
 from tallystick.operators.keyed import aggregate, first_per_key
-from tallystick.runtime import fresh_folder, shared_folder, together
+from tallystick.runtime import shared_folder, spooled, together
 from tallystick.sources.tables import AppendTable, VersionedTable
 
 BEFORE_ALL = -(2**63) - 1
@@ -91,6 +92,16 @@ def _portion_of(cuts: Sequence[int], first: int = 0) -> str:
     return f"if(_position <= {cuts[middle]}, {lower}, {upper})"
 
 
+@contextmanager
+def _portions(due: DataFrame, cuts: Sequence[int], columns: Sequence[str]) -> Iterator[list[DataFrame]]:
+    """Several portions are first sorted into a folder each, so that the backlog is not scanned for every one."""
+    if not cuts:
+        yield [due.select(*columns)]
+        return
+    with spooled(due.withColumn("portion", F.expr(_portion_of(cuts))), "portions", "portion") as stored:
+        yield [stored.where(f"portion = {number}").select(*columns) for number in range(len(cuts) + 1)]
+
+
 class Sequencer:
     """Keeps its records in ``_progress`` of a job's folder. With ``skip_late``, late rows go to ``late_rows``."""
 
@@ -131,11 +142,12 @@ class Sequencer:
             plan = plan._replace(n_held=n_held, cuts=self._cuts(due, n_new + earlier.n_held - n_held))
             self._plans.put(batch, plan._asdict())
         ahead = held.replace(early, batch).select(*rows.columns) if plan.n_held else None
-        together(
-            self._spark,
-            lambda: seen.append(fresh, batch),
-            lambda: self._take_in_turn(self._portions(due, plan.cuts, rows.columns), ahead, plan, take),
-        )
+
+        def take_all() -> None:
+            with _portions(due, plan.cuts, rows.columns) as portions:
+                self._take_in_turn(portions, ahead, plan, take)
+
+        together(self._spark, lambda: seen.append(fresh, batch), take_all)
 
     def _batches_since(self, position: int, before: int) -> list[int]:
         """The earlier micro-batches that may have had a row at or after ``position``."""
@@ -184,15 +196,6 @@ class Sequencer:
         shares = [part / portions for part in range(1, portions)]
         return sorted(set(due.agg(F.percentile_approx("_position", shares, 50 * portions)).first()[0] or ()))
 
-    def _portions(self, due: DataFrame, cuts: Sequence[int], columns: Sequence[str]) -> list[DataFrame]:
-        """Several portions are first sorted into a folder each, so that the backlog is not scanned for every one."""
-        if not cuts:
-            return [due.select(*columns)]
-        folder, numbered = fresh_folder(self._spark, "portions"), due.withColumn("portion", F.expr(_portion_of(cuts)))
-        numbered.write.parquet(folder, partitionBy="portion")
-        stored = self._spark.read.schema(numbered.schema).parquet(folder)
-        return [stored.where(f"portion = {number}").select(*columns) for number in range(len(cuts) + 1)]
-
     def _take_in_turn(
         self, portions: list[DataFrame], held: DataFrame | None, plan: _Plan, take: Callable[[Portion], object]
     ) -> None:

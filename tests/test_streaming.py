@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallystick.files import Folder
 from tallystick.plans import monitors, services
 from tallystick.schemas import FEEDS, RESULT, Feeds
+from tallystick.settings import BROADCAST_BYTES
 from tallystick.sources.inputs import stream_table
 from tallystick.sources.message_log import FileLog
 from tallystick.streaming.dedup import Deduplicator
@@ -19,7 +20,7 @@ from tallystick.streaming.runner import Pace
 from tests import brute_force
 from tests.awkward_data import awkward_tables
 from tests.expected import JOBS, assert_as_expected
-from tests.support import assert_same_rows, at, input_rows, plan_text, rows_of, stored_rows, write_tables
+from tests.support import assert_same_rows, at, input_rows, plan_text, rows_of, settings, stored_rows, write_tables
 
 CONTINUOUS_JOBS = [name for name, job in JOBS.items() if job.__module__ in (services.__name__, monitors.__name__)]
 
@@ -204,8 +205,9 @@ def test_a_late_order_joins_two_sessions(spark, tmp_path):
 
 
 def test_deduplication_with_too_many_repeats_to_broadcast(stressed, awkward_dir, tmp_path):
-    deduplicator = Deduplicator(stressed, str(tmp_path), broadcast_bytes=0)
-    deduplicator.run(Feeds(*(stream_table(stressed, awkward_dir, feed.table) for feed in FEEDS)))
+    deduplicator = Deduplicator(stressed, str(tmp_path))
+    with settings(stressed, {BROADCAST_BYTES.name: "1"}):
+        deduplicator.run(Feeds(*(stream_table(stressed, awkward_dir, feed.table) for feed in FEEDS)))
     passed = deduplicator.passed().select("stage", "seq", "event_id", "trade_id", "arrived_at")
     assert_as_expected("stream_event_dedup", passed, awkward_dir)
 
