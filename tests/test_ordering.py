@@ -5,9 +5,8 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallystick.files import Folder
+from tallystick import runtime
 from tallystick.plans import monitors, reports, services
-from tallystick.runtime import shared_folder
 from tallystick.schemas import FEEDS
 from tallystick.sources.message_log import FileLog
 from tallystick.streaming.deadlines import DeadlineWatch
@@ -74,15 +73,16 @@ def test_a_backlog_resumes_at_the_portion_that_failed(spark, tmp_path):
     assert Deliveries(spark, tmp_path)(0, **backlog) == {2: list(range(20, 30)), 3: list(range(30, 40))}
 
 
-def test_a_backlog_leaves_the_shared_folder_as_it_was(spark, awkward_dir, tmp_path):
-    shared = Folder(spark, shared_folder(spark))
-    shared.write_bytes(tmp_path.name, b"another job's file")
-    before, deliver = set(shared.names()), Deliveries(spark, tmp_path / "failing", portion_rows=10)
+def test_a_backlog_leaves_the_shared_folder_as_it_was(spark, awkward_dir, tmp_path, monkeypatch):
+    shared = tmp_path / "shared"
+    (shared / "portions-of-another-job").mkdir(parents=True)
+    monkeypatch.setattr(runtime, "shared_folder", lambda session: str(shared))
+    deliver = Deliveries(spark, tmp_path / "failing", portion_rows=10)
     deliver.fail_at = 1
     with pytest.raises(OSError):
         deliver(0, a=range(40), b=[50])
     monitors.stream_event_dedup(spark, awkward_dir, str(tmp_path / "out"), Pace(rows_per_batch=300))
-    assert set(shared.names()) == before
+    assert [path.name for path in shared.iterdir()] == ["portions-of-another-job"]
 
 
 @pytest.mark.parametrize("name", ORDERED_JOBS)
