@@ -18,6 +18,9 @@ from tallystick.schemas import FEEDS
 
 _MAX_BIN = 40
 
+# The traits' scores are combined by this norm. In a plain sum, everyday variation would bury one rare trait.
+_NORM = 4
+
 
 def _log_bin(value: str, per_doubling: int = 1) -> str:
     """A signed logarithmic bin. NaN and infinities land in the outermost bins; null has no bin."""
@@ -92,7 +95,7 @@ def rank_trades(traits: DataFrame, histograms: DataFrame) -> DataFrame:
         aggregate(
             surprises,
             ["trade_id", "event_count"],
-            anomaly_score="double(sum(surprise))",
+            anomaly_score=f"round(pow(sum(cast(pow(surprise, {_NORM}) AS decimal(16, 6))), 1 / {_NORM}), 3)",
             leading_trait="max(if(surprise > 0, struct(surprise, trait), NULL)).trait",
         )
     )

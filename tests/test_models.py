@@ -10,9 +10,10 @@ import pytest
 
 from tallystick.models import anomalies, segments, settlement
 from tallystick.models.store import load_model
+from tallystick.operators.reconciliation import lifecycle_events
 from tallystick.plans import predictions
 from tallystick.plans.common_sql import ORDERS, TRADES
-from tallystick.sources.inputs import read_table
+from tallystick.sources.inputs import read_feeds, read_table
 from tests.brute_force import pick
 from tests.support import assert_same_rows, at, frame, input_rows, rows_of, sql_rows, write_tables
 
@@ -144,6 +145,24 @@ def test_planted_anomalies_rank_first_and_are_explained(spark):
         assert {row["trade_id"]: row["leading_trait"] for row in top} == {name: name for name in planted}
 
 
+def test_moderate_anomalies_stand_out_among_the_sample_trades(spark, sample_dir):
+    # Each made-up fault is planted in one trade in a hundred. The model learns from all trades, faults included.
+    faults = {
+        "quantity": "try_multiply(quantity, 50)",
+        "price": "if(stage = 'execution', 1.2 * price, price)",
+        "arrived_at": "if(stage = 'order', arrived_at - INTERVAL 2 DAYS, arrived_at)",
+    }
+    kind = "pmod(hash(trade_id), 100)"
+    changes = [f"if({kind} = {number}, {sql}, {name}) AS {name}" for number, (name, sql) in enumerate(faults.items())]
+    events = lifecycle_events(read_feeds(spark, sample_dir)).selectExpr(f"* EXCEPT ({', '.join(faults)})", *changes)
+    traits = anomalies.trade_traits(events)
+    ranked = anomalies.rank_trades(traits, anomalies.fit_histograms(traits))
+    kinds, scores = np.array(ranked.selectExpr(kind, "anomaly_score").collect()).T
+    untouched = scores[kinds >= len(faults)]
+    roc_areas = {name: (scores[kinds == number, None] > untouched).mean() for number, name in enumerate(faults)}
+    assert min(roc_areas.values()) > 0.7, roc_areas
+
+
 def test_every_trade_is_ranked_by_its_score(each_setup):
     session, data_dir = each_setup
     ranking = predictions.trade_anomaly_ranking(session, data_dir)
