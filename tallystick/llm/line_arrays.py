@@ -1,4 +1,4 @@
-"""The two costliest steps of ``line_dedup`` on whole arrays in Python, for about a third of their CPU time.
+"""The two costliest steps of ``line_dedup`` on whole arrays in Python, for less CPU time.
 
 SQL interprets a lambda function anew for every token, and shuffles every posting as a row of its own.
 """

@@ -12,6 +12,7 @@ steps, and the result is the same.
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ from tallystick.llm import line_arrays
 from tallystick.llm.frames import stored, texts_of, wrapped
 from tallystick.operators.hot_keys import sample_cuts
 from tallystick.operators.keyed import aggregate, join_table, lookup, narrowed_to
-from tallystick.settings import Setting
+from tallystick.runtime import cached
+from tallystick.settings import MIN_SLICE_ROWS, Setting
 
 THRESHOLD = 0.8
 
@@ -31,8 +33,9 @@ _PLACE = ["doc_id", "line_no"]
 _OTHER_PLACE = [f"other_{name}" for name in _PLACE]
 _SKETCH = [*_PLACE, "size", "rest", "bits", "half_bits"]
 
-_TOKENS = r"array_remove(split(replace(replace(line, '\r', ' '), '\t', ' '), ' '), '')"
-_TOKEN_SET = f"array_distinct(transform({_TOKENS}, token -> xxhash64(token)))"
+# Looking for a character is several times faster than replacing it.
+_SPACED = r"if(contains(line, '\r') OR contains(line, '\t'), replace(replace(line, '\r', ' '), '\t', ' '), line)"
+_TOKEN_SET = f"array_remove(array_distinct(transform(split({_SPACED}, ' '), token -> xxhash64(token))), xxhash64(''))"
 
 
 def _at_least(share: Fraction, size: str) -> str:
@@ -41,30 +44,31 @@ def _at_least(share: Fraction, size: str) -> str:
 
 
 def _rarity_rank(lines: DataFrame) -> str:
-    """SQL that puts the logarithm of its frequency in all ``lines`` above the hash ``token``.
+    """SQL that turns the top byte of the hash ``token`` into the logarithm of the number of ``lines`` that hold it.
 
     Tokens are counted in a fixed number of cells. A rare token that shares its cell with a common one is
     merely ordered late, and the join is exact under any order.
     """
-    cell = f"int(shiftrightunsigned(token, {64 - _CELL_BITS}))"
-    tokens = lines.selectExpr(f"explode_outer({_TOKENS}) AS text").selectExpr("xxhash64(text) AS token")
+    cell = f"shiftrightunsigned(token, {64 - _CELL_BITS})"
+    tokens = lines.selectExpr("explode_outer(tokens) AS token").where("token IS NOT NULL")
     levels = aggregate(tokens, [F.expr(f"{cell} AS cell")], level="least(int(3 * log2(count(*))), 127)")
     table = bytearray(1 << _CELL_BITS)
     for level, cells in aggregate(levels, ["level"], cells="collect_list(cell)").collect():
         for number in cells:
-            table[number] = level
-    level = f"ascii(string(substr(X'{table.hex()}', {cell} + 1, 1)))"
-    return f"shiftleft(bigint({level}), 56) | shiftrightunsigned(token, 8)"
+            table[number] = level ^ (number >> (_CELL_BITS - 8))
+    flips = ",".join(map(str, memoryview(table).cast("b")))
+    # Spark folds the list into one constant. A rank that cannot be null lets it sort plain numbers.
+    return f"shiftleft(coalesce(CAST(split('{flips}', ',') AS array<bigint>)[{cell}], 0L), 56) ^ token"
 
 
 def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Replace each ``line`` by its ``size`` in distinct tokens, a bitmap, and its ``prefix`` of the rarest tokens.
+    """Replace each line's set of ``tokens`` by its ``size``, a bitmap, and its ``prefix`` of the rarest tokens.
 
     A bit of ``bits`` is the parity of the number of tokens that hash to it. That says little of a long line,
     which therefore also gets ``half_bits``, the same for half of all tokens.
     """
     flipped = "bits ^ shiftleft(1L, int(shiftright(token, 32)))"
-    ranked = lines.selectExpr("* EXCEPT (line)", f"{_TOKEN_SET} AS tokens").selectExpr(
+    ranked = lines.selectExpr(
         "* EXCEPT (tokens)",
         f"aggregate(tokens, 0L, (bits, token) -> {flipped}) AS bits",
         f"""CASE WHEN size(tokens) > 64 THEN aggregate(tokens, 0L, (bits, token) -> if(token < 0L, {flipped}, bits))
@@ -76,29 +80,54 @@ def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
     return ranked.selectExpr("* EXCEPT (ranks)", "size(ranks) AS size", prefix)
 
 
+def _first_copies(profiles: DataFrame) -> DataFrame:
+    first = "min(struct(doc_id, line_no, size, bits, half_bits, prefix))"
+    firsts = aggregate(profiles, ["low_digest", "high_digest"], line=first)
+    return stored(firsts.select("line.*").where("size > 0"), "distinct-lines")
+
+
 def _distinct_lines(texts: DataFrame, threshold: Fraction, in_python: bool) -> DataFrame:
     """The profile and the first place of each different line that has tokens."""
     lines = texts.selectExpr("doc_id", r"posexplode_outer(split(text, '\n')) AS (line_no, line)")
     lines = lines.selectExpr("*", "xxhash64(1, line) AS low_digest", "xxhash64(2, line) AS high_digest")
-    profiles = line_arrays.profiles(texts, lines, threshold) if in_python else _profiles(lines, threshold)
-    first = "min(struct(doc_id, line_no, size, bits, half_bits, prefix))"
-    firsts = aggregate(profiles, ["low_digest", "high_digest"], line=first)
-    return stored(firsts.select("line.*").where("size > 0"), "distinct-lines")
+    if in_python:
+        return _first_copies(line_arrays.profiles(texts, lines, threshold))
+    # Tokens are read twice, to count and to rank them, and cutting the text costs more than either.
+    with cached(lines.selectExpr("* EXCEPT (line)", f"{_TOKEN_SET} AS tokens"), StorageLevel.DISK_ONLY) as token_sets:
+        return _first_copies(_profiles(token_sets, threshold))
 
 
-def _postings(lines: DataFrame, overlap: Fraction) -> DataFrame:
-    """A row for each ``token`` with which a line may start to share that part of itself with another line.
+def _postings(lines: DataFrame, overlap: str) -> DataFrame:
+    """A row for each ``token`` with which a line may start to share ``overlap`` tokens with another line.
 
-    ``rest`` is the number of the line's tokens from that one on.
+    A token is hashed with its line's ``band`` of sizes. ``rest`` is the number of the line's tokens from that one on.
     """
-    prefix = f"slice(prefix, 1, size - {_at_least(overlap, 'size')} + 1)"
+    prefix = f"slice(prefix, 1, size - {overlap} + 1)"
     exploded = lines.selectExpr("* EXCEPT (prefix)", f"posexplode_outer({prefix}) AS (position, token)")
-    return exploded.selectExpr("* EXCEPT (position)", "size - position AS rest")
+    others = "* EXCEPT (position, token, band)"
+    return exploded.selectExpr(others, "hash(token, band) AS token", "size - position AS rest")
+
 
+def _probes(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The larger line of a pair probes with its whole prefix."""
+    return _postings(lines, _at_least(threshold, "size"))
 
-def _probes_and_index(lines: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The larger line of a pair probes with its whole prefix; the smaller needs only a shorter one in the index."""
-    return _postings(lines, threshold), _postings(lines, 2 * threshold / (1 + threshold))
+
+def _index(lines: DataFrame, threshold: Fraction, least_probe_size: str = "size") -> DataFrame:
+    """The smaller line of a pair is listed under a prefix that gets shorter as the other line gets larger."""
+    return _postings(lines, _at_least(threshold / (1 + threshold), f"size + {least_probe_size}"))
+
+
+def _banded_probes_and_index(lines: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Postings under which lines of very different sizes do not meet. Bands lie between powers of two.
+
+    A line probes in its own band, and is listed in every band up to that of the largest line that it can match.
+    """
+    largest = f"{threshold.denominator}L * size div {threshold.numerator}"
+    own, last = (f"length(bin({size})) - 1" for size in ("size", largest))
+    listed = lines.selectExpr("*", f"explode_outer(sequence({own}, {last})) AS band")
+    probes = _probes(lines.selectExpr("*", f"{own} AS band"), threshold)
+    return probes, _index(listed, threshold, "greatest(size, shiftleft(1L, band))")
 
 
 def _as_other(postings: DataFrame) -> DataFrame:
@@ -129,22 +158,33 @@ def _pairs(meetings: DataFrame) -> DataFrame:
     return ordered.select("later.*", "earlier.*").toDF(*_PLACE, *_OTHER_PLACE).distinct()
 
 
-def _crowd_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_crowd_band(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "int(2 * log2(size)) AS band")
+
+
+def _crowds(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each crowd's ``token``, its number of ``members`` and the ``first_doc_id`` among them."""
+    index = _index(_with_crowd_band(lines), threshold)
+    sizes = aggregate(index, ["token"], members="count(*)", first_doc_id="min(doc_id)")
+    return stored(sizes.where(f"members > {CROWD_LINES.value(lines.sparkSession)}"), "crowds")
+
+
+def _crowd_candidates(lines: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line with the earliest line of every crowd that its prefix touches, if the pair passes the filters."""
-    crowd = F.expr("hash(token, int(2 * log2(size)))")
-    probes, index = (side.withColumn("crowd", crowd) for side in _probes_and_index(lines, threshold))
-    sizes = aggregate(index, ["crowd"], members="count(*)", first_doc_id="min(doc_id)")
-    crowds = stored(sizes.where(f"members > {CROWD_LINES.value(lines.sparkSession)}"), "crowds")
-    earliest = join_table(index, crowds, ["crowd"], "inner", salt_by="doc_id").where("doc_id = first_doc_id")
-    heads = aggregate(earliest, ["crowd"], head=f"min(struct({', '.join(_SKETCH)}))").select("crowd", "head.*")
-    meetings = join_table(probes, stored(_as_other(heads), "crowd-heads"), ["crowd"], "inner", salt_by="doc_id")
-    return _filtered(meetings, threshold)
+    lines = _with_crowd_band(lines)
+    index = _index(narrowed_to(lines, crowds.selectExpr("first_doc_id AS doc_id")), threshold)
+    earliest = join_table(index, crowds, ["token"], "inner", salt_by="doc_id").where("doc_id = first_doc_id")
+    heads = aggregate(earliest, ["token"], head=f"min(struct({', '.join(_SKETCH)}))").select("token", "head.*")
+    heads = stored(_as_other(heads), "crowd-heads")
+    return _filtered(join_table(_probes(lines, threshold), heads, ["token"], "inner", salt_by="doc_id"), threshold)
 
 
-def _all_candidates(lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _all_candidates(lines: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
     """Every pair of ``lines``, not both ``settled``, that passes the filters. A hot token's index is dealt out."""
-    probes, index = _probes_and_index(lines, threshold)
-    cuts = sample_cuts(index, ["token"])
+    probes, index = _banded_probes_and_index(lines, threshold)
+    # A band spans a few crowds, so only the token of a large crowd can be hot.
+    large = crowds.where(f"4 * members >= {MIN_SLICE_ROWS.value(lines.sparkSession)}")
+    cuts = [] if large.isEmpty() else sample_cuts(index, ["token"])
     # Settled lines look under a token's complement, where only open lines are listed.
     for_settled = narrowed_to(index.where("settled IS NULL"), probes.where("settled").select("token"))
     index = _as_other(index.select("token", *_SKETCH).union(for_settled.selectExpr("~token", *_SKETCH)))
@@ -191,9 +231,10 @@ def original_lines(docs: DataFrame, threshold: float = THRESHOLD, in_python: boo
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     lines = _distinct_lines(texts, exact, in_python)
-    settled = _verified(_pairs(_crowd_candidates(lines, exact)), texts, exact)
+    crowds = _crowds(lines, exact)
+    settled = _verified(_pairs(_crowd_candidates(lines, crowds, exact)), texts, exact)
     marked = join_table(lines, settled.withColumn("settled", F.lit(True)), _PLACE, salt_by="size")
-    candidates = line_arrays.candidates(marked, exact) if in_python else _all_candidates(marked, exact)
+    candidates = line_arrays.candidates(marked, exact) if in_python else _all_candidates(marked, crowds, exact)
     matched = _verified(_pairs(candidates).join(settled, _PLACE, "anti"), texts, exact)
     return lines.select(*_PLACE).join(settled.union(matched), _PLACE, "anti")
 

@@ -1,5 +1,6 @@
 """Line removal, against the Jaccard similarity of every two lines that share a word."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -99,3 +100,23 @@ def test_by_default_no_python_runs_in_tasks(spark):
     plans = plans_run(spark, lambda: line_dedup.drop_repeated_lines(docs).collect())
     assert "array_intersect" in plans and not runs_python(plans)
     assert "Cartesian" not in plans and "NestedLoop" not in plans
+
+
+def test_the_query_over_a_whole_table_runs_no_python_in_tasks(spark, tmp_path):
+    table(spark, [(1, "a b c d e"), (2, "a b c d\nf")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = []
+    plans = plans_run(spark, lambda: rows.extend(queries.deduplicated_lines(spark, str(tmp_path)).collect()))
+    assert sorted(map(tuple, rows)) == [(1, "a b c d e", 0, []), (2, "f", 1, [0])]
+    assert "array_intersect" in plans and not runs_python(plans)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 5)])
+def test_a_line_matches_its_smallest_similar_part_at_every_size(spark, threshold):
+    texts = []
+    for size in range(1, 90):
+        for missing in (0, 1):
+            words = [f"{size}-{missing}-{n}" for n in range(size)]
+            pair = [" ".join(words), " ".join(words[: math.ceil(threshold * size) - missing])]
+            texts += pair if size % 2 else pair[::-1]
+    docs = list(enumerate(texts))
+    assert cleaned_texts(spark, docs, float(threshold)) == expected_texts(docs, threshold)
