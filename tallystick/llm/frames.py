@@ -20,10 +20,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(CAST(text AS string), '') AS text")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
+def stored(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back. Spark frees the shuffles that made them."""
     with default_settings(rows.sparkSession, {_RELEASE_SHUFFLE_FILES: "true"}):
-        return staged(rows, label)
+        return staged(rows, label, options)
 
 
 def wrapped(docs: DataFrame) -> DataFrame:

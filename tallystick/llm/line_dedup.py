@@ -30,34 +30,52 @@ CROWD_LINES = Setting("spark.tallystick.crowdLines", 32)
 
 _CELL_BITS = 18
 _CELL = f"shiftrightunsigned(token, {64 - _CELL_BITS})"
+_BLOCK_BITS = 15
+_BLOCK_CELLS = 1 << (_CELL_BITS - _BLOCK_BITS)
 _PLACE = ["doc_id", "line_no"]
 _OTHER_PLACE = [f"other_{name}" for name in _PLACE]
 _SKETCH = [*_PLACE, "size", "rest", "bits", "half_bits"]
 
+# Parquet would build a dictionary of the hashes in every row group, only to give it up.
+_PLAIN_HASHES = {f"parquet.enable.dictionary#{name}": "false" for name in ("bits", "half_bits", "prefix.list.element")}
+
 # Looking for a character is several times faster than replacing it.
 _SPACED = r"if(contains(line, '\r') OR contains(line, '\t'), replace(replace(line, '\r', ' '), '\t', ' '), line)"
 _TOKEN_SET = f"array_remove(array_distinct(transform(split({_SPACED}, ' '), token -> xxhash64(token))), xxhash64(''))"
 
+# The first character mostly decides, while a pattern has the whole line decoded.
+_HAS_TOKEN = r"ascii(line) > 32 OR line RLIKE '[^ \t\r]'"
+
 
 def _at_least(share: Fraction, size: str) -> str:
     """SQL for the smallest whole number that is at least ``share`` of ``size``."""
     return f"int(({share.numerator}L * ({size}) + {share.denominator - 1}) div {share.denominator})"
 
 
+def _cell_counts(lines: DataFrame) -> DataFrame:
+    """For each used ``block`` of neighbouring cells, the ``counts`` of the tokens of ``lines`` in its cells.
+
+    With a row for every cell, a task's table would outgrow the processor's cache and each token wait for memory.
+    """
+    tokens = lines.selectExpr("explode_outer(tokens) AS token").where("token IS NOT NULL")
+    counts = ", ".join(f"count_if(({_CELL} & {_BLOCK_CELLS - 1}) = {place})" for place in range(_BLOCK_CELLS))
+    block = F.expr(f"shiftrightunsigned(token, {64 - _BLOCK_BITS}) AS block")
+    return aggregate(tokens, [block], counts=f"array({counts})")
+
+
 def _rarity_flips(lines: DataFrame) -> Column:
     """By cell, the bits that turn the top byte of a token into the logarithm of the number of ``lines`` that hold it.
 
     Tokens are counted in a fixed number of cells. A rare token that shares its cell with a common one is
     merely ordered late, and the join is exact under any order.
     """
-    tokens = lines.selectExpr("explode_outer(tokens) AS token").where("token IS NOT NULL")
-    levels = aggregate(tokens, [F.expr(f"{_CELL} AS cell")], level="least(int(3 * log2(count(*))), 127)")
-    flip = f"tinyint(level ^ shiftright(shiftleft(cell, {64 - _CELL_BITS}), 56))"
-    used = levels.selectExpr(f"sort_array(collect_list(struct(cell, {flip} AS flip))) AS used")
-    # A cell also fills the places of the unused cells before it, so that its number is its index.
-    runs = "transform(used, (own, n) -> array_repeat(own.flip, int(own.cell - if(n = 0, -1, used[n - 1].cell))))"
+    flip = f"tinyint(least(int(3 * log2(holders)), 127) ^ shiftright(shiftleft(block, {64 - _BLOCK_BITS}), 56))"
+    blocks = _cell_counts(lines).selectExpr("block", f"transform(counts, holders -> {flip}) AS flips")
+    used = blocks.selectExpr("sort_array(collect_list(struct(block, flips))) AS used")
+    # A block also fills the places of the unused blocks before it, so that a cell's number is its index.
+    runs = "transform(used, (own, n) -> array_repeat(own.flips, int(own.block - if(n = 0, -1, used[n - 1].block))))"
     # A subquery reaches tasks as one packed array. A literal would be printed into every plan that Spark keeps.
-    return stored(used.selectExpr(f"flatten({runs}) AS flips"), "token-rarity").scalar()
+    return stored(used.selectExpr(f"flatten(flatten({runs})) AS flips"), "token-rarity").scalar()
 
 
 def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -84,7 +102,7 @@ def _profiles(lines: DataFrame, threshold: Fraction) -> DataFrame:
 def _first_copies(profiles: DataFrame) -> DataFrame:
     first = "min(struct(doc_id, line_no, size, bits, half_bits, prefix))"
     firsts = aggregate(profiles, ["low_digest", "high_digest"], line=first)
-    return stored(firsts.select("line.*").where("size > 0"), "distinct-lines")
+    return stored(firsts.select("line.*").where("size > 0"), "distinct-lines", _PLAIN_HASHES)
 
 
 def _distinct_lines(texts: DataFrame, threshold: Fraction, in_python: bool) -> DataFrame:
@@ -191,7 +209,7 @@ def _all_candidates(lines: DataFrame, crowds: DataFrame, threshold: Fraction) ->
     index = _as_other(index.select("token", *_SKETCH).union(for_settled.selectExpr("~token", *_SKETCH)))
     probes = probes.selectExpr("if(settled, ~token, token) AS token", *_SKETCH)
     meetings = lookup(index, probes.hint("merge"), ["token"], "inner", salt_by=", ".join(_OTHER_PLACE), cuts=cuts)
-    return _filtered(meetings.where("other_size <= size"), threshold)
+    return _filtered(meetings, threshold).where("other_size <= size")
 
 
 def _token_sets(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -249,7 +267,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, in_python
     are. A row without an id takes no part; rows that share an id are one document and keep the same lines.
     """
     kept = aggregate(original_lines(docs, threshold, in_python), ["doc_id"], originals="collect_list(line_no)")
-    with_tokens = r"array_compact(transform(lines, (line, number) -> if(line RLIKE '[^ \t\r]', number, NULL)))"
+    with_tokens = f"array_compact(transform(lines, (line, number) -> if({_HAS_TOKEN}, number, NULL)))"
     removed = f"nvl2(doc_id, array_except({with_tokens}, coalesce(originals, array())), NULL)"
     staying = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed_lines), n -> lines[n]), '\n')"
     return (

@@ -52,14 +52,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` as a table in the shared folder and read them back.
+def staged(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` as a table in the shared folder, with the given Parquet ``options``, and read them back.
 
     Loops use this instead of ``checkpointed``: a checkpoint inherits the size estimate of its plan,
     which every join multiplies, while a table has its true size.
     """
     folder = fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

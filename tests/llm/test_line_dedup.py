@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallystick.llm import line_dedup, queries
@@ -89,6 +90,37 @@ def test_the_rarity_of_tokens_is_neither_spelled_out_in_plans_nor_copied_to_rows
     assert re.search(r"lambdafunction\(.*Subquery", plans)
 
 
+def test_every_token_is_counted_in_its_own_cell_with_eight_cells_to_a_row(spark):
+    counts = {cell: 1 + cell % 5 for cell in range(-400, 400)}
+    lines = spark.createDataFrame([([cell << 46] * count,) for cell, count in counts.items()], "tokens array<bigint>")
+    blocks = line_dedup._cell_counts(lines).collect()
+    assert len(blocks) == 100
+    found = {8 * block + place: count for block, own in blocks for place, count in enumerate(own)}
+    assert found == {cell % 2**18: count for cell, count in counts.items()}
+
+
+def test_each_cell_keeps_its_rarity_among_unused_ones(spark):
+    counts = {-(2**17): 3, -1: 5, 3: 1, 4: 100, 23: 7, 2**17 - 1: 20}
+    rows = [([cell << 46],) for cell, count in counts.items() for _ in range(count)]
+    lines = spark.createDataFrame(rows, "tokens array<bigint>")
+    flips = spark.range(1).select(line_dedup._rarity_flips(lines)).first()[0]
+    levels = {cell: flips[cell % 2**18] ^ cell >> 10 for cell in counts}
+    assert levels == {cell: int(3 * math.log2(count)) for cell, count in counts.items()}
+
+
+def test_hashes_are_stored_without_a_dictionary(spark):
+    docs = table(spark, [(n, prose(n, 20, vocabulary=50)) for n in range(500)])
+    files = line_dedup._distinct_lines(docs, Fraction(4, 5), in_python=False).inputFiles()
+    groups = [group for path in files for group in pq.read_metadata(path).to_dict()["row_groups"]]
+    coded = {part["path_in_schema"] for group in groups for part in group["columns"] if part["has_dictionary_page"]}
+    assert "size" in coded and not coded & {"bits", "half_bits", "prefix.list.element"}
+
+
+def test_a_repeated_line_goes_whatever_it_starts_with(spark):
+    text = "\n".join(["!", " a", "\tb", "\rc", "\x00", "\x0b", "é", "🙂", "", " ", "\t\r "])
+    assert cleaned_texts(spark, [(1, text), (2, text)]) == Counter([(1, text), (2, "\n \n\t\r ")])
+
+
 def test_odd_rows(spark):
     long_line, many_lines = prose("long", 100_000), "\n".join(f"line {n % 1500}" for n in range(3000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a b c d\n\nd c b a a\n \na b c d e\na b c\nA B C D", many_lines]
